@@ -1,0 +1,23 @@
+"""Join helpers that broadcast only what has been measured to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a computed side that is broadcast to every executor.
+# Sides with more rows take a shuffle join, where adaptive execution can still
+# split skewed partitions.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it.
+
+    ``df`` is usually an aggregate (duplicate values, changed keys) whose size
+    depends on the data, so its size is checked at run time rather than
+    assumed. ``limit(max_rows + 1)`` stops the count early on large inputs.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
