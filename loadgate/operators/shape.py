@@ -140,7 +140,7 @@ def conform_columns(df: DataFrame, declared: Sequence[DeclaredColumn]) -> DataFr
 _INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
 
 
-def _utc_instant(ntz: Column) -> Column:
+def utc_instant(ntz: Column) -> Column:
     """A wall-clock timestamp read as UTC, independent of the session zone."""
     return F.make_timestamp(
         F.year(ntz), F.month(ntz), F.dayofmonth(ntz), F.hour(ntz), F.minute(ntz),
@@ -203,9 +203,9 @@ def convert_value(c: Column, source: DataType, spark_type: str) -> Column:
         if isinstance(source, TimestampType):
             return c
         if isinstance(source, TimestampNTZType):
-            return _utc_instant(c)
+            return utc_instant(c)
         if isinstance(source, DateType):
-            return _utc_instant(c.cast("timestamp_ntz"))
+            return utc_instant(c.cast("timestamp_ntz"))
         return null
     if target == "boolean":
         if isinstance(source, BooleanType):
