@@ -86,8 +86,8 @@ def load_bronze(landing: DataFrame, bronze: BatchTable, columns: Sequence[str] |
     pending = landing.join(broadcast_if_small(bronze.committed_batches()), bronze.batch_column, "left_anti")
     pending = pending.select(*landing.columns)
     seen = Observation("landing_rows")
-    observed = pending.observe(seen, F.count(F.lit(1)).alias("rows"))
-    kept = dedup(add_fingerprint(observed, columns), [bronze.batch_column, FINGERPRINT])
+    counted = pending.observe(seen, F.count(F.lit(1)).alias("rows"))
+    kept = dedup(add_fingerprint(counted, columns), [bronze.batch_column, FINGERPRINT])
     written = bronze.append(kept)
     rows_in = int(observed(seen, "rows", 0)) if written else 0
     return rows_in - sum(written.values())
