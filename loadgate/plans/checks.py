@@ -136,3 +136,93 @@ def check_unique_value_count_to_be_between(spark: SparkSession, data_dir: str) -
         "column", "dimension", "status", "expectation_type",
         F.col("observed_value").cast("bigint").alias("observed_value"), "element_count",
     )
+
+
+# -- reference SQL ------------------------------------------------------------
+# The same checks written as plain SQL over the tables (registered as views
+# under their names); tests compare the Spark jobs with them.
+
+def rule_check_sql(table_name: str, column_sql: str, column: str, dimension: str, expectation: str,
+                   offends_sql: str, nulls_offend: bool = False) -> str:
+    """SQL for one row rule's report row; ``offends_sql`` judges ``v``."""
+    denom = "n" if nulls_offend else "nn"
+    offends = "v IS NULL" if nulls_offend else f"v IS NOT NULL AND ({offends_sql})"
+    return f"""
+SELECT '{column}' AS "column", '{dimension}' AS dimension,
+       CASE WHEN u = 0 THEN 'PASSED' ELSE 'FAILED' END AS status,
+       '{expectation}' AS expectation_type,
+       u AS unexpected_count, n AS element_count,
+       CASE WHEN {denom} = 0 THEN 0.0 ELSE 100.0::DOUBLE * u / {denom} END AS unexpected_percent,
+       100.0::DOUBLE - CASE WHEN {denom} = 0 THEN 0.0 ELSE 100.0::DOUBLE * u / {denom} END AS percent
+FROM (
+  SELECT CAST(count(*) AS BIGINT) AS n, CAST(count(v) AS BIGINT) AS nn,
+         CAST(count(*) FILTER (WHERE {offends}) AS BIGINT) AS u
+  FROM (SELECT {column_sql} AS v FROM {table_name}) AS t
+) AS c
+"""
+
+
+REGISTRATION_PRESENT_SQL = rule_check_sql(
+    "reading_docs", "VehicleRegistration", "VehicleRegistration", "Completeness",
+    "expect_column_values_to_not_be_null", "", nulls_offend=True)
+
+READING_ID_UNIQUE_SQL = """
+WITH r AS (SELECT ReadingID AS v FROM reading_docs),
+     rep AS (SELECT v FROM r WHERE v IS NOT NULL GROUP BY v HAVING count(*) > 1),
+     c AS (SELECT CAST(count(*) AS BIGINT) AS n, CAST(count(r.v) AS BIGINT) AS nn,
+                  CAST(count(rep.v) AS BIGINT) AS u
+           FROM r LEFT JOIN rep ON r.v = rep.v)
+SELECT 'ReadingID' AS "column", 'Uniqueness' AS dimension,
+       CASE WHEN u = 0 THEN 'PASSED' ELSE 'FAILED' END AS status,
+       'expect_column_values_to_be_unique' AS expectation_type,
+       u AS unexpected_count, n AS element_count,
+       CASE WHEN nn = 0 THEN 0.0 ELSE 100.0::DOUBLE * u / nn END AS unexpected_percent,
+       100.0::DOUBLE - CASE WHEN nn = 0 THEN 0.0 ELSE 100.0::DOUBLE * u / nn END AS percent
+FROM c
+"""
+
+PACKAGE_TYPE_ALLOWED_SQL = rule_check_sql(
+    "orderline_landing", "PackageType", "PackageType", "Validity", "expect_column_values_to_be_in_set",
+    "v NOT IN ('Each', 'Carton', 'Bag', 'Packet', 'Pallet')")
+
+POSTAL_CODE_LENGTH_SQL = rule_check_sql(
+    "account_docs", "delivery.postal_code", "delivery.postal_code", "Validity",
+    "expect_column_value_lengths_to_equal", "length(v) <> 5")
+
+DESCRIPTION_LENGTH_SQL = rule_check_sql(
+    "orderline_landing", "Description", "Description", "Validity", "expect_column_value_lengths_to_be_between",
+    "NOT (length(v) BETWEEN 3 AND 200)")
+
+TEMPERATURE_RANGE_SQL = rule_check_sql(
+    "reading_docs", "Temperature", "Temperature", "Validity", "expect_column_values_to_be_between",
+    "isnan(v) OR NOT (v >= -30 AND v <= 30)")
+
+QUANTITY_POSITIVE_SQL = rule_check_sql(
+    "orderline_landing", "Quantity", "Quantity", "Validity", "expect_column_values_to_be_between", "NOT (v > 0)")
+
+CREDIT_LIMIT_NOT_NEGATIVE_SQL = rule_check_sql(
+    "account_docs", "CreditLimit", "CreditLimit", "Validity", "expect_column_values_to_be_between", "NOT (isnan(v) OR v >= 0)")
+
+TAX_RATE_BELOW_50_SQL = rule_check_sql(
+    "orderline_landing", "TaxRate", "TaxRate", "Validity", "expect_column_values_to_be_between", "isnan(v) OR NOT (v < 50)")
+
+DISCOUNT_AT_MOST_100_SQL = rule_check_sql(
+    "account_docs", "DiscountPercent", "DiscountPercent", "Validity", "expect_column_values_to_be_between",
+    "isnan(v) OR NOT (v <= 100)")
+
+REGISTRATION_FORMAT_SQL = rule_check_sql(
+    "reading_docs", "VehicleRegistration", "VehicleRegistration", "Validity",
+    "expect_column_values_to_match_regex", "NOT regexp_matches(v, '^[A-Z]{2}-[0-9]{4}-[A-Z]{2}$')")
+
+WEBSITE_NO_SPACE_SQL = rule_check_sql(
+    "account_docs", "WebsiteURL", "WebsiteURL", "Validity", "expect_column_values_to_not_match_regex",
+    "regexp_matches(v, '[ \\t\\n\\r\\f\\v]')")
+
+PACKAGE_TYPE_COUNT_SQL = """
+SELECT 'PackageType' AS "column", 'Consistency' AS dimension,
+       CASE WHEN d BETWEEN 1 AND 5 THEN 'PASSED' ELSE 'FAILED' END AS status,
+       'expect_column_unique_value_count_to_be_between' AS expectation_type,
+       d AS observed_value, n AS element_count
+FROM (SELECT CAST(count(DISTINCT PackageType) AS BIGINT) AS d, CAST(count(*) AS BIGINT) AS n
+      FROM orderline_landing) AS c
+"""

@@ -230,3 +230,17 @@ __all__ = [
     "load_bronze", "load_counts", "new_rows", "read_landing", "row_fingerprint", "run_daily_load",
     "run_source_to_landing", "source_to_landing", "write_landing",
 ]
+
+
+# -- reference SQL ------------------------------------------------------------
+
+BATCH_LOAD_COUNTS_SQL = """
+WITH per_row AS (
+  SELECT batch_id, count(*) AS copies
+  FROM orderline_landing
+  GROUP BY batch_id, InvoiceLineID, InvoiceID, StockItemID, Description, PackageType, Quantity, UnitPrice,
+           TaxRate, LineProfit, LastEditedWhen)
+SELECT batch_id, CAST(sum(copies) AS BIGINT) AS rows_ingested, CAST(count(*) AS BIGINT) AS rows_kept,
+       CAST(sum(copies) - count(*) AS BIGINT) AS rows_rejected
+FROM per_row GROUP BY batch_id
+"""

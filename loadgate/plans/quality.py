@@ -199,3 +199,57 @@ def dict_derived_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = flatten_documents(table(spark, data_dir, "reading_docs"))
     return SuiteRun(readings, rules).rule_rows().select(
         "column", "rule_name", "unexpected_count", "element_count", "status")
+
+
+# -- reference SQL ------------------------------------------------------------
+# The InvoiceLines suite written out rule by rule: offence flags per row, then
+# the split of rows and quarantine entries.
+
+INVOICE_LINE_FLAGS_SQL = """
+WITH rep AS (
+  SELECT InvoiceLineID FROM orderline_landing WHERE InvoiceLineID IS NOT NULL
+  GROUP BY InvoiceLineID HAVING count(*) > 1)
+SELECT l.*,
+  l.InvoiceLineID IS NULL AS f1,
+  coalesce(l.InvoiceLineID IN (SELECT InvoiceLineID FROM rep), false) AS f2,
+  l.Description IS NULL AS f3,
+  coalesce(NOT (length(l.Description) BETWEEN 3 AND 200), false) AS f4,
+  coalesce(l.PackageType NOT IN ('Each', 'Carton', 'Bag', 'Packet', 'Pallet'), false) AS f5,
+  coalesce(NOT (l.Quantity > 0), false) AS f7,
+  coalesce(isnan(l.UnitPrice) OR NOT (l.UnitPrice >= 0 AND l.UnitPrice <= 10000), false) AS f8,
+  coalesce(isnan(l.TaxRate) OR NOT (l.TaxRate < 50), false) AS f9
+FROM orderline_landing l
+"""
+
+INVOICE_SPLIT_COUNTS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS input_rows,
+       CAST(sum(f1::INT + f2::INT + f3::INT + f4::INT + f5::INT + f7::INT + f8::INT + f9::INT) AS BIGINT)
+         AS quarantine_entries,
+       CAST(count(*) FILTER (WHERE f1 OR f2 OR f3 OR f4 OR f5 OR f7 OR f8 OR f9) AS BIGINT) AS bad_rows,
+       CAST(count(*) FILTER (WHERE NOT (f1 OR f2 OR f3 OR f4 OR f5 OR f7 OR f8 OR f9)) AS BIGINT) AS good_rows
+FROM ({INVOICE_LINE_FLAGS_SQL}) AS flagged
+"""
+
+INVOICE_BAD_ROWS_SQL = f"""
+SELECT * EXCLUDE (f1, f2, f3, f4, f5, f7, f8, f9)
+FROM ({INVOICE_LINE_FLAGS_SQL}) AS flagged WHERE f1 OR f2 OR f3 OR f4 OR f5 OR f7 OR f8 OR f9
+"""
+
+INVOICE_GOOD_ROWS_SQL = f"""
+SELECT InvoiceLineID, InvoiceID, StockItemID, Description, PackageType, Quantity, UnitPrice, TaxRate,
+       LineProfit, LastEditedWhen
+FROM ({INVOICE_LINE_FLAGS_SQL}) AS flagged WHERE NOT (f1 OR f2 OR f3 OR f4 OR f5 OR f7 OR f8 OR f9)
+"""
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH entries AS (
+  SELECT part_date, InvoiceLineID, unnest(list_filter([
+      CASE WHEN f1 THEN 'Completeness' END, CASE WHEN f2 THEN 'Uniqueness' END,
+      CASE WHEN f3 THEN 'Completeness' END, CASE WHEN f4 THEN 'Validity' END,
+      CASE WHEN f5 THEN 'Validity' END, CASE WHEN f7 THEN 'Validity' END,
+      CASE WHEN f8 THEN 'Validity' END, CASE WHEN f9 THEN 'Validity' END], lambda x: x IS NOT NULL)) AS error_desc
+  FROM ({INVOICE_LINE_FLAGS_SQL}) AS flagged)
+SELECT part_date, error_desc, CAST(count(*) AS BIGINT) AS entries,
+       CAST(count(DISTINCT InvoiceLineID) AS BIGINT) AS invoice_lines
+FROM entries GROUP BY part_date, error_desc
+"""

@@ -161,3 +161,47 @@ def dict_schema_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dictionary table's schema as a DDL string."""
     return schema_ddl(table(spark, data_dir, "dictionary_entries"), table(spark, data_dir, "type_map"))
 
+
+
+# -- reference SQL ------------------------------------------------------------
+
+ACCOUNT_COLUMNS_SQL = """
+SELECT CAST(ColumnOrdinal AS INTEGER) AS ordinal, ColumnName AS column_name
+FROM dictionary_entries WHERE TableName = 'Accounts'
+"""
+
+DICTIONARY_TYPES_SQL = """
+SELECT d.TableName, d.ColumnName, CAST(d.ColumnOrdinal AS INTEGER) AS ordinal, d.ColumnDataType, m.spark_type
+FROM dictionary_entries d JOIN type_map m ON d.ColumnDataType = m.source_type
+"""
+
+UNMAPPED_TYPES_SQL = """
+SELECT d.TableName, d.ColumnName, d.ColumnDataType
+FROM dictionary_entries d WHERE d.ColumnDataType NOT IN (SELECT source_type FROM type_map)
+"""
+
+SCHEMA_DDL_SQL = """
+WITH typed AS (
+  SELECT d.TableName, CAST(d.ColumnOrdinal AS INTEGER) AS o, d.ColumnDataType, m.spark_type,
+         CASE WHEN regexp_full_match(d.ColumnName, '[A-Za-z0-9_]+') THEN d.ColumnName
+              ELSE '`' || replace(d.ColumnName, '`', '``') || '`' END
+         || ' ' || CASE WHEN m.spark_type = 'long' THEN 'bigint' ELSE m.spark_type END AS pair
+  FROM dictionary_entries d LEFT JOIN type_map m ON d.ColumnDataType = m.source_type)
+SELECT TableName,
+       CASE WHEN count(*) FILTER (WHERE spark_type IS NULL) = 0 THEN string_agg(pair, ',' ORDER BY o) END AS ddl,
+       CASE WHEN count(*) FILTER (WHERE spark_type IS NULL) > 0 THEN
+         string_agg(DISTINCT ColumnDataType, ',' ORDER BY ColumnDataType) FILTER (WHERE spark_type IS NULL) END
+         AS unmapped
+FROM typed GROUP BY TableName
+"""
+
+READINGS_WITHOUT_ID_SQL = "SELECT * EXCLUDE (_id) FROM reading_docs"
+
+READINGS_FLATTENED_SQL = """
+SELECT _id.oid AS _id_oid, ReadingID, VehicleRegistration, SensorNumber, RecordedWhen, ArrivedAt, Temperature,
+       SensorPayload, IsCompressed, CompressedPayload, meta.source AS meta_source,
+       meta.device.fw AS meta_device_fw, meta.device.battery AS meta_device_battery, tags
+FROM reading_docs
+"""
+
+ACCOUNT_DOCUMENTS_SQL = "SELECT * FROM account_docs"
