@@ -33,15 +33,18 @@ class GateResult:
 
 def run_gate(df: DataFrame, rules: Sequence[Rule], quarantine_path: str,
              good_columns: Sequence[str] | None = None) -> GateResult:
-    """Evaluate ``rules`` on ``df`` once, append the quarantine entries (one
-    write for all rules, partitioned by load date), materialise the report
-    and return the good rows. The flags are persisted only for the run."""
-    run = SuiteRun(df, rules).persist()
-    try:
-        append_quarantine(run.tag_errors(), quarantine_path)
-        report = run.report().checkpoint(eager=True)
-    finally:
-        run.unpersist()
+    """Evaluate ``rules`` on ``df``, append the quarantine entries (one write
+    for all rules, partitioned by load date), materialise the report and
+    return the good rows.
+
+    The flags are not cached: the report reads only the rule columns (the
+    scan is pruned to them) and the quarantine write keeps only bad rows, so
+    two pruned passes cost less than holding the whole input in executor
+    memory and disk, and nothing is lost if an executor goes away.
+    """
+    run = SuiteRun(df, rules)
+    append_quarantine(run.tag_errors(), quarantine_path)
+    report = run.report().checkpoint(eager=True)
     return GateResult(report, run.good_rows(good_columns), quarantine_path)
 
 
