@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.operators.merge import insert_missing, merge_metrics as upsert_metrics, update_matched, upsert
-from loadgate.plans.shaping import DEFAULT_JOB_ID, DEFAULT_RUN_TIME, latest_accounts
+from loadgate.plans.shaping import DEFAULT_JOB_ID, DEFAULT_RUN_TIME, LATEST_ACCOUNTS_SQL, latest_accounts
 from loadgate.plans.tables import table
 from loadgate.session import new_run_dir
 from loadgate.sources.audit_log import AuditLog
@@ -73,3 +73,40 @@ def cleansed_upsert(spark: SparkSession, data_dir: str, job_id: str = DEFAULT_JO
     job = AuditLog(spark, f"{work}/audit_events").job(job_id, "mongodb", "Accounts", run_time)
     target, source = _sides(spark, data_dir)
     return upsert_cleansed(spark, target, source, f"{work}/account_master", 1, job)
+
+
+# -- reference SQL ------------------------------------------------------------
+
+def _with_latest(body: str) -> str:
+    return f"WITH src AS ({LATEST_ACCOUNTS_SQL})\n{body}"
+
+
+MERGE_INSERT_MISSING_SQL = _with_latest("""
+SELECT * FROM account_master
+UNION ALL
+SELECT s.* FROM src s WHERE s.AccountID NOT IN (SELECT AccountID FROM account_master)
+""")
+
+MERGE_UPDATE_MATCHED_SQL = _with_latest("""
+SELECT t.AccountID,
+       CASE WHEN s.AccountID IS NOT NULL THEN s.AccountName ELSE t.AccountName END AS AccountName,
+       t.BillToAccountID, t.CategoryID, t.BuyingGroupID,
+       CASE WHEN s.AccountID IS NOT NULL THEN s.CreditLimit ELSE t.CreditLimit END AS CreditLimit,
+       t.AccountOpenedDate, t.IsOnCreditHold, t.PaymentDays, t.DeliveryCityID, t.PostalCode,
+       CASE WHEN s.AccountID IS NOT NULL THEN s.LastEditedWhen ELSE t.LastEditedWhen END AS LastEditedWhen
+FROM account_master t LEFT JOIN src s ON s.AccountID = t.AccountID
+""")
+
+MERGE_METRICS_SQL = _with_latest("""
+SELECT CAST(count(*) FILTER (WHERE t.AccountID IS NULL) AS BIGINT) AS rows_inserted,
+       CAST(count(*) FILTER (WHERE t.AccountID IS NOT NULL) AS BIGINT) AS rows_updated,
+       CAST((SELECT count(*) FROM account_master) + count(*) FILTER (WHERE t.AccountID IS NULL) AS BIGINT)
+         AS rows_total
+FROM src s LEFT JOIN account_master t ON s.AccountID = t.AccountID
+""")
+
+CLEANSED_UPSERT_SQL = _with_latest("""
+SELECT * FROM src
+UNION ALL
+SELECT * FROM account_master WHERE AccountID NOT IN (SELECT AccountID FROM src)
+""")

@@ -205,3 +205,39 @@ FROM reading_docs
 """
 
 ACCOUNT_DOCUMENTS_SQL = "SELECT * FROM account_docs"
+
+# NaN is tested on the text form: DuckDB folds isnan() from Parquet min/max
+# statistics, which leave NaN out.
+LATEST_ACCOUNTS_SQL = r"""
+WITH parsed AS (
+  SELECT *,
+    regexp_extract(LastEditedWhen,
+      '^(\d{4})-(\d{1,2})-(\d{1,2})[T ](\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d+)?$',
+      ['y', 'm', 'd', 'h', 'mi', 's', 'f']) AS e,
+    regexp_extract(AccountOpenedDate, '^(\d{4})-(\d{1,2})-(\d{1,2})([T ]|$)', ['y', 'm', 'd']) AS o
+  FROM account_docs WHERE AccountID IS NOT NULL),
+typed AS (
+  SELECT *,
+    CASE WHEN e.y <> '' AND CAST(e.h AS INT) <= 23 AND CAST(e.mi AS INT) <= 59 AND CAST(e.s AS INT) <= 59
+         THEN try(make_timestamp(CAST(e.y AS BIGINT), CAST(e.m AS BIGINT), CAST(e.d AS BIGINT),
+                                 CAST(e.h AS BIGINT), CAST(e.mi AS BIGINT),
+                                 CAST(e.s || CASE WHEN e.f = '' THEN '' ELSE substr(e.f, 1, 7) END AS DOUBLE)))
+    END AS edit,
+    CASE WHEN o.y <> '' THEN try(make_date(CAST(o.y AS INT), CAST(o.m AS INT), CAST(o.d AS INT))) END AS opened
+  FROM parsed),
+latest AS (
+  SELECT AccountID, arg_max({
+      'AccountName': AccountName, 'BillToAccountID': BillToAccountID,
+      'CategoryID': CAST(CategoryID AS INT),
+      'BuyingGroupID': CASE WHEN CAST(BuyingGroupID AS VARCHAR) = 'nan' OR BuyingGroupID <> round(BuyingGroupID)
+                            OR abs(BuyingGroupID) > 2147483647 THEN NULL ELSE TRY_CAST(BuyingGroupID AS INT) END,
+      'CreditLimit': CASE WHEN CAST(CreditLimit AS VARCHAR) = 'nan' THEN NULL ELSE CreditLimit END,
+      'AccountOpenedDate': opened, 'IsOnCreditHold': IsOnCreditHold,
+      'PaymentDays': CAST(PaymentDays AS INT), 'DeliveryCityID': DeliveryCityID,
+      'PostalCode': delivery.postal_code, 'LastEditedWhen': edit},
+    (edit IS NOT NULL, coalesce(edit, TIMESTAMP '0001-01-01'), _id.oid)) AS v
+  FROM typed GROUP BY AccountID)
+SELECT AccountID, v.AccountName, v.BillToAccountID, v.CategoryID, v.BuyingGroupID, v.CreditLimit,
+       v.AccountOpenedDate, v.IsOnCreditHold, v.PaymentDays, v.DeliveryCityID, v.PostalCode, v.LastEditedWhen
+FROM latest
+"""
