@@ -123,8 +123,9 @@ def write_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append one InvoiceLines gate run's quarantine entries to an empty error
     folder and read the folder back."""
     path = f"{new_run_dir(spark, 'quarantine')}/InvoiceLines"
-    append_quarantine(_invoice_run(spark, data_dir).tag_errors(), path)
-    return read_partitioned(spark, path)
+    entries = _invoice_run(spark, data_dir).tag_errors()
+    append_quarantine(entries, path)
+    return read_partitioned(spark, path, entries.schema).select(*entries.columns)
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,3 +257,85 @@ SELECT part_date, error_desc, CAST(count(*) AS BIGINT) AS entries,
        CAST(count(DISTINCT InvoiceLineID) AS BIGINT) AS invoice_lines
 FROM entries GROUP BY part_date, error_desc
 """
+
+# One row per (rule, offending value) of the InvoiceLines suite; numbers as text.
+INVOICE_UNEXPECTED_VALUES_SQL = f"""
+WITH f AS ({INVOICE_LINE_FLAGS_SQL}),
+v AS (
+  SELECT 1 AS rule_id, 'InvoiceLineID' AS "column", NULL::VARCHAR AS value FROM f WHERE f1
+  UNION ALL SELECT 2, 'InvoiceLineID', CAST(InvoiceLineID AS VARCHAR) FROM f WHERE f2
+  UNION ALL SELECT 3, 'Description', NULL FROM f WHERE f3
+  UNION ALL SELECT 4, 'Description', Description FROM f WHERE f4
+  UNION ALL SELECT 5, 'PackageType', PackageType FROM f WHERE f5
+  UNION ALL SELECT 7, 'Quantity', CAST(Quantity AS VARCHAR) FROM f WHERE f7
+  UNION ALL SELECT 8, 'UnitPrice', CASE WHEN CAST(UnitPrice AS VARCHAR) = 'nan' THEN 'NaN'
+                                       ELSE CAST(UnitPrice AS VARCHAR) END FROM f WHERE f8
+  UNION ALL SELECT 9, 'TaxRate', CASE WHEN CAST(TaxRate AS VARCHAR) = 'nan' THEN 'NaN'
+                                     ELSE CAST(TaxRate AS VARCHAR) END FROM f WHERE f9)
+SELECT CAST(rule_id AS INT) AS rule_id, "column", value, CAST(count(*) AS BIGINT) AS offending_rows
+FROM v GROUP BY rule_id, "column", value
+"""
+
+INVOICE_REPORT_SQL = f"""
+WITH f AS ({INVOICE_LINE_FLAGS_SQL}),
+rules(rule_id, "column", rule_name, dimension, expectation_type) AS (VALUES
+  (1, 'InvoiceLineID', 'check_values_to_not_be_null', 'Completeness', 'expect_column_values_to_not_be_null'),
+  (2, 'InvoiceLineID', 'check_values_to_be_unique', 'Uniqueness', 'expect_column_values_to_be_unique'),
+  (3, 'Description', 'check_values_to_not_be_null', 'Completeness', 'expect_column_values_to_not_be_null'),
+  (4, 'Description', 'check_value_lengths_to_be_between', 'Validity',
+      'expect_column_value_lengths_to_be_between'),
+  (5, 'PackageType', 'check_values_to_be_in_set', 'Validity', 'expect_column_values_to_be_in_set'),
+  (6, 'PackageType', 'check_unique_value_count_to_be_between', 'Consistency',
+      'expect_column_unique_value_count_to_be_between'),
+  (7, 'Quantity', 'check_values_to_be_greater_than', 'Validity', 'expect_column_values_to_be_between'),
+  (8, 'UnitPrice', 'check_values_to_be_between', 'Validity', 'expect_column_values_to_be_between'),
+  (9, 'TaxRate', 'check_values_to_be_less_than', 'Validity', 'expect_column_values_to_be_between')),
+c AS (
+  SELECT count(*) AS n,
+    [count(*) FILTER (WHERE f1), count(*) FILTER (WHERE f2), count(*) FILTER (WHERE f3),
+     count(*) FILTER (WHERE f4), count(*) FILTER (WHERE f5), 0, count(*) FILTER (WHERE f7),
+     count(*) FILTER (WHERE f8), count(*) FILTER (WHERE f9)] AS u,
+    [count(*), count(InvoiceLineID), count(*), count(Description), count(PackageType), 0, count(Quantity),
+     count(UnitPrice), count(TaxRate)] AS d,
+    count(DISTINCT PackageType) AS distinct_types
+  FROM f),
+vals AS (
+  SELECT rule_id, list(value ORDER BY value ASC NULLS FIRST) AS unexpected_values FROM (
+    SELECT rule_id, value, row_number() OVER (PARTITION BY rule_id ORDER BY value ASC NULLS FIRST) AS rn
+    FROM ({INVOICE_UNEXPECTED_VALUES_SQL}) AS x) AS y
+  WHERE rn <= 20 GROUP BY rule_id)
+SELECT CAST(r.rule_id AS INT) AS rule_id, r."column", r.rule_name, r.dimension,
+  CASE WHEN r.rule_id = 6 THEN CASE WHEN c.distinct_types BETWEEN 1 AND 5 THEN 'PASSED' ELSE 'FAILED' END
+       WHEN c.u[r.rule_id] = 0 THEN 'PASSED' ELSE 'FAILED' END AS status,
+  r.expectation_type,
+  CASE WHEN r.rule_id = 6 THEN NULL ELSE CAST(c.u[r.rule_id] AS BIGINT) END AS unexpected_count,
+  CAST(c.n AS BIGINT) AS element_count,
+  CASE WHEN r.rule_id = 6 THEN NULL WHEN c.d[r.rule_id] = 0 THEN 0.0
+       ELSE 100.0::DOUBLE * c.u[r.rule_id] / c.d[r.rule_id] END AS unexpected_percent,
+  CASE WHEN r.rule_id = 6 THEN NULL WHEN c.d[r.rule_id] = 0 THEN 100.0
+       ELSE 100.0::DOUBLE - 100.0::DOUBLE * c.u[r.rule_id] / c.d[r.rule_id] END AS percent,
+  CASE WHEN r.rule_id = 6 THEN NULL ELSE coalesce(v.unexpected_values, []::VARCHAR[]) END AS unexpected_values,
+  CASE WHEN r.rule_id = 6 THEN CAST(c.distinct_types AS VARCHAR) END AS observed_value
+FROM rules r CROSS JOIN c LEFT JOIN vals v ON v.rule_id = r.rule_id
+"""
+
+INVOICE_RUN_SUITE_SQL = f"""
+SELECT rule_id, "column", rule_name, dimension, unexpected_count, element_count, status = 'PASSED' AS success
+FROM ({INVOICE_REPORT_SQL}) AS report
+"""
+
+INVOICE_FAILED_RULES_SQL = f"""
+SELECT rule_id, "column", unexpected_values, dimension FROM ({INVOICE_REPORT_SQL}) AS report
+WHERE status = 'FAILED'
+"""
+
+INVOICE_TAG_ERRORS_SQL = f"""
+SELECT * EXCLUDE (f1, f2, f3, f4, f5, f7, f8, f9, tags), unnest(tags) AS error_desc FROM (
+  SELECT *, list_filter([
+      CASE WHEN f1 THEN 'Completeness' END, CASE WHEN f2 THEN 'Uniqueness' END,
+      CASE WHEN f3 THEN 'Completeness' END, CASE WHEN f4 THEN 'Validity' END,
+      CASE WHEN f5 THEN 'Validity' END, CASE WHEN f7 THEN 'Validity' END,
+      CASE WHEN f8 THEN 'Validity' END, CASE WHEN f9 THEN 'Validity' END], lambda x: x IS NOT NULL) AS tags
+  FROM ({INVOICE_LINE_FLAGS_SQL}) AS flagged) AS t
+WHERE len(tags) > 0
+"""
