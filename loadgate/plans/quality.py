@@ -339,3 +339,61 @@ SELECT * EXCLUDE (f1, f2, f3, f4, f5, f7, f8, f9, tags), unnest(tags) AS error_d
   FROM ({INVOICE_LINE_FLAGS_SQL}) AS flagged) AS t
 WHERE len(tags) > 0
 """
+
+INVOICE_BATCH_REPORT_SQL = """
+WITH rep AS (
+  SELECT batch_id, InvoiceLineID FROM orderline_landing WHERE InvoiceLineID IS NOT NULL
+  GROUP BY batch_id, InvoiceLineID HAVING count(*) > 1),
+f AS (
+  SELECT l.*,
+    l.InvoiceLineID IS NULL AS f1,
+    r.InvoiceLineID IS NOT NULL AS f2,
+    l.Description IS NULL AS f3,
+    coalesce(NOT (length(l.Description) BETWEEN 3 AND 200), false) AS f4,
+    coalesce(l.PackageType NOT IN ('Each', 'Carton', 'Bag', 'Packet', 'Pallet'), false) AS f5,
+    coalesce(NOT (l.Quantity > 0), false) AS f7,
+    coalesce(CAST(l.UnitPrice AS VARCHAR) = 'nan' OR NOT (l.UnitPrice >= 0 AND l.UnitPrice <= 10000), false) AS f8,
+    coalesce(CAST(l.TaxRate AS VARCHAR) = 'nan' OR NOT (l.TaxRate < 50), false) AS f9
+  FROM orderline_landing l LEFT JOIN rep r ON r.batch_id = l.batch_id AND r.InvoiceLineID = l.InvoiceLineID),
+c AS (
+  SELECT batch_id, count(*) AS n,
+    [count(*) FILTER (WHERE f1), count(*) FILTER (WHERE f2), count(*) FILTER (WHERE f3),
+     count(*) FILTER (WHERE f4), count(*) FILTER (WHERE f5), 0, count(*) FILTER (WHERE f7),
+     count(*) FILTER (WHERE f8), count(*) FILTER (WHERE f9)] AS u,
+    [count(*), count(InvoiceLineID), count(*), count(Description), count(PackageType), 0, count(Quantity),
+     count(UnitPrice), count(TaxRate)] AS d,
+    count(DISTINCT PackageType) AS distinct_types
+  FROM f GROUP BY batch_id),
+rules(rule_id, "column") AS (VALUES (1, 'InvoiceLineID'), (2, 'InvoiceLineID'), (3, 'Description'),
+  (4, 'Description'), (5, 'PackageType'), (6, 'PackageType'), (7, 'Quantity'), (8, 'UnitPrice'), (9, 'TaxRate'))
+SELECT c.batch_id, CAST(r.rule_id AS INT) AS rule_id, r."column",
+  CASE WHEN r.rule_id = 6 THEN CASE WHEN c.distinct_types BETWEEN 1 AND 5 THEN 'PASSED' ELSE 'FAILED' END
+       WHEN c.u[r.rule_id] = 0 THEN 'PASSED' ELSE 'FAILED' END AS status,
+  CASE WHEN r.rule_id = 6 THEN NULL ELSE CAST(c.u[r.rule_id] AS BIGINT) END AS unexpected_count,
+  CAST(c.n AS BIGINT) AS element_count,
+  CASE WHEN r.rule_id = 6 THEN NULL WHEN c.d[r.rule_id] = 0 THEN 0.0
+       ELSE 100.0::DOUBLE * c.u[r.rule_id] / c.d[r.rule_id] END AS unexpected_percent
+FROM c CROSS JOIN rules r
+"""
+
+DERIVED_RULES_SQL = """
+WITH n AS (SELECT count(*) AS rows FROM reading_docs),
+r("column", rule_name, u) AS (
+  SELECT 'ReadingID', 'check_values_to_not_be_null', count(*) FILTER (WHERE ReadingID IS NULL) FROM reading_docs
+  UNION ALL
+  SELECT 'ReadingID', 'check_values_to_be_unique', coalesce(sum(k), 0) FROM (
+    SELECT count(*) AS k FROM reading_docs WHERE ReadingID IS NOT NULL GROUP BY ReadingID HAVING count(*) > 1)
+  UNION ALL SELECT 'VehicleRegistration', 'check_values_to_not_be_null',
+    count(*) FILTER (WHERE VehicleRegistration IS NULL) FROM reading_docs
+  UNION ALL SELECT 'SensorNumber', 'check_values_to_not_be_null',
+    count(*) FILTER (WHERE SensorNumber IS NULL) FROM reading_docs
+  UNION ALL SELECT 'RecordedWhen', 'check_values_to_not_be_null',
+    count(*) FILTER (WHERE RecordedWhen IS NULL) FROM reading_docs
+  UNION ALL SELECT 'Temperature', 'check_values_to_not_be_null',
+    count(*) FILTER (WHERE Temperature IS NULL) FROM reading_docs
+  UNION ALL SELECT 'IsCompressed', 'check_values_to_not_be_null',
+    count(*) FILTER (WHERE IsCompressed IS NULL) FROM reading_docs)
+SELECT "column", rule_name, CAST(u AS BIGINT) AS unexpected_count, CAST(n.rows AS BIGINT) AS element_count,
+       CASE WHEN u = 0 THEN 'PASSED' ELSE 'FAILED' END AS status
+FROM r CROSS JOIN n
+"""

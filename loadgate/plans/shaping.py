@@ -241,3 +241,60 @@ SELECT AccountID, v.AccountName, v.BillToAccountID, v.CategoryID, v.BuyingGroupI
        v.AccountOpenedDate, v.IsOnCreditHold, v.PaymentDays, v.DeliveryCityID, v.PostalCode, v.LastEditedWhen
 FROM latest
 """
+
+# The Accounts dictionary columns in ordinal order, read from the documents.
+ACCOUNTS_CONFORMED_SQL = """
+SELECT AccountID, AccountName, BillToAccountID, CategoryID, BuyingGroupID, PrimaryContactID, AlternateContactID,
+       DeliveryMethodID, DeliveryCityID, CreditLimit, AccountOpenedDate, DiscountPercent, IsStatementSent,
+       IsOnCreditHold, PaymentDays, Phone, CAST(NULL AS VARCHAR) AS FaxNumber, WebsiteURL,
+       delivery.line1 AS delivery_line1, delivery.line2 AS delivery_line2,
+       delivery.postal_code AS delivery_postal_code, delivery.location AS delivery_location,
+       LastEditedBy, LastEditedWhen, ValidFrom, ValidTo
+FROM account_docs
+"""
+
+# The same columns converted to their declared types (NaN is tested on the
+# text form, see above).
+ACCOUNTS_TYPED_SQL = r"""
+WITH c AS (""" + ACCOUNTS_CONFORMED_SQL + r"""),
+p AS (
+  SELECT *,
+    regexp_extract(LastEditedWhen,
+      '^(\d{4})-(\d{1,2})-(\d{1,2})[T ](\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d{1,6})?$',
+      ['y', 'm', 'd', 'h', 'mi', 's', 'f']) AS e,
+    regexp_extract(AccountOpenedDate, '^(\d{4})-(\d{1,2})-(\d{1,2})([T ]|$)', ['y', 'm', 'd']) AS o
+  FROM c)
+SELECT AccountID, AccountName, BillToAccountID, TRY_CAST(CategoryID AS INT) AS CategoryID,
+  CASE WHEN CAST(BuyingGroupID AS VARCHAR) = 'nan' OR BuyingGroupID <> round(BuyingGroupID) THEN NULL
+       ELSE TRY_CAST(BuyingGroupID AS INT) END AS BuyingGroupID,
+  PrimaryContactID,
+  CASE WHEN CAST(AlternateContactID AS VARCHAR) = 'nan' OR AlternateContactID <> round(AlternateContactID)
+       THEN NULL ELSE TRY_CAST(AlternateContactID AS BIGINT) END AS AlternateContactID,
+  TRY_CAST(DeliveryMethodID AS INT) AS DeliveryMethodID, DeliveryCityID,
+  CASE WHEN CAST(CreditLimit AS VARCHAR) = 'nan' THEN NULL ELSE CreditLimit END AS CreditLimit,
+  CASE WHEN o.y <> '' THEN try(make_date(CAST(o.y AS INT), CAST(o.m AS INT), CAST(o.d AS INT))) END
+    AS AccountOpenedDate,
+  CASE WHEN CAST(DiscountPercent AS VARCHAR) = 'nan' THEN NULL ELSE DiscountPercent END AS DiscountPercent,
+  CAST(IsStatementSent AS INT) AS IsStatementSent, CAST(IsOnCreditHold AS INT) AS IsOnCreditHold,
+  TRY_CAST(PaymentDays AS INT) AS PaymentDays, Phone, FaxNumber, WebsiteURL,
+  delivery_line1, delivery_line2, delivery_postal_code, delivery_location,
+  TRY_CAST(LastEditedBy AS INT) AS LastEditedBy,
+  CASE WHEN e.y <> '' AND CAST(e.h AS INT) <= 23 AND CAST(e.mi AS INT) <= 59 AND CAST(e.s AS INT) <= 59
+       THEN try(make_timestamp(CAST(e.y AS BIGINT), CAST(e.m AS BIGINT), CAST(e.d AS BIGINT),
+                               CAST(e.h AS BIGINT), CAST(e.mi AS BIGINT), CAST(e.s || e.f AS DOUBLE)))
+  END AS LastEditedWhen,
+  CAST(NULL AS TIMESTAMP) AS ValidFrom, CAST(NULL AS TIMESTAMP) AS ValidTo
+FROM p
+"""
+
+ACCOUNTS_LANDED_SQL = f"""
+SELECT *, TIMESTAMP '2026-07-01 06:00:00' AS IngestTimeStamp, 'job-0001' AS batch_id,
+       DATE '2026-07-01' AS part_date
+FROM ({ACCOUNTS_TYPED_SQL}) AS typed
+"""
+
+STAMPED_ACCOUNTS_SQL = """
+SELECT *, TIMESTAMP '2026-07-01 06:00:00' AS IngestTimeStamp, 'job-0001' AS batch_id,
+       DATE '2026-07-01' AS part_date
+FROM account_master
+"""
