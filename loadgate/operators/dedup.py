@@ -26,10 +26,27 @@ def add_fingerprint(df: DataFrame, columns: Sequence[str] | None = None, name: s
     return df.withColumn(name, row_sha2(df, cols))
 
 
-def dedup_rows(df: DataFrame, keys: Sequence[str] = (FINGERPRINT,)) -> DataFrame:
-    """Keep one row per distinct ``keys``; the other columns come from any one
-    member of the group. Idempotent."""
-    return df.dropDuplicates(list(keys))
+def dedup_rows(df: DataFrame, keys: Sequence[str] = (FINGERPRINT,),
+               columns: Sequence[str] | None = None) -> DataFrame:
+    """Keep one row per distinct ``keys`` (which include the fingerprint);
+    the other columns come from the copy with the earliest first one of them.
+    Idempotent.
+
+    ``columns`` are the fingerprinted columns (default: all but lineage). They
+    are determined by the fingerprint, so they join the grouping keys; only
+    the remaining columns are aggregated, with ``min_by``.
+    When those are fixed-width (times, dates) Spark can use a hash aggregate
+    rather than the sort-based one ``dropDuplicates`` needs for text columns.
+    """
+    keys = list(keys)
+    fingerprinted = list(columns) if columns is not None else business_columns(df)
+    determined = [c for c in fingerprinted if c not in keys and c != FINGERPRINT]
+    rest = [c for c in df.columns if c not in keys and c not in determined]
+    if not rest:
+        return df.dropDuplicates(keys)
+    kept = F.min_by(F.struct(*[F.col(quoted(c)) for c in rest]), F.col(quoted(rest[0])))
+    grouped = df.groupBy(*keys, *determined).agg(kept.alias("__lg_copy"))
+    return grouped.select(*[F.col(f"__lg_copy.{c}").alias(c) if c in rest else F.col(quoted(c)) for c in df.columns])
 
 
 def load_counts(df: DataFrame, columns: Sequence[str] | None = None, batch: str = BATCH) -> DataFrame:

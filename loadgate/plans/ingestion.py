@@ -87,7 +87,7 @@ def load_bronze(landing: DataFrame, bronze: BatchTable, columns: Sequence[str] |
     pending = pending.select(*landing.columns)
     seen = Observation("landing_rows")
     counted = pending.observe(seen, F.count(F.lit(1)).alias("rows"))
-    kept = dedup(add_fingerprint(counted, columns), [bronze.batch_column, FINGERPRINT])
+    kept = dedup(add_fingerprint(counted, columns), [bronze.batch_column, FINGERPRINT], columns)
     written = bronze.append(kept)
     rows_in = int(observed(seen, "rows", 0)) if written else 0
     return rows_in - sum(written.values())
