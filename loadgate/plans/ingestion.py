@@ -169,24 +169,51 @@ def bronze_new_rows_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROGRESS = "_progress"
+FIRST_SEEN = "_first_seen"
+PROGRESS_SCHEMA = "step string, part_date date"
 
 
-def backfill_by_date(spark: SparkSession, landing: DataFrame, bronze: BatchTable) -> list:
+def _progress(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.schema(PROGRESS_SCHEMA).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], PROGRESS_SCHEMA)
+
+
+def backfill_by_date(spark: SparkSession, landing: DataFrame, bronze: BatchTable,
+                     max_dates: int | None = None) -> list:
     """Replay the landing history one load date at a time, oldest first; each
     step appends the rows bronze lacks and then records its date, so a restart
-    resumes after the last completed date. Returns the dates processed."""
+    resumes after the last completed date. ``max_dates`` bounds the steps of
+    one run. Returns the dates processed.
+
+    Each run starts with one aggregate that finds every fingerprint's first
+    load date, leaving out fingerprints bronze already holds, and stores it
+    partitioned by that date. A step then reads only its own date's partition
+    of that index and of landing, instead of anti-joining all of bronze, so
+    its cost follows the size of one date rather than of the whole history.
+    Fingerprints stored by earlier steps have earlier first dates, so the
+    index stays right for the dates still to come.
+    """
     progress_path = f"{bronze.path}/{PROGRESS}"
-    try:
-        done = spark.read.schema("part_date date").parquet(progress_path).agg(F.max("part_date")).collect()[0][0]
-    except AnalysisException:
-        done = None
+    index_path = f"{bronze.path}/{FIRST_SEEN}"
+    done = _progress(spark, progress_path).agg(F.max("part_date")).collect()[0][0]
+    seen = add_fingerprint(landing).groupBy(FINGERPRINT).agg(F.min("part_date").alias("first_date"))
+    if bronze.schema() is not None:
+        seen = seen.join(bronze.read().select(FINGERPRINT), FINGERPRINT, "left_anti")
+    seen.write.mode("overwrite").partitionBy("first_date").parquet(index_path)
+    index = spark.read.schema(f"{FINGERPRINT} string, first_date date").parquet(index_path)
     dates = [r[0] for r in landing.select("part_date").distinct().orderBy("part_date").collect()]
     processed = []
     for d in dates:
         if done is not None and d <= done:
             continue
-        bronze.append(new_rows(landing.where(F.col("part_date") == F.lit(d)), bronze))
-        spark.createDataFrame([(d,)], "part_date date").write.mode("append").parquet(progress_path)
+        if max_dates is not None and len(processed) >= max_dates:
+            break
+        day = add_fingerprint(landing.where(F.col("part_date") == F.lit(d)))
+        firsts = index.where(F.col("first_date") == F.lit(d)).select(FINGERPRINT)
+        bronze.append(first_occurrences(day.join(firsts, FINGERPRINT, "left_semi")))
+        spark.createDataFrame([("date", d)], PROGRESS_SCHEMA).write.mode("append").parquet(progress_path)
         processed.append(d)
     return processed
 

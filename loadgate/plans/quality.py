@@ -4,6 +4,7 @@ every rule, quarantine offending rows and hand back the good ones."""
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from loadgate.sources.readers import read_partitioned
 from loadgate.sources.writers import write_quarantine as append_quarantine
 
 INVOICE_LINES = "InvoiceLines"
+MAX_CONCURRENT_GATES = 4
 
 
 @dataclass
@@ -154,17 +156,23 @@ def gate_all_products(spark: SparkSession, rule_suites: DataFrame,
     folder each. A suite naming an unknown rule fails only its own product;
     the failures are returned with the combined report."""
     products = [r[0] for r in rule_suites.select("data_product_name").orderBy("data_product_name").collect()]
-    reports, failures = [], {}
+    runnable, failures = {}, {}
     for product in products:
         if product not in inputs:
             continue
         try:
-            rules = load_suite(rule_suites, product)
+            runnable[product] = load_suite(rule_suites, product)
         except UnknownRuleError as exc:
             failures[product] = str(exc)
-            continue
-        result = run_gate(inputs[product](), rules, f"{out_dir}/quarantine/{product}")
-        reports.append(result.report.select(F.lit(product).alias("data_product_name"), "*"))
+
+    def gate(product: str) -> DataFrame:
+        result = run_gate(inputs[product](), runnable[product], f"{out_dir}/quarantine/{product}")
+        return result.report.select(F.lit(product).alias("data_product_name"), "*")
+
+    # Products are independent; their Spark jobs are submitted concurrently
+    # so the cluster's slots are shared instead of idling between products.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(runnable), MAX_CONCURRENT_GATES))) as pool:
+        reports = list(pool.map(gate, runnable))
     if not reports:
         raise LookupError("no data product has both a rule suite and data")
     combined = reports[0]

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from loadgate.operators.dedup import first_occurrences, add_fingerprint, load_counts
-from loadgate.plans.ingestion import load_bronze, new_rows
+from loadgate.plans.ingestion import backfill_by_date, load_bronze, new_rows
 from loadgate.session import new_run_dir
 from loadgate.sources.batch_table import BatchTable, SchemaMismatchError
 
@@ -64,3 +64,15 @@ def test_new_rows_only_keeps_first_batch(spark):
 def test_load_counts(spark):
     got = {r.batch_id: (r.rows_ingested, r.rows_kept, r.rows_rejected) for r in load_counts(landing(spark)).collect()}
     assert got == {"b1": (4, 3, 1), "b2": (3, 3, 0)}
+
+
+def test_backfill_equals_new_rows_and_resumes(spark):
+    df = landing(spark)
+    once = BatchTable(spark, f"{new_run_dir(spark, 'test')}/bronze")
+    once.append(new_rows(df, once))
+    replay = BatchTable(spark, f"{new_run_dir(spark, 'test')}/bronze")
+    assert backfill_by_date(spark, df, replay, max_dates=1) == [dt.date(2026, 1, 1)]
+    # the first run stopped after one date; a new run resumes with the next one
+    resumed = BatchTable(spark, replay.path)
+    assert backfill_by_date(spark, df, resumed) == [dt.date(2026, 1, 2)]
+    assert sorted(map(repr, resumed.read().collect())) == sorted(map(repr, once.read().collect()))
