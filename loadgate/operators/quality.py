@@ -62,6 +62,7 @@ class SuiteRun:
         self.columns = list(df.columns)
         self._resolved = {r.rule_id: resolve_column(df, r.column) for r in self.rules}
         self._flagged: DataFrame | None = None
+        self._repeated: dict[int, DataFrame] = {}
         self._persisted = False
 
     # -- columns -------------------------------------------------------------
@@ -77,6 +78,32 @@ class SuiteRun:
         return [r for r in self.rules if r.is_row_rule]
 
     # -- flags ---------------------------------------------------------------
+    def repeated(self, rule: Rule) -> DataFrame:
+        """Values of a uniqueness rule's column seen more than once in their
+        scope, with their row counts (``__lg_n``). Counted map-side first, so
+        a value held by a third of all rows costs one record per task."""
+        if rule.rule_id not in self._repeated:
+            c, _ = self.column_of(rule)
+            key = f"__lg_key_{rule.rule_id}"
+            self._repeated[rule.rule_id] = (
+                self.df.select(*[F.col(quoted(b)) for b in self.by], c.alias(key))
+                .where(F.col(key).isNotNull())
+                .groupBy(*self.by, key)
+                .agg(F.count(F.lit(1)).alias("__lg_n"))
+                .where(F.col("__lg_n") > 1)
+            )
+        return self._repeated[rule.rule_id]
+
+    def _value_flags(self) -> DataFrame:
+        """The input with a flag per rule that judges each value alone (every
+        row rule except uniqueness): one projection, no shuffle."""
+        flags = []
+        for r in self.row_rules:
+            if r.rule_name != UNIQUE:
+                c, dtype = self.column_of(r)
+                flags.append(row_offence(r, c, dtype).alias(_flag(r.rule_id)))
+        return self.df.select(*[F.col(quoted(c)) for c in self.columns], *flags)
+
     @property
     def flagged(self) -> DataFrame:
         """The input with one never-NULL boolean column per row rule."""
@@ -85,6 +112,9 @@ class SuiteRun:
         return self._flagged
 
     def _build_flags(self) -> DataFrame:
+        """Per-row flags including uniqueness, for splitting rows. Each set of
+        repeated values is materialised once in the checkpoint folder, then
+        broadcast if its measured size allows, else joined by shuffle."""
         base = self.df
         dup_cols = {}
         for r in self.rules:
@@ -93,13 +123,7 @@ class SuiteRun:
             c, _ = self.column_of(r)
             key, dup = f"__lg_key_{r.rule_id}", f"__lg_dup_{r.rule_id}"
             base = base.withColumn(key, c)
-            repeated = (
-                base.where(F.col(key).isNotNull())
-                .groupBy(*self.by, key)
-                .agg(F.count(F.lit(1)).alias("__lg_n"))
-                .where(F.col("__lg_n") > 1)
-                .select(*self.by, key, F.lit(True).alias(dup))
-            )
+            repeated = self.repeated(r).select(*self.by, key, F.lit(True).alias(dup)).checkpoint(eager=True)
             base = base.join(broadcast_if_small(repeated), on=[*self.by, key], how="left")
             dup_cols[r.rule_id] = dup
         flags = []
@@ -133,17 +157,34 @@ class SuiteRun:
 
     # -- verdicts ------------------------------------------------------------
     def rule_rows(self) -> DataFrame:
-        """One row per (scope, rule) with counts, percents and status."""
-        f = self.flagged
+        """One row per (scope, rule) with counts, percents and status.
+
+        Rules judged value by value are counted in one aggregate over one
+        projection. A uniqueness rule's offenders are the rows of its
+        repeated values, so its count is summed from :meth:`repeated` and
+        needs no join back to the rows.
+        """
+        f = self._value_flags()
         aggs = [F.count(F.lit(1)).alias("__lg_rows")]
         for r in self.rules:
             c, _ = self.column_of(r)
             if r.is_row_rule:
-                aggs.append(F.count_if(F.col(_flag(r.rule_id))).alias(f"__lg_u{r.rule_id}"))
+                if r.rule_name != UNIQUE:
+                    aggs.append(F.count_if(F.col(_flag(r.rule_id))).alias(f"__lg_u{r.rule_id}"))
                 aggs.append(F.count(c).alias(f"__lg_nn{r.rule_id}"))
             elif r.rule_name == DISTINCT_COUNT:
                 aggs.append(F.count_distinct(c).alias(f"__lg_d{r.rule_id}"))
+        scope = self.by or ["__lg_scope"]
         counts = f.groupBy(*self.by).agg(*aggs)
+        if not self.by:
+            counts = counts.withColumn("__lg_scope", F.lit(0))
+        for r in self.rules:
+            if r.rule_name == UNIQUE:
+                summed = self.repeated(r).groupBy(*self.by).agg(F.sum("__lg_n").alias(f"__lg_u{r.rule_id}"))
+                if not self.by:
+                    summed = summed.withColumn("__lg_scope", F.lit(0))
+                counts = counts.join(summed, on=scope, how="left").withColumn(
+                    f"__lg_u{r.rule_id}", F.coalesce(F.col(f"__lg_u{r.rule_id}"), F.lit(0)).cast("bigint"))
         rows = F.col("__lg_rows")
         entries = []
         for r in self.rules:
@@ -204,23 +245,35 @@ class SuiteRun:
     # -- offending values ----------------------------------------------------
     def unexpected_value_counts(self) -> DataFrame:
         """Every offending value of every row rule, as text, with the number of
-        rows carrying it. NULL stands for a NULL offender."""
-        entries = []
+        rows carrying it. NULL stands for a NULL offender. Uniqueness
+        offenders come straight from :meth:`repeated`."""
+        entries, parts = [], []
         for r in self.row_rules:
             c, dtype = self.column_of(r)
             is_double = isinstance(dtype, (DoubleType, FloatType))
+            if r.rule_name == UNIQUE:
+                key = F.col(f"__lg_key_{r.rule_id}")
+                parts.append(self.repeated(r).select(
+                    *self.by, F.lit(r.rule_id).cast("int").alias("rule_id"),
+                    (F.lit(None).cast("string") if is_double else value_text(key, dtype)).alias("t"),
+                    (key.cast("double") if is_double else F.lit(None).cast("double")).alias("d"),
+                    F.col("__lg_n").alias("offending_rows")))
+                continue
             text = F.lit(None).cast("string") if is_double else value_text(c, dtype)
             num = c.cast("double") if is_double else F.lit(None).cast("double")
             entries.append(F.when(F.col(_flag(r.rule_id)), F.struct(
                 F.lit(r.rule_id).cast("int").alias("rule_id"), text.alias("t"), num.alias("d"))))
-        if not entries:
-            return self.flagged.select(
+        if entries:
+            flags = self._value_flags()
+            anyf = reduce(lambda a, b: a | b, [F.col(_flag(r.rule_id)) for r in self.row_rules if r.rule_name != UNIQUE])
+            exploded = flags.where(anyf).select(*self.by, F.explode(F.array_compact(F.array(*entries))).alias("o"))
+            parts.insert(0, exploded.groupBy(*self.by, "o.rule_id", "o.t", "o.d").agg(
+                F.count(F.lit(1)).alias("offending_rows")))
+        if not parts:
+            return self.df.select(
                 *self.by, F.lit(None).cast("int").alias("rule_id"), F.lit(None).cast("string").alias("value"),
                 F.lit(None).cast("bigint").alias("offending_rows")).limit(0)
-        exploded = self.flagged.where(self.any_failed()).select(
-            *self.by, F.explode(F.array_compact(F.array(*entries))).alias("o"))
-        grouped = exploded.groupBy(*self.by, "o.rule_id", "o.t", "o.d").agg(
-            F.count(F.lit(1)).alias("offending_rows"))
+        grouped = reduce(lambda a, b: a.unionByName(b), parts)
         # doubles are formatted once per distinct value, after the shuffle
         value = F.when(F.col("t").isNotNull(), F.col("t")).otherwise(value_text(F.col("d"), DoubleType()))
         return grouped.select(*self.by, "rule_id", value.alias("value"), "offending_rows")
