@@ -174,17 +174,22 @@ class SuiteRun:
                 aggs.append(F.count(c).alias(f"__lg_nn{r.rule_id}"))
             elif r.rule_name == DISTINCT_COUNT:
                 aggs.append(F.count_distinct(c).alias(f"__lg_d{r.rule_id}"))
-        scope = self.by or ["__lg_scope"]
         counts = f.groupBy(*self.by).agg(*aggs)
-        if not self.by:
-            counts = counts.withColumn("__lg_scope", F.lit(0))
-        for r in self.rules:
-            if r.rule_name == UNIQUE:
-                summed = self.repeated(r).groupBy(*self.by).agg(F.sum("__lg_n").alias(f"__lg_u{r.rule_id}"))
-                if not self.by:
-                    summed = summed.withColumn("__lg_scope", F.lit(0))
-                counts = counts.join(summed, on=scope, how="left").withColumn(
-                    f"__lg_u{r.rule_id}", F.coalesce(F.col(f"__lg_u{r.rule_id}"), F.lit(0)).cast("bigint"))
+        uniques = [r for r in self.rules if r.rule_name == UNIQUE]
+        if uniques:
+            # per-scope sums of repeated values, combined with the other counts
+            # by a union and a re-aggregate over a handful of rows (no join)
+            parts = [counts] + [
+                self.repeated(r).groupBy(*self.by).agg(F.sum("__lg_n").cast("bigint").alias(f"__lg_u{r.rule_id}"))
+                for r in uniques
+            ]
+            merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+            value_cols = [c for c in merged.columns if c not in self.by]
+            unique_cols = {f"__lg_u{r.rule_id}" for r in uniques}
+            counts = merged.groupBy(*self.by).agg(*[
+                (F.coalesce(F.max(c), F.lit(0)).cast("bigint") if c in unique_cols else F.max(c)).alias(c)
+                for c in value_cols
+            ])
         rows = F.col("__lg_rows")
         entries = []
         for r in self.rules:
