@@ -113,8 +113,8 @@ class SuiteRun:
 
     def _build_flags(self) -> DataFrame:
         """Per-row flags including uniqueness, for splitting rows. Each set of
-        repeated values is materialised once in the checkpoint folder, then
-        broadcast if its measured size allows, else joined by shuffle."""
+        repeated values is broadcast if its measured size allows, else joined
+        by shuffle, where adaptive execution splits skewed partitions."""
         base = self.df
         dup_cols = {}
         for r in self.rules:
@@ -123,7 +123,7 @@ class SuiteRun:
             c, _ = self.column_of(r)
             key, dup = f"__lg_key_{r.rule_id}", f"__lg_dup_{r.rule_id}"
             base = base.withColumn(key, c)
-            repeated = self.repeated(r).select(*self.by, key, F.lit(True).alias(dup)).checkpoint(eager=True)
+            repeated = self.repeated(r).select(*self.by, key, F.lit(True).alias(dup))
             base = base.join(broadcast_if_small(repeated), on=[*self.by, key], how="left")
             dup_cols[r.rule_id] = dup
         flags = []
