@@ -17,14 +17,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 # y-m-d with one- or two-digit month and day, as the start of the text.
-_DATE_PREFIX = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[T ]|\z)"
+_DATE_PREFIX = r"^\d{4}-\d{1,2}-\d{1,2}(?:[T ]|\z)"
 # y-m-d, 'T' or space, h:m:s and an optional fraction, as the whole text.
 # Patterns end in \z: Java's $ would also accept a trailing line break.
-_TIMESTAMP_TEXT = r"^(\d{4})-(\d{1,2})-(\d{1,2})[T ](\d{1,2}):(\d{1,2}):(\d{1,2})(?:\.(\d+))?\z"
+_TIMESTAMP_TEXT = r"^\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{1,2}:\d{1,2}(?:\.\d+)?\z"
+_TIMESTAMP_TEXT_6 = r"^\d{4}-\d{1,2}-\d{1,2}[T ]\d{1,2}:\d{1,2}:\d{1,2}(?:\.\d{1,6})?\z"
 
+# How the text is read: a regular expression checks the shape once, then the
+# runs of digits are split out once and picked by position. This keeps each
+# parser to two passes over the text, however many fields it has.
 
-def _group(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).try_cast("int")
+
+def _digit_runs(c: Column) -> Column:
+    return F.split(c, r"[^0-9]+")
+
+
+def _field(runs: Column, position: int) -> Column:
+    return F.try_element_at(runs, F.lit(position)).try_cast("int")
 
 
 def _valid_ymd(y: Column, m: Column, d: Column) -> Column:
@@ -35,25 +44,26 @@ def _valid_ymd(y: Column, m: Column, d: Column) -> Column:
 def date_from_text(c: Column) -> Column:
     """The date that ``c`` starts with, when it is a real ``yyyy-m-d`` date
     followed by nothing, ``T`` or a space; otherwise NULL."""
-    y, m, d = (_group(c, _DATE_PREFIX, i) for i in (1, 2, 3))
-    ts = F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0))
+    runs = _digit_runs(c)
+    ts = F.try_make_timestamp_ntz(_field(runs, 1), _field(runs, 2), _field(runs, 3), F.lit(0), F.lit(0), F.lit(0))
     return F.when(c.rlike(_DATE_PREFIX), F.to_date(ts))
 
 
-def _seconds(c: Column, pattern: str, sec_idx: int, frac_idx: int, max_frac: int | None) -> Column:
-    """Seconds with their fraction as decimal(8,6); NULL past 59 seconds.
+def _clock(c: Column, max_fraction_digits: int | None):
+    """Shape check, fields and seconds (decimal(8,6)) of a timestamp text.
 
     make_timestamp rolls 60 seconds into the next minute, which a reading must
-    not do. Fractions beyond microseconds are truncated unless ``max_frac``
-    limits their length.
+    not do, so hours, minutes and seconds are range-checked here. Fractions
+    beyond microseconds are truncated unless ``max_fraction_digits`` limits
+    their length.
     """
-    sec = F.regexp_extract(c, pattern, sec_idx)
-    frac = F.regexp_extract(c, pattern, frac_idx)
-    ok = sec.try_cast("int") <= 59
-    if max_frac is not None:
-        ok = ok & (F.length(frac) <= max_frac)
-    text = F.concat(sec, F.lit("."), F.rpad(frac, 6, "0"))
-    return F.when(ok, text.try_cast("decimal(8,6)"))
+    pattern = _TIMESTAMP_TEXT_6 if max_fraction_digits == 6 else _TIMESTAMP_TEXT
+    runs = _digit_runs(c)
+    y, mo, d, h, mi, sec = (_field(runs, i) for i in range(1, 7))
+    frac = F.coalesce(F.try_element_at(runs, F.lit(7)), F.lit(""))
+    seconds = F.concat(F.try_element_at(runs, F.lit(6)), F.lit("."), F.rpad(frac, 6, "0")).try_cast("decimal(8,6)")
+    ok = c.rlike(pattern) & (h <= 23) & (mi <= 59) & (sec <= 59)
+    return ok, y, mo, d, h, mi, seconds
 
 
 def timestamp_from_text(c: Column, max_fraction_digits: int | None = 6) -> Column:
@@ -61,47 +71,41 @@ def timestamp_from_text(c: Column, max_fraction_digits: int | None = 6) -> Colum
 
     Anything else, impossible dates and out-of-range times included, is NULL.
     """
-    y, mo, d, h, mi = (_group(c, _TIMESTAMP_TEXT, i) for i in (1, 2, 3, 4, 5))
-    sec = _seconds(c, _TIMESTAMP_TEXT, 6, 7, max_fraction_digits)
-    ts = F.try_make_timestamp(y, mo, d, h, mi, sec, F.lit("UTC"))
-    return F.when(c.rlike(_TIMESTAMP_TEXT) & (h <= 23) & (mi <= 59), ts)
+    ok, y, mo, d, h, mi, seconds = _clock(c, max_fraction_digits)
+    return F.when(ok, F.try_make_timestamp(y, mo, d, h, mi, seconds, F.lit("UTC")))
 
 
 def timestamp_ntz_from_text(c: Column, max_fraction_digits: int | None = None) -> Column:
     """Read ``yyyy-m-d[T| ]h:m:s[.fraction]`` as a wall-clock TimestampNTZType."""
-    y, mo, d, h, mi = (_group(c, _TIMESTAMP_TEXT, i) for i in (1, 2, 3, 4, 5))
-    sec = _seconds(c, _TIMESTAMP_TEXT, 6, 7, max_fraction_digits)
-    ts = F.try_make_timestamp_ntz(y, mo, d, h, mi, sec)
-    return F.when(c.rlike(_TIMESTAMP_TEXT) & (h <= 23) & (mi <= 59), ts)
+    ok, y, mo, d, h, mi, seconds = _clock(c, max_fraction_digits)
+    return F.when(ok, F.try_make_timestamp_ntz(y, mo, d, h, mi, seconds))
 
 
 # Written forms accepted by the date-parseable rule: y-m-d, yyyymmdd and d/m/y,
-# each optionally followed by 'T' or a space and h:m or h:m:s[.fraction].
-_TIME_TAIL = r"(?:[T ](\d{1,2}):(\d{1,2})(?::(\d{1,2})(?:\.\d+)?)?)?\z"
-_DATE_FORMS = (
-    (r"^(\d{4})-(\d{1,2})-(\d{1,2})" + _TIME_TAIL, ("y", "m", "d")),
-    (r"^(\d{4})(\d{2})(\d{2})" + _TIME_TAIL, ("y", "m", "d")),
-    (r"^(\d{1,2})/(\d{1,2})/(\d{4})" + _TIME_TAIL, ("d", "m", "y")),
+# each optionally followed by 'T' or a space and h:m or h:m:s[.fraction]. Each
+# form is first rewritten to y-m-d with the same tail, then checked once.
+_TIME_TAIL = r"((?:[T ]\d{1,2}:\d{1,2}(?::\d{1,2}(?:\.\d+)?)?)?)\z"
+_DATE_REWRITES = (
+    (r"^(\d{4})(\d{2})(\d{2})" + _TIME_TAIL, "$1-$2-$3$4"),
+    (r"^(\d{1,2})/(\d{1,2})/(\d{4})" + _TIME_TAIL, "$3-$2-$1$4"),
 )
+_NORMAL_DATE = r"^\d{4}-\d{1,2}-\d{1,2}" + _TIME_TAIL
 
 
 def date_parseable(c: Column) -> Column:
     """True when the trimmed text is a real date (and time) in a common written
     form; NULL stays NULL. Empty text is not a date."""
     t = F.trim(c)
-    checks = []
-    for pattern, order in _DATE_FORMS:
-        parts = {name: _group(t, pattern, i + 1) for i, name in enumerate(order)}
-        h, mi, s = (_group(t, pattern, i) for i in (4, 5, 6))
-        time_ok = (
-            F.coalesce(h, F.lit(0)).between(0, 23)
-            & F.coalesce(mi, F.lit(0)).between(0, 59)
-            & F.coalesce(s, F.lit(0)).between(0, 59)
-        )
-        checks.append(t.rlike(pattern) & _valid_ymd(parts["y"], parts["m"], parts["d"]) & time_ok)
-    ok = checks[0]
-    for more in checks[1:]:
-        ok = ok | more
+    for pattern, replacement in _DATE_REWRITES:
+        t = F.regexp_replace(t, pattern, replacement)
+    runs = _digit_runs(t)
+    y, m, d, h, mi, sec = (_field(runs, i) for i in range(1, 7))
+    time_ok = (
+        F.coalesce(h, F.lit(0)).between(0, 23)
+        & F.coalesce(mi, F.lit(0)).between(0, 59)
+        & F.coalesce(sec, F.lit(0)).between(0, 59)
+    )
+    ok = t.rlike(_NORMAL_DATE) & _valid_ymd(y, m, d) & time_ok
     return F.when(c.isNotNull(), F.coalesce(ok, F.lit(False)))
 
 
@@ -142,10 +146,22 @@ def strftime_regex(fmt: str) -> tuple[str, list[str]]:
     return "".join(out), roles
 
 
+def _separated(fmt: str) -> bool:
+    """True when a non-digit literal stands between every two directives and
+    before the first, so the digit runs of a matching text are its fields."""
+    pieces = re.split(r"%[A-Za-z]", fmt)
+    return all(p and not any(ch.isdigit() for ch in p) for p in pieces[1:-1]) and not (
+        pieces[0] and pieces[0][-1].isdigit())
+
+
 def strftime_matches(c: Column, fmt: str) -> Column:
     """True when the whole text matches ``fmt`` and names a real date and time."""
     pattern, roles = strftime_regex(fmt)
-    g = {role: _group(c, pattern, i + 1) for i, role in enumerate(roles)}
+    if _separated(fmt):
+        runs = _digit_runs(F.regexp_replace(c, r"^[^0-9]+", ""))
+        g = {role: _field(runs, i + 1) for i, role in enumerate(roles)}
+    else:
+        g = {role: F.regexp_extract(c, pattern, i + 1).try_cast("int") for i, role in enumerate(roles)}
     year = g.get("year")
     if year is None and "year2" in g:
         year = F.when(g["year2"] < 69, g["year2"] + 2000).otherwise(g["year2"] + 1900)

@@ -42,6 +42,17 @@ REPORT_COLUMNS = [
 ]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer splits than the
+    session has task slots (a small file is one split), since rule evaluation
+    is CPU-bound. Large inputs already have many splits and are left alone,
+    so they pay no extra shuffle."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def _flag(rule_id: int) -> str:
     return f"__lg_flag_{rule_id}"
 
@@ -56,7 +67,7 @@ class SuiteRun:
     """
 
     def __init__(self, df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()):
-        self.df = df
+        self.df = spread(df)
         self.rules = list(rules)
         self.by = list(by)
         self.columns = list(df.columns)

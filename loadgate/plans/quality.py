@@ -34,10 +34,11 @@ class GateResult:
 
 
 def run_gate(df: DataFrame, rules: Sequence[Rule], quarantine_path: str,
-             good_columns: Sequence[str] | None = None) -> GateResult:
+             good_columns: Sequence[str] | None = None, report_path: str | None = None) -> GateResult:
     """Evaluate ``rules`` on ``df``, append the quarantine entries (one write
-    for all rules, partitioned by load date), materialise the report and
-    return the good rows.
+    for all rules, partitioned by load date), write the report (a few rows
+    per rule, by default next to the quarantine folder) and return the good
+    rows.
 
     The flags are not cached: the report reads only the rule columns (the
     scan is pruned to them) and the quarantine write keeps only bad rows, so
@@ -46,8 +47,11 @@ def run_gate(df: DataFrame, rules: Sequence[Rule], quarantine_path: str,
     """
     run = SuiteRun(df, rules)
     append_quarantine(run.tag_errors(), quarantine_path)
-    report = run.report().checkpoint(eager=True)
-    return GateResult(report, run.good_rows(good_columns), quarantine_path)
+    report_path = report_path or f"{quarantine_path.rstrip('/')}_report"
+    report = run.report()
+    report.coalesce(1).write.mode("overwrite").parquet(report_path)
+    stored = df.sparkSession.read.schema(report.schema).parquet(report_path)
+    return GateResult(stored, run.good_rows(good_columns), quarantine_path)
 
 
 def _invoice_run(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> SuiteRun:
