@@ -47,10 +47,10 @@ def append_new_lines(batch: DataFrame, bronze_path: str) -> tuple[int, int]:
     return int(observed(seen_in, "n", 0)), int(observed(seen_out, "n", 0))
 
 
-def orderlines_stream_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def orderlines_stream_bronze(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Stream landing rows into bronze, removing repeats per batch, and log a
     dedup task per micro-batch with its rejected rows. Returns bronze."""
-    work = new_run_dir(spark, "orderlines_stream")
+    work = work or new_run_dir(spark, "orderlines_stream")
     bronze_path = f"{work}/bronze"
     log = AuditLog(spark, f"{work}/audit_events")
 
