@@ -1,0 +1,19 @@
+"""Row layout across tasks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots when the input has fewer splits than
+    the session has slots (a small file is a single split), before CPU-bound
+    per-row work such as rule evaluation, type conversion or fingerprinting.
+
+    Inputs that already arrive in many splits - every large table - are
+    returned unchanged and pay no extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

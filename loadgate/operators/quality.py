@@ -20,6 +20,7 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
 from loadgate.functions.text import value_text
 from loadgate.operators.joins import broadcast_if_small
+from loadgate.operators.layout import spread
 from loadgate.operators.rules import (
     DISTINCT_COUNT,
     NOT_NULL,
@@ -42,17 +43,6 @@ REPORT_COLUMNS = [
 ]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer splits than the
-    session has task slots (a small file is one split), since rule evaluation
-    is CPU-bound. Large inputs already have many splits and are left alone,
-    so they pay no extra shuffle."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def _flag(rule_id: int) -> str:
     return f"__lg_flag_{rule_id}"
 

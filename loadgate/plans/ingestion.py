@@ -22,7 +22,7 @@ from loadgate.operators.dedup import (
     load_counts as batch_load_counts,
 )
 from loadgate.operators.dictionary import declared_columns
-from loadgate.operators.joins import broadcast_if_small
+from loadgate.operators.layout import spread
 from loadgate.operators.shape import apply_types, business_columns, conform_columns, stamp_lineage
 from loadgate.plans.shaping import DEFAULT_JOB_ID, DEFAULT_RUN_TIME
 from loadgate.plans.tables import table
@@ -46,7 +46,7 @@ def land_documents(docs: DataFrame, dictionary: DataFrame, type_map: DataFrame,
     write, not counted in a second pass). A declared type the type map lacks
     is refused before anything is written."""
     declared = declared_columns(dictionary, type_map, table_name)
-    shaped = stamp_lineage(apply_types(conform_columns(docs, declared), declared), job_id, run_time)
+    shaped = stamp_lineage(apply_types(conform_columns(spread(docs), declared), declared), job_id, run_time)
     landed = Observation("landed")
     overwrite_landing(shaped.observe(landed, F.count(F.lit(1)).alias("rows")), landing_path)
     return int(observed(landed, "rows", 0))
@@ -83,8 +83,7 @@ def load_bronze(landing: DataFrame, bronze: BatchTable, columns: Sequence[str] |
     Committed batches are removed before any work, so a retry costs only the
     batches still missing; the dedup is an aggregate combined map-side.
     """
-    pending = landing.join(broadcast_if_small(bronze.committed_batches()), bronze.batch_column, "left_anti")
-    pending = pending.select(*landing.columns)
+    pending = bronze.without_committed(spread(landing))
     seen = Observation("landing_rows")
     counted = pending.observe(seen, F.count(F.lit(1)).alias("rows"))
     kept = dedup(add_fingerprint(counted, columns), [bronze.batch_column, FINGERPRINT], columns)

@@ -315,20 +315,21 @@ vals AS (
   SELECT rule_id, list(value ORDER BY value ASC NULLS FIRST) AS unexpected_values FROM (
     SELECT rule_id, value, row_number() OVER (PARTITION BY rule_id ORDER BY value ASC NULLS FIRST) AS rn
     FROM ({INVOICE_UNEXPECTED_VALUES_SQL}) AS x) AS y
-  WHERE rn <= 20 GROUP BY rule_id)
+  WHERE rn <= 20 GROUP BY rule_id),
+per_rule AS (SELECT unnest(range(1, 10)) AS rule_id, n, u, d, distinct_types FROM c)
 SELECT CAST(r.rule_id AS INT) AS rule_id, r."column", r.rule_name, r.dimension,
-  CASE WHEN r.rule_id = 6 THEN CASE WHEN c.distinct_types BETWEEN 1 AND 5 THEN 'PASSED' ELSE 'FAILED' END
-       WHEN c.u[r.rule_id] = 0 THEN 'PASSED' ELSE 'FAILED' END AS status,
+  CASE WHEN r.rule_id = 6 THEN CASE WHEN p.distinct_types BETWEEN 1 AND 5 THEN 'PASSED' ELSE 'FAILED' END
+       WHEN p.u[r.rule_id] = 0 THEN 'PASSED' ELSE 'FAILED' END AS status,
   r.expectation_type,
-  CASE WHEN r.rule_id = 6 THEN NULL ELSE CAST(c.u[r.rule_id] AS BIGINT) END AS unexpected_count,
-  CAST(c.n AS BIGINT) AS element_count,
-  CASE WHEN r.rule_id = 6 THEN NULL WHEN c.d[r.rule_id] = 0 THEN 0.0
-       ELSE 100.0::DOUBLE * c.u[r.rule_id] / c.d[r.rule_id] END AS unexpected_percent,
-  CASE WHEN r.rule_id = 6 THEN NULL WHEN c.d[r.rule_id] = 0 THEN 100.0
-       ELSE 100.0::DOUBLE - 100.0::DOUBLE * c.u[r.rule_id] / c.d[r.rule_id] END AS percent,
+  CASE WHEN r.rule_id = 6 THEN NULL ELSE CAST(p.u[r.rule_id] AS BIGINT) END AS unexpected_count,
+  CAST(p.n AS BIGINT) AS element_count,
+  CASE WHEN r.rule_id = 6 THEN NULL WHEN p.d[r.rule_id] = 0 THEN 0.0
+       ELSE 100.0::DOUBLE * p.u[r.rule_id] / p.d[r.rule_id] END AS unexpected_percent,
+  CASE WHEN r.rule_id = 6 THEN NULL WHEN p.d[r.rule_id] = 0 THEN 100.0
+       ELSE 100.0::DOUBLE - 100.0::DOUBLE * p.u[r.rule_id] / p.d[r.rule_id] END AS percent,
   CASE WHEN r.rule_id = 6 THEN NULL ELSE coalesce(v.unexpected_values, []::VARCHAR[]) END AS unexpected_values,
-  CASE WHEN r.rule_id = 6 THEN CAST(c.distinct_types AS VARCHAR) END AS observed_value
-FROM rules r CROSS JOIN c LEFT JOIN vals v ON v.rule_id = r.rule_id
+  CASE WHEN r.rule_id = 6 THEN CAST(p.distinct_types AS VARCHAR) END AS observed_value
+FROM per_rule p JOIN rules r ON r.rule_id = p.rule_id LEFT JOIN vals v ON v.rule_id = r.rule_id
 """
 
 INVOICE_RUN_SUITE_SQL = f"""
@@ -378,19 +379,18 @@ c AS (
   FROM f GROUP BY batch_id),
 rules(rule_id, "column") AS (VALUES (1, 'InvoiceLineID'), (2, 'InvoiceLineID'), (3, 'Description'),
   (4, 'Description'), (5, 'PackageType'), (6, 'PackageType'), (7, 'Quantity'), (8, 'UnitPrice'), (9, 'TaxRate'))
-SELECT c.batch_id, CAST(r.rule_id AS INT) AS rule_id, r."column",
-  CASE WHEN r.rule_id = 6 THEN CASE WHEN c.distinct_types BETWEEN 1 AND 5 THEN 'PASSED' ELSE 'FAILED' END
-       WHEN c.u[r.rule_id] = 0 THEN 'PASSED' ELSE 'FAILED' END AS status,
-  CASE WHEN r.rule_id = 6 THEN NULL ELSE CAST(c.u[r.rule_id] AS BIGINT) END AS unexpected_count,
-  CAST(c.n AS BIGINT) AS element_count,
-  CASE WHEN r.rule_id = 6 THEN NULL WHEN c.d[r.rule_id] = 0 THEN 0.0
-       ELSE 100.0::DOUBLE * c.u[r.rule_id] / c.d[r.rule_id] END AS unexpected_percent
-FROM c CROSS JOIN rules r
+SELECT p.batch_id, CAST(r.rule_id AS INT) AS rule_id, r."column",
+  CASE WHEN r.rule_id = 6 THEN CASE WHEN p.distinct_types BETWEEN 1 AND 5 THEN 'PASSED' ELSE 'FAILED' END
+       WHEN p.u[r.rule_id] = 0 THEN 'PASSED' ELSE 'FAILED' END AS status,
+  CASE WHEN r.rule_id = 6 THEN NULL ELSE CAST(p.u[r.rule_id] AS BIGINT) END AS unexpected_count,
+  CAST(p.n AS BIGINT) AS element_count,
+  CASE WHEN r.rule_id = 6 THEN NULL WHEN p.d[r.rule_id] = 0 THEN 0.0
+       ELSE 100.0::DOUBLE * p.u[r.rule_id] / p.d[r.rule_id] END AS unexpected_percent
+FROM (SELECT unnest(range(1, 10)) AS rule_id, * FROM c) AS p JOIN rules r ON r.rule_id = p.rule_id
 """
 
 DERIVED_RULES_SQL = """
-WITH n AS (SELECT count(*) AS rows FROM reading_docs),
-r("column", rule_name, u) AS (
+WITH r("column", rule_name, u) AS (
   SELECT 'ReadingID', 'check_values_to_not_be_null', count(*) FILTER (WHERE ReadingID IS NULL) FROM reading_docs
   UNION ALL
   SELECT 'ReadingID', 'check_values_to_be_unique', coalesce(sum(k), 0) FROM (
@@ -405,7 +405,8 @@ r("column", rule_name, u) AS (
     count(*) FILTER (WHERE Temperature IS NULL) FROM reading_docs
   UNION ALL SELECT 'IsCompressed', 'check_values_to_not_be_null',
     count(*) FILTER (WHERE IsCompressed IS NULL) FROM reading_docs)
-SELECT "column", rule_name, CAST(u AS BIGINT) AS unexpected_count, CAST(n.rows AS BIGINT) AS element_count,
+SELECT "column", rule_name, CAST(u AS BIGINT) AS unexpected_count,
+       CAST((SELECT count(*) FROM reading_docs) AS BIGINT) AS element_count,
        CASE WHEN u = 0 THEN 'PASSED' ELSE 'FAILED' END AS status
-FROM r CROSS JOIN n
+FROM r
 """

@@ -57,21 +57,40 @@ class BatchTable:
         self.path = path.rstrip("/")
         self.batch_column = batch_column
         self.partition_by = list(partition_by)
+        self._schema: StructType | None = None
 
     @property
     def commits_path(self) -> str:
         return f"{self.path}/{COMMITS}"
 
-    def commits(self) -> DataFrame:
-        """One row per committed batch (empty before the first append)."""
+    def _stored_commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
         except AnalysisException:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+            return None
+
+    def commits(self) -> DataFrame:
+        """One row per committed batch (empty before the first append)."""
+        stored = self._stored_commits()
+        return stored if stored is not None else self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def schema(self) -> StructType | None:
-        row = self.commits().select("schema_json").limit(1).collect()
-        return StructType.fromJson(json.loads(row[0][0])) if row else None
+        """The table's schema, from its commit record (None before the first
+        commit). Remembered once known: the schema never changes."""
+        if self._schema is None:
+            stored = self._stored_commits()
+            row = stored.select("schema_json").limit(1).collect() if stored is not None else []
+            if row:
+                self._schema = StructType.fromJson(json.loads(row[0][0]))
+        return self._schema
+
+    def without_committed(self, df: DataFrame) -> DataFrame:
+        """Rows of ``df`` whose batch is not committed yet (all of them before
+        the first commit, with no join)."""
+        if self._stored_commits() is None:
+            return df
+        pending = df.join(broadcast_if_small(self.committed_batches()), self.batch_column, "left_anti")
+        return pending.select(*[F.col(f"`{n}`") for n in df.columns])
 
     def committed_batches(self) -> DataFrame:
         return self.commits().select(F.col("batch_id").alias(self.batch_column)).distinct()
@@ -102,8 +121,7 @@ class BatchTable:
         row counts are then read from the new partition folders alone.
         """
         self.check_schema(df)
-        pending = df.join(broadcast_if_small(self.committed_batches()), self.batch_column, "left_anti")
-        pending = pending.select(*[F.col(f"`{n}`") for n in df.columns])
+        pending = self.without_committed(df)
         seen = Observation("loadgate_batches")
         (
             pending.observe(seen, F.collect_set(F.col(self.batch_column)).alias("ids"))
