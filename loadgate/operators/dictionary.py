@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadgate.operators.shape import DeclaredColumn, sql_type_name
 
@@ -118,3 +119,17 @@ def declared_columns_table(spark, declared: list[DeclaredColumn]) -> DataFrame:
         [(d.name, d.flat_name, d.ordinal, d.source_type, sql_type_name(d.spark_type)) for d in declared],
         "column_name string, flat_name string, ordinal int, source_type string, declared_type string",
     )
+
+
+def table_schema(dictionary: DataFrame, type_map: DataFrame, table: str) -> StructType:
+    """One table's declared schema as a ``StructType``, parsed from its DDL.
+
+    Raises :class:`UnknownTableError` for a table the dictionary lacks and
+    :class:`UnmappedTypeError` when a column's type is not mapped.
+    """
+    row = schema_ddl(dictionary.where(F.col("TableName") == F.lit(table)), type_map).collect()
+    if not row:
+        raise UnknownTableError(f"table {table!r} is not in the data dictionary")
+    if row[0]["ddl"] is None:
+        raise UnmappedTypeError(f"table {table!r} declares types the type map lacks: {row[0]['unmapped']}")
+    return StructType.fromDDL(row[0]["ddl"])

@@ -131,6 +131,17 @@ def suite_columns(rule_suites: DataFrame, product: str) -> list:
     return rows[0]["columns"]
 
 
+def load_suite_file(spark, path: str) -> tuple[str, list[Rule]]:
+    """Read a rule-suite file (one JSON object, possibly pretty-printed, with
+    ``data_product_name`` and ``columns``) and return the product and its
+    numbered rules. Suite files are small configuration."""
+    row = spark.read.option("multiLine", True).json(path).collect()
+    if len(row) != 1:
+        raise ValueError(f"{path} must hold exactly one rule suite")
+    suite = row[0].asDict(recursive=True)
+    return suite["data_product_name"], rules_from_config(suite.get("columns"))
+
+
 def load_suite(rule_suites: DataFrame, product: str) -> list[Rule]:
     """One product's rules, numbered; raises :class:`UnknownRuleError` early."""
     return rules_from_config(suite_columns(rule_suites, product))

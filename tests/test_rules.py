@@ -123,3 +123,29 @@ def test_unexpected_values_text_form(spark):
     run = SuiteRun(df, [Rule(1, "v", "check_values_to_be_between", "V", min_value=0, max_value=1)])
     values = {r.value for r in run.unexpected_value_counts().collect()}
     assert values == {"1.0E7", "NaN", "2.82879384806159E17"}
+
+
+def test_suite_file_and_declared_schema(spark, sf001):
+    import json
+
+    from loadgate.operators.dictionary import UnmappedTypeError, table_schema
+    from loadgate.operators.rules import load_suite_file
+    from loadgate.plans.tables import table
+    from loadgate.session import new_run_dir
+
+    path = f"{new_run_dir(spark, 'suite')}/colors.json"
+    text = json.dumps({"data_product_name": "Colors", "columns": COLORS_SUITE}, indent=4)
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)
+    product, rules = load_suite_file(spark, path)
+    assert product == "Colors" and [r.rule_name for r in rules] == [
+        "check_values_to_not_be_null", "check_values_to_be_unique", "check_values_to_be_in_set",
+        "check_values_to_not_be_null", "check_values_to_be_unique"]
+    assert rules[2].value_set == ("Red", "Green", "Yellow", "Hindi", "Sanskrit")
+    schema = table_schema(table(spark, sf001, "dictionary_entries"), table(spark, sf001, "type_map"), "Accounts")
+    assert len(schema.fields) == 26 and schema["delivery.postal_code"].dataType.simpleString() == "string"
+    assert schema["AccountID"].dataType.simpleString() == "bigint"
+    try:
+        table_schema(table(spark, sf001, "dictionary_entries"), table(spark, sf001, "type_map"), "People")
+    except UnmappedTypeError:
+        return
+    raise AssertionError("unmapped type accepted")
