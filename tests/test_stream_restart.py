@@ -38,3 +38,13 @@ def test_dedup_state_spans_micro_batches(spark, data_root):
     out = spark.read.parquet(f"{work}/out")
     assert out.count() == readings.select("_id").distinct().count()
     assert out.select("_id").distinct().count() == out.count()
+
+
+def test_replayed_micro_batch_keeps_its_first_time(spark):
+    from loadgate.streaming.common import first_attempt_time
+
+    path = f"{new_run_dir(spark, 'attempts')}/attempts"
+    first = first_attempt_time(spark, path, "readings-0000000007")
+    again = first_attempt_time(spark, path, "readings-0000000007")
+    other = first_attempt_time(spark, path, "readings-0000000008")
+    assert first.replace(microsecond=0) == again.replace(microsecond=0) and again <= other
