@@ -7,6 +7,7 @@ from loadgate.operators.dedup import add_fingerprint, dedup_rows
 from loadgate.operators.quality import SuiteRun
 from loadgate.operators.rules import Rule
 from loadgate.plans.tables import table
+from pyspark.sql import functions as F
 
 
 def plan(df) -> str:
@@ -53,3 +54,30 @@ def test_dedup_combines_before_shuffle(spark, sf001):
     lines = [line.strip(" :+-") for line in tree.splitlines()]
     first_exchange = next(i for i, line in enumerate(lines) if line.startswith("Exchange"))
     assert any(line.startswith(("HashAggregate", "SortAggregate")) for line in lines[first_exchange + 1:])
+
+
+def test_large_side_is_not_broadcast(spark):
+    from loadgate.operators.joins import broadcast_if_small
+
+    right = spark.range(500).withColumnRenamed("id", "k")
+    assert broadcast_if_small(right, max_rows=100) is right  # over the limit: no broadcast hint
+    hinted = broadcast_if_small(right, max_rows=1000)
+    assert hinted is not right and "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    from loadgate.operators.audit import EVENT_SCHEMA, task_log
+
+    n = 3000
+    rows = [(i if i % 3 else 7, f"v{i % 3}") for i in range(n)]  # key 7 holds a third of the rows (and row 7)
+    df = spark.createDataFrame(rows, "k bigint, v string")
+    unique = SuiteRun(df, [Rule(1, "k", "check_values_to_be_unique", "U")]).rule_rows().collect()[0]
+    assert unique.unexpected_count == n // 3 + 1
+    kept = dedup_rows(add_fingerprint(df.withColumn("batch_id", F.lit("b"))), ["batch_id", "row_sha2"])
+    assert kept.count() == df.distinct().count()
+    import datetime as dt
+    t0 = dt.datetime(2026, 1, 1)
+    events = [(i, i, "start" if i == 1 else "pass", "TASK", "J", "hot", "ingestSrcData", "s", "t", i, None,
+               t0 + dt.timedelta(seconds=i)) for i in range(1, 1001)]
+    log = task_log(spark.createDataFrame(events, EVENT_SCHEMA).repartition(8)).collect()
+    assert len(log) == 1 and log[0].RowsIngested == 1000 and log[0].TaskStatus == "Task Completed"
