@@ -1,11 +1,14 @@
 """Evaluate a rule suite on a table and derive reports and quarantine.
 
-Every row rule becomes one boolean column in a single projection, so adding
-plain rules adds neither a scan nor a shuffle. Uniqueness needs a count per
-value: the repeated values are aggregated (partially, before the shuffle) and
-joined back, broadcast when they are few. The report is one aggregate over the
-flags; offending values are exploded, counted per (rule, value) and the first
-20 per rule kept with a group limit that runs before the shuffle.
+Every rule that judges values one at a time becomes one boolean column of a
+single projection, so adding such rules adds neither a scan nor a shuffle.
+Uniqueness needs a count per value: the values seen more than once are counted
+map-side first. The report takes a uniqueness rule's offenders straight from
+those counts; only the row splits (bad rows, quarantine entries, good rows)
+join them back to the rows, broadcast when their measured size allows. The
+report is one aggregate over the flags; offending values are exploded, counted
+per (rule, value) and the first 20 per rule kept with a group limit that runs
+before the shuffle.
 """
 
 from __future__ import annotations
@@ -24,7 +27,6 @@ from loadgate.operators.layout import spread
 from loadgate.operators.rules import (
     DISTINCT_COUNT,
     NOT_NULL,
-    OF_TYPE,
     UNIQUE,
     Rule,
     row_offence,
@@ -52,8 +54,9 @@ class SuiteRun:
 
     ``by`` scopes the evaluation: with ``by=["batch_id"]`` uniqueness and the
     distinct-value count look only inside each batch and reports get one row
-    per (batch, rule). Results are lazy DataFrames; call :meth:`persist` when
-    several of them (report, quarantine, good rows) are written from one run.
+    per (batch, rule). Results are lazy DataFrames. For a bounded input that
+    feeds several sinks (a streaming micro-batch), :meth:`persist` keeps the
+    flags for the duration of the run; large tables are better read twice.
     """
 
     def __init__(self, df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()):
