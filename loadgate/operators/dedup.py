@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loadgate.functions.fingerprint import row_sha2
 from loadgate.operators.joins import broadcast_if_small
-from loadgate.operators.shape import LINEAGE_COLUMNS, business_columns, quoted
+from loadgate.operators.shape import business_columns, quoted
 
 FINGERPRINT = "row_sha2"
 BATCH = "batch_id"
@@ -82,8 +82,3 @@ def first_occurrences(df: DataFrame, batch: str = BATCH, ts: str = "IngestTimeSt
         *[F.col("__lg_row")[c].alias(c) for c in cols], FINGERPRINT
     )
 
-
-__all__ = [
-    "BATCH", "FINGERPRINT", "LINEAGE_COLUMNS", "add_fingerprint", "batch_order",
-    "dedup_rows", "first_occurrences", "load_counts",
-]

@@ -23,7 +23,7 @@ from loadgate.operators.dedup import (
 )
 from loadgate.operators.dictionary import declared_columns
 from loadgate.operators.layout import spread
-from loadgate.operators.shape import apply_types, business_columns, conform_columns, stamp_lineage
+from loadgate.operators.shape import apply_types, conform_columns, stamp_lineage
 from loadgate.plans.shaping import DEFAULT_JOB_ID, DEFAULT_RUN_TIME
 from loadgate.plans.tables import table
 from loadgate.session import new_run_dir
@@ -250,13 +250,6 @@ def daily_load_job(spark: SparkSession, data_dir: str, job_id: str = DEFAULT_JOB
                           table(spark, data_dir, "type_map"), "Accounts", work, job)
 
 
-__all__ = [
-    "DEDUP_TASK", "INGEST_TASK", "append_bronze", "backfill_by_date", "batches_in_order", "bronze_backfill_by_date",
-    "bronze_new_rows_only", "business_columns", "daily_load_job", "dedup_rows", "land_documents", "landing_to_bronze",
-    "load_bronze", "load_counts", "new_rows", "read_landing", "row_fingerprint", "run_daily_load",
-    "run_source_to_landing", "source_to_landing", "write_landing",
-]
-
 
 # -- reference SQL ------------------------------------------------------------
 
