@@ -356,3 +356,34 @@ def failed_rules(report: DataFrame) -> DataFrame:
 def rule_report(df: DataFrame, rule: Rule) -> DataFrame:
     """The single-rule report row for ``rule`` on ``df``."""
     return SuiteRun(df, [rule]).rule_rows()
+
+
+def column_profile(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
+    """One row per column: rows, NULLs, NaNs, an approximate distinct count
+    (HyperLogLog++, relative standard deviation ``rsd``) and the smallest and
+    largest value as text. One aggregate over the table; the sketches are
+    merged across tasks, so no value is gathered in one place."""
+    aggs, entries = [F.count(F.lit(1)).alias("__lg_rows")], []
+    types = {f.name: f.dataType for f in df.schema.fields}
+    for i, name in enumerate(columns):
+        c, dtype = F.col(quoted(name)), types[name]
+        is_float = isinstance(dtype, (DoubleType, FloatType))
+        plain = F.when(~F.isnan(c), c) if is_float else c
+        aggs += [
+            F.count_if(c.isNull()).alias(f"__lg_null{i}"),
+            (F.count_if(F.isnan(c)) if is_float else F.lit(0).cast("bigint")).alias(f"__lg_nan{i}"),
+            F.approx_count_distinct(c, rsd).alias(f"__lg_distinct{i}"),
+            F.min(plain).alias(f"__lg_min{i}"),
+            F.max(plain).alias(f"__lg_max{i}"),
+        ]
+        entries.append(F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(dtype.simpleString()).alias("stored_type"),
+            F.col("__lg_rows").alias("rows"),
+            F.col(f"__lg_null{i}").alias("nulls"),
+            F.col(f"__lg_nan{i}").cast("bigint").alias("nans"),
+            F.col(f"__lg_distinct{i}").alias("approx_distinct"),
+            value_text(F.col(f"__lg_min{i}"), dtype).alias("min_value"),
+            value_text(F.col(f"__lg_max{i}"), dtype).alias("max_value"),
+        ))
+    return df.agg(*aggs).select(F.inline(F.array(*entries)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.operators.dictionary import declared_columns
-from loadgate.operators.quality import SuiteRun, failed_rules
+from loadgate.operators.quality import SuiteRun, column_profile as profile_columns, failed_rules
 from loadgate.operators.rules import NOT_NULL, UNIQUE, Rule, UnknownRuleError, load_suite
 from loadgate.operators.shape import conform_columns, drop_source_id, flatten_documents
 from loadgate.plans.tables import table
@@ -117,6 +117,13 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every declared InvoiceLines column of the landing rows (NULLs,
+    NaNs, approximate distinct values, smallest and largest value), the facts
+    a data team looks at when choosing rules and their bounds."""
+    return profile_columns(table(spark, data_dir, "orderline_landing"), _invoice_columns(spark, data_dir))
+
+
 def dq_report_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule per load batch; uniqueness and distinct counts look only
     inside the batch."""

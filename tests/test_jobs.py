@@ -71,3 +71,17 @@ def test_type_conformance(spark, sf001):
     assert rows["CategoryID"].declared_type == "int" and rows["CategoryID"].stored_type == "bigint"
     assert rows["FaxNumber"].stored_type is None and not rows["FaxNumber"].matches
     assert rows["delivery.postal_code"].stored_type == "string"
+
+
+def test_column_profile(spark, sf001):
+    from loadgate.plans.quality import column_profile
+
+    rows = {r.column_name: r for r in column_profile(spark, sf001).collect()}
+    assert len(rows) == 10
+    want = duck(sf001, "SELECT count(*), count(*) FILTER (WHERE Quantity IS NULL), min(Quantity), max(Quantity), "
+                       "count(DISTINCT PackageType), count(*) FILTER (WHERE CAST(UnitPrice AS VARCHAR) = 'nan') "
+                       "FROM orderline_landing")[0]
+    q = rows["Quantity"]
+    assert (q.rows, q.nulls, q.min_value, q.max_value) == (want[0], want[1], str(want[2]), str(want[3]))
+    assert abs(rows["PackageType"].approx_distinct - want[4]) <= max(1, 0.05 * want[4])
+    assert rows["UnitPrice"].nans == want[5]
