@@ -358,11 +358,13 @@ def rule_report(df: DataFrame, rule: Rule) -> DataFrame:
     return SuiteRun(df, [rule]).rule_rows()
 
 
-def column_profile(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
+def column_profile(df: DataFrame, columns: Sequence[str], rsd: float = 0.05) -> DataFrame:
     """One row per column: rows, NULLs, NaNs, an approximate distinct count
     (HyperLogLog++, relative standard deviation ``rsd``) and the smallest and
     largest value as text. One aggregate over the table; the sketches are
-    merged across tasks, so no value is gathered in one place."""
+    merged across tasks, so no value is gathered in one place. A profile
+    needs only a rough distinct count, and a 5% sketch is 16 times smaller
+    than a 1% one, which matters with one sketch per column."""
     aggs, entries = [F.count(F.lit(1)).alias("__lg_rows")], []
     types = {f.name: f.dataType for f in df.schema.fields}
     for i, name in enumerate(columns):

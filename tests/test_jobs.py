@@ -83,5 +83,5 @@ def test_column_profile(spark, sf001):
                        "FROM orderline_landing")[0]
     q = rows["Quantity"]
     assert (q.rows, q.nulls, q.min_value, q.max_value) == (want[0], want[1], str(want[2]), str(want[3]))
-    assert abs(rows["PackageType"].approx_distinct - want[4]) <= max(1, 0.05 * want[4])
+    assert abs(rows["PackageType"].approx_distinct - want[4]) <= max(1, 0.2 * want[4])
     assert rows["UnitPrice"].nans == want[5]
