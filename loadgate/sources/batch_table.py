@@ -93,14 +93,18 @@ class BatchTable:
         return pending.select(*[F.col(f"`{n}`") for n in df.columns])
 
     def committed_batches(self) -> DataFrame:
-        return self.commits().select(F.col("batch_id").alias(self.batch_column)).distinct()
+        return (self.commits().where(F.col("batch_id").isNotNull())
+                .select(F.col("batch_id").alias(self.batch_column)).distinct())
 
     def read(self) -> DataFrame:
         """Rows of committed batches only, columns in the table's order."""
         schema = self.schema()
         if schema is None:
-            return self.spark.createDataFrame([], "batch_id string")
-        data = self.spark.read.schema(schema).parquet(self.path)
+            raise LookupError(f"{self.path} has never been written")
+        try:
+            data = self.spark.read.schema(schema).parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
         visible = data.join(broadcast_if_small(self.committed_batches()), self.batch_column, "left_semi")
         return visible.select(*[F.col(f"`{n}`") for n in schema.names])
 
@@ -133,6 +137,10 @@ class BatchTable:
         )
         ids = list(observed(seen, "ids", []))
         if not ids:
+            if self.schema() is None:
+                # nothing to write yet, but record the schema so the empty
+                # table reads back with its real columns
+                self._record([(None, 0)], df, now)
             return {}
         written = (
             self.spark.read.schema(df.schema).parquet(self.path)
@@ -140,9 +148,12 @@ class BatchTable:
             .groupBy(self.batch_column).count().collect()
         )
         per_batch = {r[0]: r[1] for r in written}
+        self._record([(b, per_batch.get(b, 0)) for b in sorted(ids)], df, now)
+        return per_batch
+
+    def _record(self, batches: list[tuple], df: DataFrame, now: dt.datetime | None) -> None:
         stamp = now or dt.datetime.now(dt.timezone.utc)
         schema_json = json.dumps(df.schema.jsonValue())
         self.spark.createDataFrame(
-            [(b, per_batch.get(b, 0), schema_json, stamp) for b in sorted(ids)], COMMIT_SCHEMA
+            [(b, n, schema_json, stamp) for b, n in batches], COMMIT_SCHEMA
         ).coalesce(1).write.mode("append").parquet(self.commits_path)
-        return per_batch

@@ -76,3 +76,12 @@ def test_backfill_equals_new_rows_and_resumes(spark):
     resumed = BatchTable(spark, replay.path)
     assert backfill_by_date(spark, df, resumed) == [dt.date(2026, 1, 2)]
     assert sorted(map(repr, resumed.read().collect())) == sorted(map(repr, once.read().collect()))
+
+
+def test_empty_first_append_keeps_the_schema(spark):
+    bronze = BatchTable(spark, f"{new_run_dir(spark, 'test')}/bronze")
+    assert bronze.append(landing(spark).where("id < 0")) == {}
+    empty = bronze.read()
+    assert empty.count() == 0 and empty.columns == landing(spark).columns
+    bronze.append(landing(spark))
+    assert bronze.read().count() == 7
