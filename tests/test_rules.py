@@ -149,3 +149,22 @@ def test_suite_file_and_declared_schema(spark, sf001):
     except UnmappedTypeError:
         return
     raise AssertionError("unmapped type accepted")
+
+
+def test_empty_table_and_all_null_column(spark):
+    rules = rules_from_config(COLORS_SUITE)
+    empty = SuiteRun(colors(spark).limit(0), rules)
+    report = empty.report().collect()
+    assert len(report) == 5
+    assert all(r.status == "PASSED" and r.unexpected_count == 0 and r.element_count == 0 for r in report)
+    assert all(r.unexpected_percent == 0.0 and r.percent == 100.0 and r.unexpected_values == [] for r in report)
+    split = empty.split_counts().collect()[0]
+    assert (split.input_rows, split.quarantine_entries, split.bad_rows, split.good_rows) == (0, 0, 0, 0)
+
+    nulls = spark.createDataFrame([(1, None), (2, None)], "ColorID int, ColorName string")
+    run = SuiteRun(nulls, rules)
+    got = {r.rule_id: r for r in run.report().collect()}
+    assert got[1].unexpected_count == 2 and got[1].unexpected_percent == 100.0
+    assert got[2].unexpected_count == 0 and got[3].unexpected_count == 0  # NULL offends only not-null
+    assert got[3].unexpected_percent == 0.0  # no non-null values to judge
+    assert run.tag_errors().count() == 2 and run.good_rows().count() == 0
