@@ -46,10 +46,16 @@ def run_gate(df: DataFrame, rules: Sequence[Rule], quarantine_path: str,
     memory and disk, and nothing is lost if an executor goes away.
     """
     run = SuiteRun(df, rules)
-    append_quarantine(run.tag_errors(), quarantine_path)
     report_path = report_path or f"{quarantine_path.rstrip('/')}_report"
     report = run.report()
-    report.coalesce(1).write.mode("overwrite").parquet(report_path)
+    # the two writes are independent jobs; submitted together they share the slots
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        writes = [
+            pool.submit(append_quarantine, run.tag_errors(), quarantine_path),
+            pool.submit(lambda: report.coalesce(1).write.mode("overwrite").parquet(report_path)),
+        ]
+        for w in writes:
+            w.result()
     stored = df.sparkSession.read.schema(report.schema).parquet(report_path)
     return GateResult(stored, run.good_rows(good_columns), quarantine_path)
 
