@@ -65,7 +65,8 @@ def orderlines_stream_bronze(spark: SparkSession, data_dir: str, work: str | Non
 
     run_until_caught_up(
         table_stream(spark, data_dir, "orderline_landing").writeStream.foreachBatch(load)
-        .option("checkpointLocation", f"{work}/checkpoint")
+        .option("checkpointLocation", f"{work}/checkpoint"),
+        spark=spark,
     )
     landing_cols = spark.read.parquet(f"{data_dir.rstrip('/')}/orderline_landing.parquet").columns
     return spark.read.schema(spark.read.parquet(f"{data_dir.rstrip('/')}/orderline_landing.parquet").schema
