@@ -7,6 +7,8 @@ message, after which the error is re-raised so that later tasks do not run.
 
 from __future__ import annotations
 
+import uuid
+
 import datetime as dt
 from collections.abc import Sequence
 
@@ -47,7 +49,7 @@ def land_documents(docs: DataFrame, dictionary: DataFrame, type_map: DataFrame,
     is refused before anything is written."""
     declared = declared_columns(dictionary, type_map, table_name)
     shaped = stamp_lineage(apply_types(conform_columns(spread(docs), declared), declared), job_id, run_time)
-    landed = Observation("landed")
+    landed = Observation(f"landed_{uuid.uuid4().hex}")
     overwrite_landing(shaped.observe(landed, F.count(F.lit(1)).alias("rows")), landing_path)
     return int(observed(landed, "rows", 0))
 
@@ -84,7 +86,7 @@ def load_bronze(landing: DataFrame, bronze: BatchTable, columns: Sequence[str] |
     batches still missing; the dedup is an aggregate combined map-side.
     """
     pending = bronze.without_committed(spread(landing))
-    seen = Observation("landing_rows")
+    seen = Observation(f"landing_rows_{uuid.uuid4().hex}")
     counted = pending.observe(seen, F.count(F.lit(1)).alias("rows"))
     kept = dedup(add_fingerprint(counted, columns), [bronze.batch_column, FINGERPRINT], columns)
     written = bronze.append(kept)

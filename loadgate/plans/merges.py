@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -54,7 +56,7 @@ def upsert_cleansed(spark: SparkSession, target: DataFrame, source: DataFrame, t
     new version and log ``loadCleansedData`` with the upserted row count (one
     per source key, observed during the write)."""
     def body() -> int:
-        seen = Observation("upserted")
+        seen = Observation(f"upserted_{uuid.uuid4().hex}")
         merged = upsert(target, source.observe(seen, F.count(F.lit(1)).alias("rows")), KEY)
         write_version(merged, table_path, version)
         return int(observed(seen, "rows", 0))

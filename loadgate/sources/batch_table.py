@@ -19,6 +19,8 @@ is assumed.
 
 from __future__ import annotations
 
+import uuid
+
 import datetime as dt
 import json
 from collections.abc import Sequence
@@ -126,7 +128,7 @@ class BatchTable:
         """
         self.check_schema(df)
         pending = self.without_committed(df)
-        seen = Observation("loadgate_batches")
+        seen = Observation(f"loadgate_batches_{uuid.uuid4().hex}")
         (
             pending.observe(seen, F.collect_set(F.col(self.batch_column)).alias("ids"))
             .hint("rebalance", *self.partition_by)

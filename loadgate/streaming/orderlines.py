@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import datetime as dt
 
 from pyspark.errors import AnalysisException
@@ -28,7 +30,7 @@ def append_new_lines(batch: DataFrame, bronze_path: str) -> tuple[int, int]:
     is stored twice.
     """
     spark = batch.sparkSession
-    seen_in, seen_out = Observation("lines_in"), Observation("lines_out")
+    seen_in, seen_out = Observation(f"lines_in_{uuid.uuid4().hex}"), Observation(f"lines_out_{uuid.uuid4().hex}")
     fp = dedup_rows(add_fingerprint(batch.observe(seen_in, F.count(F.lit(1)).alias("n"))),
                     ["batch_id", FINGERPRINT])
     cols = fp.columns
