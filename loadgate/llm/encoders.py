@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -27,14 +28,17 @@ class WordEncoder:
     As no token spans white space, a text's ids are those of its words in turn,
     and each word is encoded once. Words of plain Latin letters, with or without
     one closing punctuation mark, skip the tokenizer's text clean-up, which does
-    not change them once in lower case. ``size`` bounds the cache.
+    not change them once in lower case. The cache is two tables of at most ``size``
+    words: when the newer is full, it replaces the older, which drops the words
+    that have not been seen since.
     """
 
-    def __init__(self, path: str, size: int = 300_000):
+    def __init__(self, path: str, size: int = 400_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.size = size
         self.words: dict[str, bytes] = {"": b""}
-        self.letters = {chr(b): chr(b) for b in range(ord("a"), ord("z") + 1)}
+        self.older: dict[str, bytes] = {}
+        self.letters: dict[str, str] = {}  # as the model's vocabulary spells them
 
     def _letter(self, c: str) -> str:
         if c not in self.letters:
@@ -48,24 +52,28 @@ class WordEncoder:
         if stem.isalpha() and max(stem) < "ɐ":
             if mark or stem != word:
                 return self[stem] + (self[mark] if mark else b"")
-            ids = [t.id for t in self.tokenizer.model.tokenize("".join(map(self._letter, stem)))]
+            ids = [t.id for t in self.tokenizer.model.tokenize(
+                stem if stem.isascii() else "".join(map(self._letter, stem)))]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __getitem__(self, word: str) -> bytes:
         ids = self.words.get(word)
         if ids is None:
+            ids = self.older.get(word)
+            if ids is None:
+                ids = self._word(word)
             if len(self.words) >= self.size:
-                self.words = {"": b""}
-            ids = self.words[word] = self._word(word)
+                self.older, self.words = self.words, {"": b""}
+            self.words[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         """The text's token ids as little-endian unsigned 32-bit integers."""
         words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        known = self.words.get
-        return b"".join([ids if (ids := known(w)) is not None else self[w] for w in words])
+        known = self.words
+        return b"".join([known[w] if w in known else self[w] for w in words])
 
 
 @lru_cache(maxsize=4)
