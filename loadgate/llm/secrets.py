@@ -37,14 +37,15 @@ def labelled_samples(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS)
     """Strings labelled as random or ordinary: columns ``sample`` and ``random``.
 
     Random are digests in hexadecimal and base64. Ordinary are the distinct words
-    of 8 letters or more, alone and joined in pairs by an underscore, from at
+    of 8 letters or more, alone and in snake and camel case compounds, from at
     most ``sample_documents`` documents, chosen by a hash of their ids.
     """
     spark = docs.sparkSession
     chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
     words = (docs.join(F.broadcast(chosen), "doc_id", "left_semi")
              .select(F.explode(F.regexp_extract_all(whole_text(), F.lit("[A-Za-z]{8,}"), F.lit(0))).alias("word")).distinct())
-    ordinary = words.select(F.explode(F.array("word", F.concat_ws("_", F.substring("word", 1, 5), "word"))).alias("sample"))
+    ordinary = words.select(F.explode(F.array(
+        "word", F.concat_ws("_", F.substring("word", 1, 5), "word"), F.concat("word", F.initcap("word")))).alias("sample"))
     digest = F.sha2(F.col("id").cast("string"), 256)
     strings = spark.range(sample_documents, numPartitions=1).select(
         F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("sample"))
@@ -55,22 +56,24 @@ def train(samples: DataFrame) -> list[int]:
     """Log-likelihood ratios, in hundredths, of each pair of neighbouring characters.
 
     The entry for characters a and b stands at ``SPAN * (a - FIRST) + b - FIRST``.
-    Counts start at one half, so unseen pairs have a ratio too, and without any
-    samples all ratios are 0. At most ``SPAN ** 2`` counts per model reach the driver.
+    Each model mixes the frequency of b after a with that of b anywhere, so pairs
+    that were never seen have a ratio too; without any samples all ratios are 0. At most ``SPAN ** 2`` counts per model reach the driver.
     """
     pairs = samples.select("random", "sample", F.explode(F.sequence(F.lit(1), F.length("sample") - 1)).alias("i")).filter(
         F.length("sample") > 1)
     codes = [(F.ascii(F.substring("sample", F.col("i") + step, F.lit(1))) - FIRST).alias(name) for step, name in ((0, "a"), (1, "b"))]
     counts = pairs.select("random", *codes).filter(f"a between 0 and {SPAN - 1} and b between 0 and {SPAN - 1}").groupBy(
         "random", "a", "b").count().collect()
-    models = {True: [[0.5] * SPAN for _ in range(SPAN)], False: [[0.5] * SPAN for _ in range(SPAN)]}
-    for row in counts:
-        models[row["random"]][row["a"]][row["b"]] += row["count"]
-    ratios = []
-    for random, ordinary in zip(models[True], models[False]):
-        all_random, all_ordinary = sum(random), sum(ordinary)
-        ratios += [round(100 * math.log(r / all_random * all_ordinary / o)) for r, o in zip(random, ordinary)]
-    return ratios
+    models = []
+    for label in (True, False):
+        after = [[0] * SPAN for _ in range(SPAN)]
+        for row in counts:
+            if row["random"] == label:
+                after[row["a"]][row["b"]] = row["count"]
+        anywhere = [sum(column) + 0.5 for column in zip(*after)]
+        share = [n / sum(anywhere) for n in anywhere]
+        models.append([(n + s) / (sum(row) + 1) for row in after for n, s in zip(row, share)])
+    return [round(100 * math.log(random / ordinary)) for random, ordinary in zip(*models)]
 
 
 def randomness(string: Column, ratios: Column) -> Column:

@@ -26,8 +26,9 @@ RULES = ("first", "last", "most")
 def token_spans(text: str, path: str) -> tuple[np.ndarray, np.ndarray]:
     """First character and end (exclusive) of each token; a token that holds part of a character spans all of it."""
     encoding, sizes = byte_encoding(path)
-    ends = np.cumsum(sizes[encoding.encode_to_numpy(text, disallowed_special=())])
-    starts = np.concatenate(([0], ends[:-1])).astype(np.int64)
+    lengths = sizes[encoding.encode_to_numpy(text, disallowed_special=())]
+    ends = np.cumsum(lengths)
+    starts = ends - lengths
     if text.isascii():
         return starts, ends
     data = np.frombuffer(text.encode(), np.uint8)
