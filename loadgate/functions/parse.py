@@ -151,7 +151,7 @@ def _separated(fmt: str) -> bool:
     before the first, so the digit runs of a matching text are its fields."""
     pieces = re.split(r"%[A-Za-z]", fmt)
     return all(p and not any(ch.isdigit() for ch in p) for p in pieces[1:-1]) and not (
-        pieces[0] and pieces[0][-1].isdigit())
+        any(ch.isdigit() for ch in pieces[0]))
 
 
 def strftime_matches(c: Column, fmt: str) -> Column:
@@ -181,7 +181,7 @@ def strftime_matches(c: Column, fmt: str) -> Column:
 
 def _is_json(text: str) -> bool:
     try:
-        json.loads(text)
+        json.loads(text, parse_int=str)  # long integers stay text
     except (ValueError, RecursionError):
         return False
     return True

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadgate.functions.fingerprint import row_sha2
-from loadgate.operators.joins import broadcast_if_small
 from loadgate.operators.shape import business_columns, quoted
 
 FINGERPRINT = "row_sha2"
@@ -73,7 +72,7 @@ def first_occurrences(df: DataFrame, batch: str = BATCH, ts: str = "IngestTimeSt
     combined map-side, so a fingerprint repeated across many batches never
     gathers all its copies in one task.
     """
-    order = broadcast_if_small(batch_order(df, batch, ts))
+    order = batch_order(df, batch, ts)
     ranked = df.join(order, batch, "inner")
     cols = [c for c in df.columns if c != FINGERPRINT]
     row = F.struct(*[F.col(quoted(c)) for c in cols])

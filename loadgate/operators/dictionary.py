@@ -76,8 +76,7 @@ def schema_ddl(dictionary: DataFrame, type_map: DataFrame) -> DataFrame:
     comma-joined list of those types in ``unmapped``."""
     tm = type_map.select(F.col("source_type").alias("ColumnDataType"), "spark_type")
     typed = dictionary.join(F.broadcast(tm), "ColumnDataType", "left")
-    pair = F.concat(_ddl_name(F.col("ColumnName")), F.lit(" "),
-                    F.when(F.col("spark_type") == "long", "bigint").otherwise(F.col("spark_type")))
+    pair = F.concat(_ddl_name(F.col("ColumnName")), F.lit(" "), F.col("spark_type"))
     grouped = typed.groupBy("TableName").agg(
         F.sort_array(F.collect_list(F.struct(ordinal().alias("o"), pair.alias("p")))).alias("pairs"),
         F.sort_array(F.collect_set(F.when(F.col("spark_type").isNull(), F.col("ColumnDataType")))).alias("missing"),

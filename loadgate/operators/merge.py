@@ -1,8 +1,8 @@
 """Keyed merges of whole DataFrames, for tables of any size.
 
 Each merge is one join on the key plus a union; nothing is merged row by row.
-A NULL key never matches. The source is expected to hold one row per key (see
-``latest_per_key``); columns bind by name.
+A NULL key never matches. A source that holds a key twice is refused (see
+``latest_per_key`` for a way to choose a row); columns bind by name.
 """
 
 from __future__ import annotations
@@ -17,11 +17,23 @@ from loadgate.operators.shape import quoted
 _MATCHED = "__lg_matched"
 
 
+class RepeatedKeyError(ValueError):
+    """The source of a merge holds more than one row for a key."""
+
+
+def refuse_repeated_keys(source: DataFrame, key: str) -> None:
+    """Raise before anything is merged if a key of ``source`` occurs twice."""
+    repeated = source.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key).head(1)
+    if repeated:
+        raise RepeatedKeyError(f"the source holds {key} = {repeated[0][0]!r} more than once")
+
+
 def insert_missing(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Every target row unchanged plus each source row whose key is new.
 
     Applying it again with the same source adds nothing.
     """
+    refuse_repeated_keys(source, key)
     new = source.join(target.select(key), key, "left_anti")
     return target.unionByName(new.select(*target.columns))
 
@@ -31,6 +43,7 @@ def update_matched(target: DataFrame, source: DataFrame, key: str, columns: Sequ
     included; other columns and unmatched rows stay; unmatched source rows
     add nothing. A marker column, not ``coalesce``, tells a match apart so a
     source NULL can overwrite a value."""
+    refuse_repeated_keys(source, key)
     src = source.select(
         key, *[F.col(quoted(c)).alias(f"__lg_src_{c}") for c in columns], F.lit(True).alias(_MATCHED)
     )
@@ -47,6 +60,7 @@ def update_matched(target: DataFrame, source: DataFrame, key: str, columns: Sequ
 def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Replace matching rows with the source row, insert new keys and keep the
     rest: one row per key found in either side. Idempotent."""
+    refuse_repeated_keys(source, key)
     kept = target.join(source.select(key), key, "left_anti")
     return source.select(*target.columns).unionByName(kept)
 

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
 from loadgate.functions.text import value_text
-from loadgate.operators.joins import broadcast_if_small
 from loadgate.operators.layout import spread
 from loadgate.operators.rules import (
     DISTINCT_COUNT,
@@ -128,7 +127,7 @@ class SuiteRun:
             key, dup = f"__lg_key_{r.rule_id}", f"__lg_dup_{r.rule_id}"
             base = base.withColumn(key, c)
             repeated = self.repeated(r).select(*self.by, key, F.lit(True).alias(dup))
-            base = base.join(broadcast_if_small(repeated), on=[*self.by, key], how="left")
+            base = base.join(repeated, on=[*self.by, key], how="left")
             dup_cols[r.rule_id] = dup
         flags = []
         for r in self.row_rules:

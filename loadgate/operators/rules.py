@@ -177,7 +177,11 @@ def row_offence(rule: Rule, c: Column, dtype: DataType) -> Column:
     if name == NOT_NULL:
         return c.isNull()
     if name == "check_values_to_be_in_set":
-        fails = ~_text(c, dtype).isin(list(rule.value_set or ()))
+        members = [F.lit(str(v)) for v in rule.value_set or ()]
+        if isinstance(dtype, NumericType):  # 1.0 is in the set "1", "2"
+            fails = ~F.coalesce(c.isin([m.try_cast(dtype) for m in members]), F.lit(False))
+        else:
+            fails = ~_text(c, dtype).isin(members)
     elif name == "check_value_lengths_to_equal":
         fails = F.length(_text(c, dtype)) != F.lit(rule.value)
     elif name == "check_value_lengths_to_be_between":

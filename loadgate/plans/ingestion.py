@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadgate.operators.dedup import (
     FINGERPRINT,
@@ -32,6 +33,7 @@ from loadgate.session import new_run_dir
 from loadgate.sources.audit_log import AuditLog, JobAudit
 from loadgate.sources.batch_table import BatchTable
 from loadgate.sources.metrics import observed
+from loadgate.sources.missing import is_missing
 from loadgate.sources.readers import read_partitioned
 from loadgate.sources.writers import write_landing as overwrite_landing
 
@@ -41,14 +43,20 @@ SOURCE_SYSTEM = "mongodb"
 
 
 # -- source to landing --------------------------------------------------------
+def shape_documents(docs: DataFrame, dictionary: DataFrame, type_map: DataFrame, table_name: str,
+                    job_id: str, run_time: dt.datetime) -> DataFrame:
+    """Documents with the declared columns and types of a table, stamped with lineage."""
+    declared = declared_columns(dictionary, type_map, table_name)
+    return stamp_lineage(apply_types(conform_columns(docs, declared), declared), job_id, run_time)
+
+
 def land_documents(docs: DataFrame, dictionary: DataFrame, type_map: DataFrame, table_name: str,
                    job_id: str, run_time: dt.datetime, landing_path: str) -> int:
     """Shape ``docs`` to the declared table, type them, stamp lineage and
     replace the landing folder; return the rows landed (observed during the
     write, not counted in a second pass). A declared type the type map lacks
     is refused before anything is written."""
-    declared = declared_columns(dictionary, type_map, table_name)
-    shaped = stamp_lineage(apply_types(conform_columns(spread(docs), declared), declared), job_id, run_time)
+    shaped = shape_documents(spread(docs), dictionary, type_map, table_name, job_id, run_time)
     landed = Observation(f"landed_{uuid.uuid4().hex}")
     overwrite_landing(shaped.observe(landed, F.count(F.lit(1)).alias("rows")), landing_path)
     return int(observed(landed, "rows", 0))
@@ -61,8 +69,9 @@ def run_source_to_landing(spark: SparkSession, docs: DataFrame, dictionary: Data
         docs, dictionary, type_map, table_name, job.job_id, job.run_time, landing_path))
 
 
-def read_landing(spark: SparkSession, landing_path: str) -> DataFrame:
-    return read_partitioned(spark, landing_path)
+def read_landing(spark: SparkSession, landing_path: str, schema: StructType | None = None) -> DataFrame:
+    """The landing folder's rows; with a schema, a folder without rows reads as an empty table."""
+    return read_partitioned(spark, landing_path, schema)
 
 
 def source_to_landing(spark: SparkSession, data_dir: str, job_id: str = DEFAULT_JOB_ID,
@@ -71,9 +80,9 @@ def source_to_landing(spark: SparkSession, data_dir: str, job_id: str = DEFAULT_
     the landing folder's contents."""
     run_dir = new_run_dir(spark, "source_to_landing")
     job = AuditLog(spark, f"{run_dir}/audit_events").job(job_id, SOURCE_SYSTEM, "Accounts", run_time)
-    run_source_to_landing(spark, table(spark, data_dir, "account_docs"), table(spark, data_dir, "dictionary_entries"),
-                          table(spark, data_dir, "type_map"), "Accounts", f"{run_dir}/landing", job)
-    return read_landing(spark, f"{run_dir}/landing")
+    source = [table(spark, data_dir, name) for name in ("account_docs", "dictionary_entries", "type_map")]
+    run_source_to_landing(spark, *source, "Accounts", f"{run_dir}/landing", job)
+    return read_landing(spark, f"{run_dir}/landing", shape_documents(*source, "Accounts", job_id, run_time).schema)
 
 
 # -- landing to bronze --------------------------------------------------------
@@ -86,11 +95,9 @@ def load_bronze(landing: DataFrame, bronze: BatchTable, columns: Sequence[str] |
     batches still missing; the dedup is an aggregate combined map-side.
     """
     pending = bronze.without_committed(spread(landing))
-    seen = Observation(f"landing_rows_{uuid.uuid4().hex}")
-    counted = pending.observe(seen, F.count(F.lit(1)).alias("rows"))
-    kept = dedup(add_fingerprint(counted, columns), [bronze.batch_column, FINGERPRINT], columns)
+    rows_in = pending.count()
+    kept = dedup(add_fingerprint(pending, columns), [bronze.batch_column, FINGERPRINT], columns)
     written = bronze.append(kept)
-    rows_in = int(observed(seen, "rows", 0)) if written else 0
     return rows_in - sum(written.values())
 
 
@@ -177,7 +184,9 @@ PROGRESS_SCHEMA = "step string, part_date date"
 def _progress(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.schema(PROGRESS_SCHEMA).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], PROGRESS_SCHEMA)
 
 
@@ -185,7 +194,8 @@ def backfill_by_date(spark: SparkSession, landing: DataFrame, bronze: BatchTable
                      max_dates: int | None = None) -> list:
     """Replay the landing history one load date at a time, oldest first; each
     step appends the rows bronze lacks and then records its date, so a restart
-    resumes after the last completed date. ``max_dates`` bounds the steps of
+    resumes after the last completed date. ``bronze`` must commit by load date
+    (``batch_column="part_date"``), as one load batch can span several dates. ``max_dates`` bounds the steps of
     one run. Returns the dates processed.
 
     Each run starts with one aggregate that finds every fingerprint's first
@@ -196,6 +206,8 @@ def backfill_by_date(spark: SparkSession, landing: DataFrame, bronze: BatchTable
     Fingerprints stored by earlier steps have earlier first dates, so the
     index stays right for the dates still to come.
     """
+    if bronze.batch_column != "part_date":
+        raise ValueError("a backfill by date needs a table that commits by part_date")
     progress_path = f"{bronze.path}/{PROGRESS}"
     index_path = f"{bronze.path}/{FIRST_SEEN}"
     done = _progress(spark, progress_path).agg(F.max("part_date")).collect()[0][0]
@@ -221,7 +233,7 @@ def backfill_by_date(spark: SparkSession, landing: DataFrame, bronze: BatchTable
 
 def bronze_backfill_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild bronze date by date from the landing history. Returns bronze."""
-    bronze = BatchTable(spark, f"{new_run_dir(spark, 'bronze_backfill')}/bronze")
+    bronze = BatchTable(spark, f"{new_run_dir(spark, 'bronze_backfill')}/bronze", batch_column="part_date")
     backfill_by_date(spark, table(spark, data_dir, "orderline_landing"), bronze)
     return bronze.read()
 
@@ -233,13 +245,18 @@ def run_daily_load(spark: SparkSession, docs: DataFrame, dictionary: DataFrame,
     the job's log row, closed from its tasks. A failed task stops the job."""
     job.start_job()
     landing_path, bronze = f"{work_dir}/landing", BatchTable(spark, f"{work_dir}/bronze")
+
+    def to_bronze() -> int:
+        schema = shape_documents(docs, dictionary, type_map, table_name, job.job_id, job.run_time).schema
+        declared = [c for c in schema.names if c not in ("IngestTimeStamp", "batch_id", "part_date")]
+        return load_bronze(read_landing(spark, landing_path, schema), bronze, declared)
+
     try:
         run_source_to_landing(spark, docs, dictionary, type_map, table_name, landing_path, job)
-        landed = read_landing(spark, landing_path)
-        declared = [c for c in landed.columns if c not in ("IngestTimeStamp", "batch_id", "part_date")]
-        job.run_task(DEDUP_TASK, lambda: load_bronze(landed, bronze, declared))
+        job.run_task(DEDUP_TASK, to_bronze)
     except Exception:
-        pass  # the failure is in the task log; the job row reports it
+        if job.job_row().first()["JobStatus"] != "Job Failed":
+            raise  # not in the task log, so the job's row would hide it
     return job.job_row()
 
 

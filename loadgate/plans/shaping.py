@@ -185,7 +185,7 @@ WITH typed AS (
   SELECT d.TableName, CAST(d.ColumnOrdinal AS INTEGER) AS o, d.ColumnDataType, m.spark_type,
          CASE WHEN regexp_full_match(d.ColumnName, '[A-Za-z0-9_]+') THEN d.ColumnName
               ELSE '`' || replace(d.ColumnName, '`', '``') || '`' END
-         || ' ' || CASE WHEN m.spark_type = 'long' THEN 'bigint' ELSE m.spark_type END AS pair
+         || ' ' || m.spark_type AS pair
   FROM dictionary_entries d LEFT JOIN type_map m ON d.ColumnDataType = m.source_type)
 SELECT TableName,
        CASE WHEN count(*) FILTER (WHERE spark_type IS NULL) = 0 THEN string_agg(pair, ',' ORDER BY o) END AS ddl,

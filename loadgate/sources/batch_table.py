@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
-from loadgate.operators.joins import broadcast_if_small
 from loadgate.sources.metrics import observed
+from loadgate.sources.missing import is_missing
 
 COMMITS = "_batches"
 COMMIT_SCHEMA = "batch_id string, rows bigint, schema_json string, committed_at timestamp"
@@ -68,7 +68,9 @@ class BatchTable:
     def _stored_commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return None
 
     def commits(self) -> DataFrame:
@@ -91,7 +93,7 @@ class BatchTable:
         the first commit, with no join)."""
         if self._stored_commits() is None:
             return df
-        pending = df.join(broadcast_if_small(self.committed_batches()), self.batch_column, "left_anti")
+        pending = df.join(self.committed_batches(), self.batch_column, "left_anti")
         return pending.select(*[F.col(f"`{n}`") for n in df.columns])
 
     def committed_batches(self) -> DataFrame:
@@ -105,9 +107,11 @@ class BatchTable:
             raise LookupError(f"{self.path} has never been written")
         try:
             data = self.spark.read.schema(schema).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return self.spark.createDataFrame([], schema)
-        visible = data.join(broadcast_if_small(self.committed_batches()), self.batch_column, "left_semi")
+        visible = data.join(self.committed_batches(), self.batch_column, "left_semi")
         return visible.select(*[F.col(f"`{n}`") for n in schema.names])
 
     def check_schema(self, df: DataFrame) -> None:
@@ -130,7 +134,7 @@ class BatchTable:
         pending = self.without_committed(df)
         seen = Observation(f"loadgate_batches_{uuid.uuid4().hex}")
         (
-            pending.observe(seen, F.collect_set(F.col(self.batch_column)).alias("ids"))
+            pending.observe(seen, F.collect_set(F.col(self.batch_column).cast("string")).alias("ids"))
             .hint("rebalance", *self.partition_by)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -146,8 +150,8 @@ class BatchTable:
             return {}
         written = (
             self.spark.read.schema(df.schema).parquet(self.path)
-            .where(F.col(self.batch_column).isin(ids))
-            .groupBy(self.batch_column).count().collect()
+            .where(F.col(self.batch_column).cast("string").isin(ids))
+            .groupBy(F.col(self.batch_column).cast("string")).count().collect()
         )
         per_batch = {r[0]: r[1] for r in written}
         self._record([(b, per_batch.get(b, 0)) for b in sorted(ids)], df, now)

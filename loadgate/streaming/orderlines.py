@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import uuid
 
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgate.operators.dedup import FINGERPRINT, add_fingerprint, dedup_rows
 from loadgate.plans.shaping import DEFAULT_RUN_TIME
 from loadgate.session import new_run_dir
 from loadgate.sources.audit_log import AuditLog
-from loadgate.sources.metrics import observed
+from loadgate.sources.missing import is_missing
 from loadgate.streaming.common import run_until_caught_up, table_stream
 
 DEDUP_TASK = "cleanRawData_removeDuplicate"
@@ -30,23 +29,23 @@ def append_new_lines(batch: DataFrame, bronze_path: str) -> tuple[int, int]:
     is stored twice.
     """
     spark = batch.sparkSession
-    seen_in, seen_out = Observation(f"lines_in_{uuid.uuid4().hex}"), Observation(f"lines_out_{uuid.uuid4().hex}")
-    fp = dedup_rows(add_fingerprint(batch.observe(seen_in, F.count(F.lit(1)).alias("n"))),
-                    ["batch_id", FINGERPRINT])
+    fp = dedup_rows(add_fingerprint(batch), ["batch_id", FINGERPRINT])
     cols = fp.columns
     batch_ids = [r[0] for r in batch.select("batch_id").distinct().collect()]
     try:
         stored = (spark.read.schema(fp.schema).parquet(bronze_path)
                   .where(F.col("batch_id").isin(batch_ids)).select("batch_id", FINGERPRINT))
         fp = fp.join(stored, ["batch_id", FINGERPRINT], "left_anti").select(*cols)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         pass  # bronze does not exist yet
+    rows_in, rows_out = batch.count(), fp.count()
     (
-        fp.observe(seen_out, F.count(F.lit(1)).alias("n"))
-        .hint("rebalance", "part_date", "batch_id")
+        fp.hint("rebalance", "part_date", "batch_id")
         .write.mode("append").partitionBy("part_date", "batch_id").parquet(bronze_path)
     )
-    return int(observed(seen_in, "n", 0)), int(observed(seen_out, "n", 0))
+    return rows_in, rows_out
 
 
 def orderlines_stream_bronze(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

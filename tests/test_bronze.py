@@ -70,10 +70,10 @@ def test_backfill_equals_new_rows_and_resumes(spark):
     df = landing(spark)
     once = BatchTable(spark, f"{new_run_dir(spark, 'test')}/bronze")
     once.append(new_rows(df, once))
-    replay = BatchTable(spark, f"{new_run_dir(spark, 'test')}/bronze")
+    replay = BatchTable(spark, f"{new_run_dir(spark, 'test')}/bronze", batch_column="part_date")
     assert backfill_by_date(spark, df, replay, max_dates=1) == [dt.date(2026, 1, 1)]
     # the first run stopped after one date; a new run resumes with the next one
-    resumed = BatchTable(spark, replay.path)
+    resumed = BatchTable(spark, replay.path, batch_column="part_date")
     assert backfill_by_date(spark, df, resumed) == [dt.date(2026, 1, 2)]
     assert sorted(map(repr, resumed.read().collect())) == sorted(map(repr, once.read().collect()))
 

@@ -56,15 +56,6 @@ def test_dedup_combines_before_shuffle(spark, sf001):
     assert any(line.startswith(("HashAggregate", "SortAggregate")) for line in lines[first_exchange + 1:])
 
 
-def test_large_side_is_not_broadcast(spark):
-    from loadgate.operators.joins import broadcast_if_small
-
-    right = spark.range(500).withColumnRenamed("id", "k")
-    assert broadcast_if_small(right, max_rows=100) is right  # over the limit: no broadcast hint
-    hinted = broadcast_if_small(right, max_rows=1000)
-    assert hinted is not right and "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
-
-
 def test_hot_key_holding_a_third_of_rows(spark):
     from loadgate.operators.audit import EVENT_SCHEMA, task_log
 
