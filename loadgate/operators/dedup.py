@@ -34,7 +34,7 @@ def dedup_rows(df: DataFrame, keys: Sequence[str] = (FINGERPRINT,),
     ``columns`` are the fingerprinted columns (default: all but lineage). They
     are determined by the fingerprint, so they join the grouping keys; only
     the remaining columns are aggregated, with ``min_by``.
-    When those are fixed-width (times, dates) Spark can use a hash aggregate
+    When those are fixed-width (times, dates) Spark uses a hash aggregate
     rather than the sort-based one ``dropDuplicates`` needs for text columns.
     """
     keys = list(keys)
@@ -43,9 +43,9 @@ def dedup_rows(df: DataFrame, keys: Sequence[str] = (FINGERPRINT,),
     rest = [c for c in df.columns if c not in keys and c not in determined]
     if not rest:
         return df.dropDuplicates(keys)
-    kept = F.min_by(F.struct(*[F.col(quoted(c)) for c in rest]), F.col(quoted(rest[0])))
-    grouped = df.groupBy(*keys, *determined).agg(kept.alias("__lg_copy"))
-    return grouped.select(*[F.col(f"__lg_copy.{c}").alias(c) if c in rest else F.col(quoted(c)) for c in df.columns])
+    # all columns follow the same comparisons, so they come from the same copy
+    kept = [F.min_by(F.col(quoted(c)), F.col(quoted(rest[0]))).alias(c) for c in rest]
+    return df.groupBy(*keys, *determined).agg(*kept).select(*[F.col(quoted(c)) for c in df.columns])
 
 
 def load_counts(df: DataFrame, columns: Sequence[str] | None = None, batch: str = BATCH) -> DataFrame:

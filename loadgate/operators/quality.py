@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
 from loadgate.functions.text import value_text
-from loadgate.operators.layout import spread
 from loadgate.operators.rules import (
     DISTINCT_COUNT,
     NOT_NULL,
@@ -59,7 +58,7 @@ class SuiteRun:
     """
 
     def __init__(self, df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()):
-        self.df = spread(df)
+        self.df = df
         self.rules = list(rules)
         self.by = list(by)
         self.columns = list(df.columns)

@@ -25,7 +25,6 @@ from loadgate.operators.dedup import (
     load_counts as batch_load_counts,
 )
 from loadgate.operators.dictionary import declared_columns
-from loadgate.operators.layout import spread
 from loadgate.operators.shape import apply_types, conform_columns, stamp_lineage
 from loadgate.plans.shaping import DEFAULT_JOB_ID, DEFAULT_RUN_TIME
 from loadgate.plans.tables import table
@@ -56,7 +55,7 @@ def land_documents(docs: DataFrame, dictionary: DataFrame, type_map: DataFrame,
     replace the landing folder; return the rows landed (observed during the
     write, not counted in a second pass). A declared type the type map lacks
     is refused before anything is written."""
-    shaped = shape_documents(spread(docs), dictionary, type_map, table_name, job_id, run_time)
+    shaped = shape_documents(docs, dictionary, type_map, table_name, job_id, run_time)
     landed = Observation(f"landed_{uuid.uuid4().hex}")
     overwrite_landing(shaped.observe(landed, F.count(F.lit(1)).alias("rows")), landing_path)
     return int(observed(landed, "rows", 0))
@@ -94,7 +93,7 @@ def load_bronze(landing: DataFrame, bronze: BatchTable, columns: Sequence[str] |
     Committed batches are removed before any work, so a retry costs only the
     batches still missing; the dedup is an aggregate combined map-side.
     """
-    pending = bronze.without_committed(spread(landing))
+    pending = bronze.without_committed(landing)
     rows_in = pending.count()
     kept = dedup(add_fingerprint(pending, columns), [bronze.batch_column, FINGERPRINT], columns)
     written = bronze.append(kept)

@@ -3,6 +3,7 @@ every rule, quarantine offending rows and hand back the good ones."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -200,8 +201,10 @@ def gate_all_products(spark: SparkSession, rule_suites: DataFrame,
 
 def quality_gate_all_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """One combined report over every data product that has rules and data."""
-    report, _ = gate_all_products(spark, table(spark, data_dir, "rule_suites"),
+    report, failures = gate_all_products(spark, table(spark, data_dir, "rule_suites"),
                                   product_inputs(spark, data_dir), new_run_dir(spark, "gate_all"))
+    for product, reason in failures.items():
+        logging.getLogger(__name__).warning("no quality report for %s: %s", product, reason)
     return report.orderBy("data_product_name", "rule_id")
 
 

@@ -53,7 +53,8 @@ def test_dedup_combines_before_shuffle(spark, sf001):
     tree = text.split("\n\n")[0]
     lines = [line.strip(" :+-") for line in tree.splitlines()]
     first_exchange = next(i for i, line in enumerate(lines) if line.startswith("Exchange"))
-    assert any(line.startswith(("HashAggregate", "SortAggregate")) for line in lines[first_exchange + 1:])
+    assert any(line.startswith("HashAggregate") for line in lines[first_exchange + 1:])
+    assert "SortAggregate" not in text
 
 
 def test_hot_key_holding_a_third_of_rows(spark):
