@@ -33,6 +33,29 @@ def bound(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def running_sums(values: Column, block: int = 128) -> Column:
+    """The sums of the first 1, 2, ... elements of an array of ints.
+
+    Each append copies the array so far. So sums are built within blocks, which
+    are then shifted by the sums of the blocks before, and a text with a million
+    lines takes no longer per line than a short one.
+    """
+    def sums(array: Column) -> Column:
+        return F.aggregate(array, F.array().cast("array<int>"), lambda done, n: F.concat(
+            done, F.array(F.coalesce(F.get(done, F.size(done) - 1), F.lit(0)) + n)))
+
+    def shifted(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda b: F.coalesce(F.get(b, F.size(b) - 1), F.lit(0)))
+        return bound(sums(totals), lambda before: F.flatten(F.transform(blocks, lambda b, i: bound(
+            F.coalesce(F.get(before, i - 1), F.lit(0)), lambda shift: F.transform(b, lambda n: n + shift)))))
+
+    def in_blocks(array: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(array), F.lit(1)), F.lit(block))
+        return F.transform(starts, lambda start: sums(F.slice(array, start, F.lit(block))))
+
+    return bound(values, lambda array: bound(in_blocks(array), shifted))
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, with null as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.llm.common import bound, whole_text
+from loadgate.llm.common import bound, running_sums, whole_text
 from loadgate.plans.tables import table
 
 #: Known patterns in the order in which spans that start together are listed: kind, pattern, group, least length of it.
@@ -94,17 +94,11 @@ def _matches(text: Column, pattern: str) -> Column:
     none = F.array().cast("array<struct<start:int,end:int,match:string>>")
 
     def locate(matches: Column) -> Column:
-        between = F.split(text, pattern, -1)
-        start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-
-        def step(state: Column, pair: Column) -> Column:
-            first = state["at"] + F.length(pair["gap"])
-            end = first + F.length(pair["match"])
-            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(F.struct(
-                first.alias("start"), end.alias("end"), pair["match"].alias("match")))).alias("spans"))
-
-        pairs = F.slice(F.arrays_zip(between.alias("gap"), matches.alias("match")), 1, F.size(matches))
-        return F.when(F.size(matches) > 0, F.aggregate(pairs, start, step, lambda state: state["spans"])).otherwise(none)
+        pairs = F.slice(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match")), 1, F.size(matches))
+        ends = running_sums(F.transform(pairs, lambda p: F.length(p["gap"]) + F.length(p["match"])))
+        spans = F.zip_with(matches, ends, lambda match, end: F.struct(
+            (end - F.length(match)).alias("start"), end.alias("end"), match.alias("match")))
+        return F.when(F.size(matches) > 0, spans).otherwise(none)
 
     return bound(found, locate)
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.llm.common import bound, whole_text
+from loadgate.llm.common import bound, running_sums, whole_text
 from loadgate.llm.encoders import byte_encoding, vocabulary
 from loadgate.plans.tables import table
 
@@ -98,13 +98,9 @@ def section_tokens(docs: DataFrame, tokenizer: str, rule: str = "most", id_colum
 
 def line_sections(text: Column) -> Column:
     """The lines of a text as sections, each with its line break; an empty text is one empty line."""
-    def ends(lengths: Column) -> Column:
-        return F.aggregate(lengths, F.array().cast("array<int>"), lambda a, n: F.concat(
-            a, F.array(F.coalesce(F.get(a, F.size(a) - 1), F.lit(0)) + n)))
-
     lines = F.split(text, "\n")
     lengths = bound(lines, lambda x: F.transform(x, lambda line, i: F.length(line) + (i < F.size(x) - 1).cast("int")))
-    return bound(ends(lengths), lambda e: F.transform(e, lambda end, i: F.struct(
+    return bound(running_sums(lengths), lambda e: F.transform(e, lambda end, i: F.struct(
         F.coalesce(F.get(e, i - 1), F.lit(0)).alias("start"), end.alias("end"))))
 
 

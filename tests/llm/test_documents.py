@@ -185,6 +185,18 @@ def test_secrets_known_and_random(spark, none):
     assert secrets.find_secrets(none, ratios).count() == 0
 
 
+def test_positions_in_texts_with_many_lines(spark):
+    # a made-up log of digests: 60,000 lines, each with a string of hexadecimal digits
+    line = "ü deadbeef" + "0123456789abcdef" * 2
+    rows = documents(spark, [(1, "\n".join([line] * 60_000)), (2, None), (3, "\n" * 300)])
+    spans = secrets.find_secrets(rows, secrets.train(spark.createDataFrame([], "sample string, random boolean")))
+    known = {r.doc_id: r.known for r in spans.collect()}
+    assert [(s.start, s.end) for s in known[1]] == [(i * (len(line) + 1) + 2, (i + 1) * (len(line) + 1) - 1) for i in range(60_000)]
+    lines = {r.doc_id: r.s for r in rows.select("doc_id", token_counts.line_sections(whole_text()).alias("s")).collect()}
+    assert [(s.start, s.end) for s in lines[1][:-1]] == [(i * (len(line) + 1), (i + 1) * (len(line) + 1)) for i in range(59_999)]
+    assert lines[2] == [(0, 0)] and lines[3] == [(i, min(i + 1, 300)) for i in range(301)]
+
+
 def test_section_tokens_add_up(spark, odd, none):
     path = vocabulary("byte_bpe_50k.tiktoken")
     encoding, _ = token_counts.byte_encoding(path)
