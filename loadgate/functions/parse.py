@@ -92,10 +92,47 @@ _DATE_REWRITES = (
 _NORMAL_DATE = r"^\d{4}-\d{1,2}-\d{1,2}" + _TIME_TAIL
 
 
-def date_parseable(c: Column) -> Column:
+MONTHS = ("January", "February", "March", "April", "May", "June", "July", "August", "September", "October",
+          "November", "December")
+_SHORT_MONTHS = "|".join(m[:3] for m in MONTHS)
+_MONTH = "(" + "|".join(f"{m[:3]}(?:{m[3:]})?" for m in MONTHS if m != "May") + "|May)"
+
+
+def _month_number(name: Column) -> Column:
+    """1 to 12 for an English month name or its first three letters, in either case."""
+    initials = F.lit("".join(m[:3] for m in MONTHS).lower())
+    return F.floor((F.position(F.lower(F.substring(name, 1, 3)), initials) + 2) / 3).cast("int")
+
+
+# Written forms with names: the month after or before the day, then the year and any time.
+_NAMED_DATES = (
+    (r"(?i)^(\d{1,2}) " + _MONTH + r",? (\d{4})(.*)\z", 3, 2, 1),
+    (r"(?i)^" + _MONTH + r" (\d{1,2}),? (\d{4})(.*)\z", 3, 1, 2),
+)
+_OFFSET_AFTER_TIME = r"(:\d{1,2}(?:\.\d+)?) ?(?:Z|UTC|[+-](?:[01]\d|2[0-3]):?[0-5]\d)\z"
+_TWELVE_HOUR_TIME = r"(?i)([T ])(0?[1-9]|1[0-2])(:\d{1,2}(?::\d{1,2}(?:\.\d+)?)?) ?[AP]M\z"
+
+
+def _without_names(t: Column) -> Column:
+    """Rewrite month names, 12-hour clocks and zone offsets to plain digits, for checking only."""
+    t = F.regexp_replace(t, _OFFSET_AFTER_TIME, "$1")
+    t = F.regexp_replace(t, _TWELVE_HOUR_TIME, "$1$2$3")
+    plain = t
+    for pattern, year, month, day in _NAMED_DATES:
+        part = lambda i, p=pattern: F.regexp_extract(t, p, i)
+        plain = F.when(t.rlike(pattern), F.concat(
+            part(year), F.lit("-"), _month_number(part(month)).cast("string"), F.lit("-"), part(day), part(4))).otherwise(plain)
+    return plain
+
+
+def date_parseable(c: Column, month_names: bool = False) -> Column:
     """True when the trimmed text is a real date (and time) in a common written
-    form; NULL stays NULL. Empty text is not a date."""
+    form; NULL stays NULL. Empty text is not a date. With ``month_names``, forms
+    such as ``5 Mar 2026``, ``March 5, 2026 02:07 PM`` and times with a zone
+    offset count too."""
     t = F.trim(c)
+    if month_names:
+        t = _without_names(t)
     for pattern, replacement in _DATE_REWRITES:
         t = F.regexp_replace(t, pattern, replacement)
     runs = _digit_runs(t)
@@ -109,7 +146,8 @@ def date_parseable(c: Column) -> Column:
     return F.when(c.isNotNull(), F.coalesce(ok, F.lit(False)))
 
 
-# strftime directives understood by strftime_matches, with the text each accepts.
+# strftime directives understood by strftime_matches, with the text each accepts. Names are English, in either case.
+_TEXT_ROLES = ("month_name", "weekday", "half_day", "offset")
 _STRFTIME_DIRECTIVES = {
     "Y": (r"(\d{4})", "year"),
     "m": (r"(\d{1,2})", "month"),
@@ -120,6 +158,13 @@ _STRFTIME_DIRECTIVES = {
     "f": (r"(\d{1,6})", "fraction"),
     "y": (r"(\d{2})", "year2"),
     "j": (r"(\d{1,3})", "yearday"),
+    "I": (r"(\d{1,2})", "hour12"),
+    "b": (f"((?i:{_SHORT_MONTHS}))", "month_name"),
+    "B": (f"((?i:{'|'.join(MONTHS)}))", "month_name"),
+    "a": ("((?i:Mon|Tue|Wed|Thu|Fri|Sat|Sun))", "weekday"),
+    "A": ("((?i:Monday|Tuesday|Wednesday|Thursday|Friday|Saturday|Sunday))", "weekday"),
+    "p": ("((?i:AM|PM))", "half_day"),
+    "z": (r"(Z|[+-](?:[01]\d|2[0-3]):?[0-5]\d(?::?[0-5]\d(?:\.\d{1,6})?)?)", "offset"),
 }
 
 
@@ -157,17 +202,21 @@ def _separated(fmt: str) -> bool:
 def strftime_matches(c: Column, fmt: str) -> Column:
     """True when the whole text matches ``fmt`` and names a real date and time."""
     pattern, roles = strftime_regex(fmt)
-    if _separated(fmt):
+    if _separated(fmt) and not set(roles) & set(_TEXT_ROLES):
         runs = _digit_runs(F.regexp_replace(c, r"^[^0-9]+", ""))
         g = {role: _field(runs, i + 1) for i, role in enumerate(roles)}
     else:
         g = {role: F.regexp_extract(c, pattern, i + 1).try_cast("int") for i, role in enumerate(roles)}
+    if "month_name" in g:
+        g["month"] = _month_number(F.regexp_extract(c, pattern, roles.index("month_name") + 1))
     year = g.get("year")
     if year is None and "year2" in g:
         year = F.when(g["year2"] < 69, g["year2"] + 2000).otherwise(g["year2"] + 1900)
     ok = c.rlike(pattern)
     if "yearday" in g:
         ok = ok & g["yearday"].between(1, 366)
+    if "hour12" in g:
+        ok = ok & g["hour12"].between(1, 12)
     ok = ok & _valid_ymd(
         year if year is not None else F.lit(1900),
         g.get("month", F.lit(1)),

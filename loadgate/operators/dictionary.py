@@ -8,6 +8,8 @@ it to build a projection.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -88,9 +90,13 @@ def schema_ddl(dictionary: DataFrame, type_map: DataFrame) -> DataFrame:
     )
 
 
-def declared_columns(dictionary: DataFrame, type_map: DataFrame, table: str) -> list[DeclaredColumn]:
+def declared_columns(dictionary: DataFrame, type_map: DataFrame, table: str,
+                     overrides: Mapping[str, str] | None = None) -> list[DeclaredColumn]:
     """Collect one table's declared columns with their mapped Spark types.
 
+    ``overrides`` maps source types to other Spark types than the type map
+    does, such as ``{"decimal": "decimal(18,2)"}`` for exact money.
+
     Raises :class:`UnknownTableError` for a table the dictionary lacks and
     :class:`UnmappedTypeError` when a column's source type is not mapped, so
     that no declared column silently disappears.
@@ -105,10 +111,12 @@ def declared_columns(dictionary: DataFrame, type_map: DataFrame, table: str) ->
     )
     if not rows:
         raise UnknownTableError(f"table {table!r} is not in the data dictionary")
-    missing = sorted({r["ColumnDataType"] for r in rows if r["spark_type"] is None})
+    types = dict(overrides or {})
+    missing = sorted({r["ColumnDataType"] for r in rows if r["spark_type"] is None} - types.keys())
     if missing:
         raise UnmappedTypeError(f"table {table!r} declares types the type map lacks: {', '.join(missing)}")
-    cols = [DeclaredColumn(r["ColumnName"], r["ordinal"], r["ColumnDataType"], r["spark_type"]) for r in rows]
+    cols = [DeclaredColumn(r["ColumnName"], r["ordinal"], r["ColumnDataType"],
+                           types.get(r["ColumnDataType"], r["spark_type"])) for r in rows]
     return sorted(cols, key=lambda d: (d.ordinal, d.name))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadgate.operators.shape import quoted
@@ -79,6 +79,36 @@ def merge_metrics(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     )
 
 
+def compare_tables(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """One row per key of either table: ``status`` ('source only', 'cleansed
+    only', 'same' or 'differs') and the names of the ``target`` columns that
+    differ, NULL for a key that one table lacks. NULL equals NULL. Each key
+    occurs once per table; NULL keys are left out."""
+    columns = [c for c in target.columns if c != key]
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.where(F.col(key).isNotNull()).select(key, F.struct(*[F.col(quoted(c)) for c in columns]).alias(name))
+
+    s, t = F.col("__lg_s"), F.col("__lg_t")
+    differing = F.array_compact(F.array(*[F.when(~s[c].eqNullSafe(t[c]), F.lit(c)) for c in columns]))
+    both = side(source, "__lg_s").join(side(target, "__lg_t"), key, "full").select(
+        key, t.isNull().alias("__lg_new"), s.isNull().alias("__lg_gone"), differing.alias("__lg_differing"))
+    return both.select(
+        key,
+        F.when(F.col("__lg_new"), "source only").when(F.col("__lg_gone"), "cleansed only")
+        .when(F.size("__lg_differing") == 0, "same").otherwise("differs").alias("status"),
+        F.when(~F.col("__lg_new") & ~F.col("__lg_gone"), F.col("__lg_differing")).alias("differing_columns"),
+    )
+
+
+def missing_references(df: DataFrame, reference: str, key: str, count: str) -> DataFrame:
+    """Values of ``reference`` that no row has as its ``key``, with the number
+    of rows that refer to them. References are counted before they meet the
+    keys, so one that many rows share costs one record."""
+    used = df.where(F.col(reference).isNotNull()).groupBy(reference).agg(F.count(F.lit(1)).alias(count))
+    return used.join(df.select(F.col(key).alias(reference)), reference, "left_anti")
+
+
 def latest_per_key(df: DataFrame, key: str, order: Column) -> DataFrame:
     """One row per non-NULL key: the row with the greatest ``order``.
 
@@ -92,3 +122,25 @@ def latest_per_key(df: DataFrame, key: str, order: Column) -> DataFrame:
         .agg(F.max_by(row, order).alias("__lg_row"))
         .select(*[F.col("__lg_row")[c].alias(c) for c in df.columns])
     )
+
+
+def start_history(table: DataFrame) -> DataFrame:
+    """A table's rows as the first versions of their keys, valid since ever."""
+    return table.select("*", F.lit(1).alias("version"), F.lit(None).cast("timestamp_ntz").alias("valid_from"),
+                        F.lit(None).cast("timestamp_ntz").alias("valid_to"))
+
+
+def extend_history(history: DataFrame, versions: DataFrame, key: str, edited: str) -> DataFrame:
+    """Put ``versions``, one row per key and edit time, into their places in time.
+
+    A late version takes its place by edit time; one that the history has
+    already replaces its earlier copy, so adding the same versions again changes
+    nothing. A key's versions are numbered from 1, its starting row first.
+    """
+    new = versions.withColumn("valid_from", F.col(edited))
+    at = [key, "valid_from"]
+    kept = history.drop("version", "valid_to").join(new.select(*at), at, "left_anti").select(*new.columns)
+    in_time = Window.partitionBy(key).orderBy(F.col("valid_from").asc_nulls_first())
+    return kept.unionByName(new).select(
+        *versions.columns, F.row_number().over(in_time).alias("version"), "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"))

@@ -5,7 +5,7 @@ single projection, so adding such rules adds neither a scan nor a shuffle.
 Uniqueness needs a count per value: the values seen more than once are counted
 map-side first. The report takes a uniqueness rule's offenders straight from
 those counts; only the row splits (bad rows, quarantine entries, good rows)
-join them back to the rows, broadcast when their measured size allows. The
+join them back to the rows. The
 report is one aggregate over the flags; offending values are exploded, counted
 per (rule, value) and the first 20 per rule kept with a group limit that runs
 before the shuffle.
@@ -14,6 +14,7 @@ before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -114,9 +115,9 @@ class SuiteRun:
         return self._flagged
 
     def _build_flags(self) -> DataFrame:
-        """Per-row flags including uniqueness, for splitting rows. Each set of
-        repeated values is broadcast if its measured size allows, else joined
-        by shuffle, where adaptive execution splits skewed partitions."""
+        """Per-row flags including uniqueness, for splitting rows. Repeated values
+        are joined back; adaptive execution picks the join and splits skewed
+        partitions."""
         base = self.df
         dup_cols = {}
         for r in self.rules:
@@ -328,6 +329,26 @@ class SuiteRun:
             F.explode(F.array_compact(F.array(*tags))).alias(label),
         )
 
+    def replay(self, corrected: Sequence[Rule], label: str = "error_desc", verdict: str = "now_passes") -> DataFrame:
+        """The quarantine entries of this suite, each with whether its row passes
+        every row rule of a ``corrected`` suite. Both suites are judged on the
+        same rows in one pass; a rule that did not change is judged once."""
+        known = {replace(r, rule_id=0): r.rule_id for r in self.rules}
+        extra, flags = [], []
+        for r in corrected:
+            if replace(r, rule_id=0) not in known:
+                rule_id = max([*known.values(), 0]) + 1
+                known[replace(r, rule_id=0)] = rule_id
+                extra.append(replace(r, rule_id=rule_id))
+            if r.is_row_rule:
+                flags.append(F.col(_flag(known[replace(r, rule_id=0)])))
+        both = SuiteRun(self.df, [*self.rules, *extra], self.by).flagged
+        tags = [F.when(F.col(_flag(r.rule_id)), F.lit(r.dimension)) for r in self.row_rules]
+        passes = ~reduce(lambda a, b: a | b, flags, F.lit(False))
+        return both.where(self.any_failed()).select(
+            *[F.col(quoted(c)) for c in self.columns], F.explode(F.array_compact(F.array(*tags))).alias(label),
+            passes.alias(verdict))
+
     def split_counts(self) -> DataFrame:
         """Input rows, quarantine entries (violations), bad rows and good rows."""
         anyf = self.any_failed()
@@ -351,11 +372,6 @@ def failed_rules(report: DataFrame) -> DataFrame:
     return report.where(F.col("status") == FAILED).select("rule_id", "column", "unexpected_values", "dimension")
 
 
-def rule_report(df: DataFrame, rule: Rule) -> DataFrame:
-    """The single-rule report row for ``rule`` on ``df``."""
-    return SuiteRun(df, [rule]).rule_rows()
-
-
 def column_profile(df: DataFrame, columns: Sequence[str], rsd: float = 0.05) -> DataFrame:
     """One row per column: rows, NULLs, NaNs, an approximate distinct count
     (HyperLogLog++, relative standard deviation ``rsd``) and the smallest and

@@ -9,14 +9,25 @@ give one verdict and reject nothing.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    FractionalType,
+    DecimalType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from loadgate.functions.parse import date_parseable, json_parseable, strftime_matches
 from loadgate.functions.text import value_text
+from loadgate.operators.shape import utc_instant
 
 # Rule names accepted in suite configuration, each with the suffix of the
 # expectation type it reports (after 'expect_column_').
@@ -61,11 +72,12 @@ class Rule:
     dimension: str
     value_set: tuple[str, ...] | None = None
     value: int | None = None
-    min_value: float | None = None
-    max_value: float | None = None
+    min_value: float | str | None = None  # text for dates and times, such as "2026-06-01 00:00:00"
+    max_value: float | str | None = None
     regex: str | None = None
     format: str | None = None
     type: str | None = None
+    month_names: bool = False  # the date rule also accepts English month names, 12-hour clocks and zone offsets
 
     def __post_init__(self):
         if self.rule_name not in RULE_EXPECTATIONS:
@@ -119,6 +131,7 @@ def rules_from_config(columns: Iterable) -> list[Rule]:
                 regex=_get(info, "regex"),
                 format=_get(info, "format"),
                 type=_get(info, "type"),
+                month_names=bool(_get(info, "month_names")),
             ))
     return rules
 
@@ -151,17 +164,43 @@ def _text(c: Column, dtype: DataType) -> Column:
     return c if isinstance(dtype, StringType) else value_text(c, dtype)
 
 
-def _number(c: Column, dtype: DataType) -> Column:
-    return c if isinstance(dtype, NumericType) else c.try_cast("double")
+def _in_range(rule: Rule, c: Column, dtype: DataType, **strict: bool) -> Column:
+    """A range rule judged in the column's own type. Bounds on times without a
+    zone are UTC; a date compares as its midnight; text is read as a number."""
+    bounds = [rule.min_value, rule.max_value]
+    if isinstance(dtype, (DateType, TimestampNTZType, TimestampType)):
+        c = c.cast("timestamp_ntz") if isinstance(dtype, DateType) else c
+        bounds = [None if b is None else F.lit(str(b)).cast("timestamp_ntz") for b in bounds]
+        if isinstance(dtype, TimestampType):
+            bounds = [None if b is None else utc_instant(b) for b in bounds]
+    elif not isinstance(dtype, NumericType):
+        c = c.try_cast("double")
+    return _range_fails(c, *bounds, **strict)
+
+
+def _members(value_set: Iterable, dtype: DataType) -> list[Column]:
+    """The members of a value list that a numeric column can hold, however they
+    are written: 5 and 5.0 are one number."""
+    members = []
+    for value in value_set:
+        try:
+            number = Decimal(str(value))
+        except InvalidOperation:
+            continue
+        if isinstance(dtype, FractionalType) and not isinstance(dtype, DecimalType):
+            members.append(F.lit(float(number)).cast(dtype))
+        elif number.is_finite() and (isinstance(dtype, DecimalType) or number == number.to_integral_value()):
+            members.append(F.lit(str(number)).try_cast("decimal(38,18)"))
+    return members
 
 
 def _range_fails(v: Column, lo, hi, strict_lo=False, strict_hi=False) -> Column:
+    """True outside the bounds, and for a value that could not be read."""
     ok = F.lit(True)
     if lo is not None:
         ok = ok & ((v > F.lit(lo)) if strict_lo else (v >= F.lit(lo)))
     if hi is not None:
         ok = ok & ((v < F.lit(hi)) if strict_hi else (v <= F.lit(hi)))
-    # a value that cannot be read as a number offends a numeric rule
     return v.isNull() | ~ok
 
 
@@ -177,27 +216,26 @@ def row_offence(rule: Rule, c: Column, dtype: DataType) -> Column:
     if name == NOT_NULL:
         return c.isNull()
     if name == "check_values_to_be_in_set":
-        members = [F.lit(str(v)) for v in rule.value_set or ()]
-        if isinstance(dtype, NumericType):  # 1.0 is in the set "1", "2"
-            fails = ~F.coalesce(c.isin([m.try_cast(dtype) for m in members]), F.lit(False))
+        if isinstance(dtype, NumericType):
+            fails = ~F.coalesce(c.isin(_members(rule.value_set or (), dtype)), F.lit(False))
         else:
-            fails = ~_text(c, dtype).isin(members)
+            fails = ~_text(c, dtype).isin([F.lit(str(v)) for v in rule.value_set or ()])
     elif name == "check_value_lengths_to_equal":
         fails = F.length(_text(c, dtype)) != F.lit(rule.value)
     elif name == "check_value_lengths_to_be_between":
         fails = _range_fails(F.length(_text(c, dtype)), rule.min_value, rule.max_value)
     elif name == "check_values_to_be_between":
-        fails = _range_fails(_number(c, dtype), rule.min_value, rule.max_value)
+        fails = _in_range(rule, c, dtype)
     elif name == "check_values_to_be_greater_than":
-        fails = _range_fails(_number(c, dtype), rule.min_value, None, strict_lo=True)
+        fails = _in_range(replace(rule, max_value=None), c, dtype, strict_lo=True)
     elif name == "check_values_to_be_greater_than_or_equal_to":
-        fails = _range_fails(_number(c, dtype), rule.min_value, None)
+        fails = _in_range(replace(rule, max_value=None), c, dtype)
     elif name == "check_values_to_be_less_than":
-        fails = _range_fails(_number(c, dtype), None, rule.max_value, strict_hi=True)
+        fails = _in_range(replace(rule, min_value=None), c, dtype, strict_hi=True)
     elif name == "check_values_to_be_less_than_or_equal_to":
-        fails = _range_fails(_number(c, dtype), None, rule.max_value)
+        fails = _in_range(replace(rule, min_value=None), c, dtype)
     elif name == "check_values_to_be_dateutil_parseable":
-        fails = ~date_parseable(_text(c, dtype))
+        fails = ~date_parseable(_text(c, dtype), rule.month_names)
     elif name == "check_values_to_be_json_parseable":
         fails = ~json_parseable(_text(c, dtype))
     elif name == "check_values_to_match_regex":

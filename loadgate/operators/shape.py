@@ -154,7 +154,8 @@ def convert_value(c: Column, source: DataType, spark_type: str) -> Column:
     NaN becomes NULL; a double with a fraction or out of range becomes NULL in
     integer columns; booleans become 1/0; text becomes a date when it starts
     with a real ``yyyy-m-d`` date and a timestamp when it is
-    ``yyyy-m-d[T| ]h:m:s[.ffffff]`` read as UTC; anything unconvertible is NULL.
+    ``yyyy-m-d[T| ]h:m:s[.ffffff]`` read as UTC; a double becomes the decimal it
+    prints as, rounded half away from zero; anything unconvertible is NULL.
     """
     target = sql_type_name(spark_type)
     null = F.lit(None).cast(target)
@@ -215,6 +216,12 @@ def convert_value(c: Column, source: DataType, spark_type: str) -> Column:
         if isinstance(source, StringType):
             return c.try_cast("boolean")
         return null
+    if target.startswith("decimal"):
+        if isinstance(source, (DoubleType, FloatType)):
+            return F.when(~F.isnan(c), c.try_cast(target))
+        if isinstance(source, (BooleanType, DecimalType, StringType) + _INTEGRAL):
+            return c.try_cast(target)
+        return null
     raise ValueError(f"no conversion to type {spark_type!r}")
 
 

@@ -25,7 +25,7 @@ from loadgate.operators.dedup import (
     load_counts as batch_load_counts,
 )
 from loadgate.operators.dictionary import declared_columns
-from loadgate.operators.shape import apply_types, conform_columns, stamp_lineage
+from loadgate.operators.shape import DeclaredColumn, apply_types, conform_columns, quoted, stamp_lineage
 from loadgate.plans.shaping import DEFAULT_JOB_ID, DEFAULT_RUN_TIME
 from loadgate.plans.tables import table
 from loadgate.session import new_run_dir
@@ -127,6 +127,26 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_load_counts(table(spark, data_dir, "orderline_landing"))
 
 
+def control_totals(landing: DataFrame, declared: Sequence[DeclaredColumn], batch: str = "batch_id") -> DataFrame:
+    """Rows, quantity and money per load batch. With money declared as a decimal
+    the sums are exact, so they do not depend on the order of rows."""
+    typed = apply_types(landing.select(*[quoted(d.flat_name) for d in declared], batch), declared)
+    return typed.groupBy(batch).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.sum("Quantity").alias("quantity"),
+        F.sum("UnitPrice").alias("unit_price"),
+        F.sum("LineProfit").alias("line_profit"),
+        F.count_if(F.col("UnitPrice").isNull()).alias("unpriced_rows"),
+    )
+
+
+def batch_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of every invoice-line batch, to the cent."""
+    declared = declared_columns(table(spark, data_dir, "dictionary_entries"), table(spark, data_dir, "type_map"),
+                                "InvoiceLines", {"decimal": "decimal(18,2)"})
+    return control_totals(table(spark, data_dir, "orderline_landing"), declared)
+
+
 def batches_in_order(landing: DataFrame, batch: str = "batch_id", ts: str = "IngestTimeStamp") -> list[str]:
     """Batch ids by earliest ingest time (one row per load batch)."""
     rows = landing.groupBy(batch).agg(F.min(ts).alias("t")).orderBy("t", batch).collect()
@@ -281,3 +301,11 @@ SELECT batch_id, CAST(sum(copies) AS BIGINT) AS rows_ingested, CAST(count(*) AS
        CAST(sum(copies) - count(*) AS BIGINT) AS rows_rejected
 FROM per_row GROUP BY batch_id
 """
+
+BATCH_CONTROL_TOTALS_SQL = """
+SELECT batch_id, count(*) AS row_count, CAST(sum(Quantity) AS BIGINT) AS quantity, sum(price) AS unit_price,
+       sum(profit) AS line_profit, count(*) FILTER (WHERE price IS NULL) AS unpriced_rows
+FROM (SELECT *, TRY_CAST(CAST(UnitPrice AS VARCHAR) AS DECIMAL(18, 2)) AS price,
+             TRY_CAST(CAST(LineProfit AS VARCHAR) AS DECIMAL(18, 2)) AS profit FROM orderline_landing) AS priced
+GROUP BY batch_id
+"""

@@ -9,8 +9,23 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.operators.merge import insert_missing, merge_metrics as upsert_metrics, update_matched, upsert
-from loadgate.plans.shaping import DEFAULT_JOB_ID, DEFAULT_RUN_TIME, LATEST_ACCOUNTS_SQL, latest_accounts
+from loadgate.operators.merge import (
+    compare_tables,
+    extend_history,
+    insert_missing,
+    merge_metrics as upsert_metrics,
+    missing_references,
+    start_history,
+    update_matched,
+    upsert,
+)
+from loadgate.plans.shaping import (
+    DEFAULT_JOB_ID,
+    DEFAULT_RUN_TIME,
+    LATEST_ACCOUNTS_SQL,
+    dated_account_versions,
+    latest_accounts,
+)
 from loadgate.plans.tables import table
 from loadgate.session import new_run_dir
 from loadgate.sources.audit_log import AuditLog
@@ -77,6 +92,32 @@ def cleansed_upsert(spark: SparkSession, data_dir: str, job_id: str = DEFAULT_JO
     return upsert_cleansed(spark, target, source, f"{work}/account_master", 1, job)
 
 
+def cleansed_history(spark: SparkSession, data_dir: str, job_id: str = DEFAULT_JOB_ID,
+                     run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Every version of every account with the times it was valid, written next
+    to the current account table."""
+    work = new_run_dir(spark, "cleansed_history")
+    job = AuditLog(spark, f"{work}/audit_events").job(job_id, "mongodb", "Accounts", run_time)
+    target, source = _sides(spark, data_dir)
+    versions = dated_account_versions(table(spark, data_dir, "account_docs")).select(*target.columns)
+    written = write_version(extend_history(start_history(target), versions, KEY, "LastEditedWhen"),
+                            f"{work}/account_history", 1)
+    upsert_cleansed(spark, target, source, f"{work}/account_master", 1, job)
+    return spark.read.parquet(written)
+
+
+def account_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's newest source version against the cleansed table: what is
+    missing on either side and which columns differ."""
+    target, source = _sides(spark, data_dir)
+    return compare_tables(source, target, KEY)
+
+
+def orphan_bill_to_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that others are billed to but that the upserted table lacks."""
+    return missing_references(upsert(*_sides(spark, data_dir), KEY), "BillToAccountID", KEY, "accounts")
+
+
 # -- reference SQL ------------------------------------------------------------
 
 def _with_latest(body: str) -> str:
@@ -112,3 +153,30 @@ SELECT * FROM src
 UNION ALL
 SELECT * FROM account_master WHERE AccountID NOT IN (SELECT AccountID FROM src)
 """)
+
+ACCOUNT_RECONCILIATION_SQL = _with_latest("""
+SELECT coalesce(s.AccountID, t.AccountID) AS AccountID,
+       CASE WHEN t.AccountID IS NULL THEN 'source only' WHEN s.AccountID IS NULL THEN 'cleansed only'
+            WHEN len(d) = 0 THEN 'same' ELSE 'differs' END AS status,
+       CASE WHEN t.AccountID IS NOT NULL AND s.AccountID IS NOT NULL THEN d END AS differing_columns
+FROM (SELECT s, t, list_filter([
+        CASE WHEN s.AccountName IS DISTINCT FROM t.AccountName THEN 'AccountName' END,
+        CASE WHEN s.BillToAccountID IS DISTINCT FROM t.BillToAccountID THEN 'BillToAccountID' END,
+        CASE WHEN s.CategoryID IS DISTINCT FROM t.CategoryID THEN 'CategoryID' END,
+        CASE WHEN s.BuyingGroupID IS DISTINCT FROM t.BuyingGroupID THEN 'BuyingGroupID' END,
+        CASE WHEN s.CreditLimit IS DISTINCT FROM t.CreditLimit THEN 'CreditLimit' END,
+        CASE WHEN s.AccountOpenedDate IS DISTINCT FROM t.AccountOpenedDate THEN 'AccountOpenedDate' END,
+        CASE WHEN s.IsOnCreditHold IS DISTINCT FROM t.IsOnCreditHold THEN 'IsOnCreditHold' END,
+        CASE WHEN s.PaymentDays IS DISTINCT FROM t.PaymentDays THEN 'PaymentDays' END,
+        CASE WHEN s.DeliveryCityID IS DISTINCT FROM t.DeliveryCityID THEN 'DeliveryCityID' END,
+        CASE WHEN s.PostalCode IS DISTINCT FROM t.PostalCode THEN 'PostalCode' END,
+        CASE WHEN s.LastEditedWhen IS DISTINCT FROM t.LastEditedWhen THEN 'LastEditedWhen' END
+      ], lambda x: x IS NOT NULL) AS d
+      FROM src s FULL JOIN account_master t ON s.AccountID = t.AccountID) AS sides
+""")
+
+ORPHAN_BILL_TO_ACCOUNTS_SQL = f"""
+WITH cleansed AS ({CLEANSED_UPSERT_SQL})
+SELECT BillToAccountID, count(*) AS accounts FROM cleansed
+WHERE BillToAccountID NOT IN (SELECT AccountID FROM cleansed) GROUP BY BillToAccountID
+"""

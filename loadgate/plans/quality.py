@@ -3,20 +3,26 @@ every rule, quarantine offending rows and hand back the good ones."""
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadgate.operators.dedup import batch_order
 from loadgate.operators.dictionary import declared_columns
 from loadgate.operators.quality import SuiteRun, column_profile as profile_columns, failed_rules
 from loadgate.operators.rules import NOT_NULL, UNIQUE, Rule, UnknownRuleError, load_suite
 from loadgate.operators.shape import conform_columns, drop_source_id, flatten_documents
+from loadgate.plans.ingestion import SOURCE_SYSTEM, landing_to_bronze, source_to_landing
+from loadgate.plans.merges import UPSERT_TASK
+from loadgate.plans.shaping import ACCOUNTS_TYPED_SQL, DEFAULT_JOB_ID, DEFAULT_RUN_TIME
 from loadgate.plans.tables import table
 from loadgate.session import new_run_dir
+from loadgate.sources.audit_log import AuditLog
 from loadgate.sources.readers import read_partitioned
 from loadgate.sources.writers import write_quarantine as append_quarantine
 
@@ -124,6 +130,73 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined invoice lines under corrected rules: crates are a package
+    type and one character is enough for a description. Tells for each entry
+    whether its line would pass now."""
+    run = _invoice_run(spark, data_dir)
+
+    def corrected(rule: Rule) -> Rule:
+        if rule.column == "PackageType" and rule.value_set is not None:
+            return replace(rule, value_set=(*rule.value_set, "Crate"))
+        if rule.column == "Description" and rule.rule_name == "check_value_lengths_to_be_between":
+            return replace(rule, min_value=1)
+        return rule
+
+    return run.replay([corrected(r) for r in run.rules])
+
+
+#: Rules on the typed Accounts table, with bounds and lists in the columns' own types.
+ACCOUNT_RULES = (
+    Rule(1, "AccountOpenedDate", "check_values_to_be_between", "Validity", min_value="2016-01-01", max_value="2025-12-31"),
+    Rule(2, "LastEditedWhen", "check_values_to_be_less_than", "Validity", max_value="2026-06-01 00:00:00"),
+    Rule(3, "PaymentDays", "check_values_to_be_in_set", "Validity", value_set=(7, 14, 30, 60)),
+    Rule(4, "DiscountPercent", "check_values_to_be_in_set", "Validity", value_set=(0, 2.5, 5, 7.5)),
+)
+
+
+def typed_accounts_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate the landed Accounts table after typing and return each rule's counts."""
+    path = f"{new_run_dir(spark, 'typed_accounts_gate')}/quarantine/Accounts"
+    report = run_gate(source_to_landing(spark, data_dir), ACCOUNT_RULES, path).report
+    return report.select("rule_id", "column", "rule_name", "dimension", "status", "unexpected_count", "element_count",
+                         "unexpected_percent").orderBy("rule_id")
+
+
+def newest_good_lines(bronze: DataFrame, run: SuiteRun, columns: Sequence[str], key: str = "InvoiceLineID",
+                      edited: str = "LastEditedWhen") -> DataFrame:
+    """The newest version of each line among the rows that pass ``run``.
+
+    Versions are ordered by edit time, then by when their batch first arrived,
+    then by their values, so neither the order of loading nor a repeated load
+    matters. The choice is an aggregate, combined before the shuffle.
+    """
+    good = run.good_rows().join(batch_order(bronze), "batch_id")
+    newest = good.groupBy(key).agg(F.max(F.struct(
+        F.col(edited).alias("__lg_edited"), "__lg_batch_ts", F.struct(*columns).alias("line"))).alias("newest"))
+    return newest.select("newest.line.*")
+
+
+def cleansed_invoice_lines(spark: SparkSession, data_dir: str, job_id: str = DEFAULT_JOB_ID,
+                           run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Build the current invoice-line table from bronze: quarantine the rows that
+    a rule rejects and keep the newest good version of each line. Repeated line
+    ids are versions here, so uniqueness is not judged."""
+    work = new_run_dir(spark, "cleansed_invoice_lines")
+    bronze = landing_to_bronze(spark, data_dir)
+    rules = [r for r in load_suite(table(spark, data_dir, "rule_suites"), INVOICE_LINES) if r.is_row_rule and r.rule_name != UNIQUE]
+    run = SuiteRun(bronze, rules)
+    append_quarantine(run.tag_errors(), f"{work}/quarantine/{INVOICE_LINES}")
+    lines = newest_good_lines(bronze, run, _invoice_columns(spark, data_dir))
+
+    def load() -> int:
+        lines.write.parquet(f"{work}/invoice_lines")
+        return spark.read.schema(lines.schema).parquet(f"{work}/invoice_lines").count()
+
+    AuditLog(spark, f"{work}/audit_events").job(job_id, SOURCE_SYSTEM, INVOICE_LINES, run_time).run_task(UPSERT_TASK, load)
+    return spark.read.schema(lines.schema).parquet(f"{work}/invoice_lines")
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every declared InvoiceLines column of the landing rows (NULLs,
     NaNs, approximate distinct values, smallest and largest value), the facts
@@ -369,6 +442,50 @@ SELECT * EXCLUDE (f1, f2, f3, f4, f5, f7, f8, f9, tags), unnest(tags) AS error_d
 WHERE len(tags) > 0
 """
 
+QUARANTINE_REPLAY_SQL = f"""
+SELECT * EXCLUDE (f1, f2, f3, f4, f5, f7, f8, f9, tags), unnest(tags) AS error_desc,
+       NOT (f1 OR f2 OR f3 OR f7 OR f8 OR f9 OR coalesce(NOT (length(Description) BETWEEN 1 AND 200), false)
+            OR (f5 AND PackageType <> 'Crate')) AS now_passes
+FROM (
+  SELECT *, list_filter([
+      CASE WHEN f1 THEN 'Completeness' END, CASE WHEN f2 THEN 'Uniqueness' END,
+      CASE WHEN f3 THEN 'Completeness' END, CASE WHEN f4 THEN 'Validity' END,
+      CASE WHEN f5 THEN 'Validity' END, CASE WHEN f7 THEN 'Validity' END,
+      CASE WHEN f8 THEN 'Validity' END, CASE WHEN f9 THEN 'Validity' END], lambda x: x IS NOT NULL) AS tags
+  FROM ({INVOICE_LINE_FLAGS_SQL}) AS flagged) AS t
+WHERE len(tags) > 0
+"""
+
+TYPED_ACCOUNTS_GATE_SQL = f"""
+WITH a AS (SELECT * FROM ({ACCOUNTS_TYPED_SQL}) AS typed),
+rules(rule_id, "column", rule_name, u, d) AS (
+  SELECT 1, 'AccountOpenedDate', 'check_values_to_be_between', count(*) FILTER (
+    WHERE AccountOpenedDate NOT BETWEEN DATE '2016-01-01' AND DATE '2025-12-31'), count(AccountOpenedDate) FROM a
+  UNION ALL SELECT 2, 'LastEditedWhen', 'check_values_to_be_less_than', count(*) FILTER (
+    WHERE LastEditedWhen >= TIMESTAMP '2026-06-01 00:00:00'), count(LastEditedWhen) FROM a
+  UNION ALL SELECT 3, 'PaymentDays', 'check_values_to_be_in_set', count(*) FILTER (
+    WHERE PaymentDays NOT IN (7, 14, 30, 60)), count(PaymentDays) FROM a
+  UNION ALL SELECT 4, 'DiscountPercent', 'check_values_to_be_in_set', count(*) FILTER (
+    WHERE DiscountPercent NOT IN (0, 2.5, 5, 7.5)), count(DiscountPercent) FROM a)
+SELECT rule_id, "column", rule_name, 'Validity' AS dimension, CASE WHEN u = 0 THEN 'PASSED' ELSE 'FAILED' END AS status,
+       u AS unexpected_count, (SELECT count(*) FROM a) AS element_count,
+       CASE WHEN d = 0 THEN 0.0 ELSE 100.0::DOUBLE * u / d END AS unexpected_percent
+FROM rules
+"""
+
+CLEANSED_INVOICE_LINES_SQL = f"""
+WITH arrived AS (SELECT batch_id, min(IngestTimeStamp) AS t FROM orderline_landing GROUP BY batch_id)
+SELECT InvoiceLineID, InvoiceID, StockItemID, Description, PackageType, Quantity, UnitPrice, TaxRate, LineProfit,
+       LastEditedWhen
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY InvoiceLineID ORDER BY LastEditedWhen DESC NULLS LAST, t DESC,
+    InvoiceID DESC NULLS LAST, StockItemID DESC NULLS LAST, Description DESC NULLS LAST, PackageType DESC NULLS LAST,
+    Quantity DESC NULLS LAST, UnitPrice DESC NULLS LAST, TaxRate DESC NULLS LAST, LineProfit DESC NULLS LAST) AS nth
+  FROM ({INVOICE_LINE_FLAGS_SQL}) AS flagged JOIN arrived USING (batch_id)
+  WHERE NOT (f1 OR f3 OR f4 OR f5 OR f7 OR f8 OR f9)) AS good
+WHERE nth = 1
+"""
+
 INVOICE_BATCH_REPORT_SQL = """
 WITH rep AS (
   SELECT batch_id, InvoiceLineID FROM orderline_landing WHERE InvoiceLineID IS NOT NULL

@@ -112,14 +112,10 @@ def dict_type_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def latest_accounts(docs: DataFrame) -> DataFrame:
-    """The newest version of each account, shaped like the cleansed table.
-
-    Versions are ordered by their edit time (unreadable times rank lowest),
-    then by document id; the choice is one map-side-combined ``max_by``.
-    """
+def account_versions(docs: DataFrame) -> DataFrame:
+    """Account documents shaped like the cleansed table, with their document id in ``__lg_oid``."""
     edit = timestamp_ntz_from_text(F.col("LastEditedWhen"))
-    shaped = docs.select(
+    return docs.select(
         "AccountID", "AccountName", "BillToAccountID",
         F.col("CategoryID").try_cast("int").alias("CategoryID"),
         convert_value(F.col("BuyingGroupID"), docs.schema["BuyingGroupID"].dataType, "int").alias("BuyingGroupID"),
@@ -132,11 +128,31 @@ def latest_accounts(docs: DataFrame) -> DataFrame:
         edit.alias("LastEditedWhen"),
         F.col("_id.oid").alias("__lg_oid"),
     )
-    order = F.struct(F.col("LastEditedWhen"), F.col("__lg_oid"))
+
+
+def latest_accounts(docs: DataFrame) -> DataFrame:
+    """The newest version of each account, shaped like the cleansed table.
+
+    Versions are ordered by their edit time (unreadable times rank lowest),
+    then by document id, then by their values; the choice is one
+    map-side-combined ``max_by``.
+    """
+    shaped = account_versions(docs)
+    order = F.struct("LastEditedWhen", "__lg_oid", *shaped.columns[:-2])
     return latest_per_key(shaped.withColumn("__lg_order", order), "AccountID", F.col("__lg_order")).drop(
         "__lg_oid", "__lg_order")
 
 
+def dated_account_versions(docs: DataFrame) -> DataFrame:
+    """One row per account and readable edit time, shaped like the cleansed
+    table; of several the one with the greatest document id, then values."""
+    shaped = account_versions(docs).where("AccountID IS NOT NULL AND LastEditedWhen IS NOT NULL")
+    at = ["AccountID", "LastEditedWhen"]
+    rest = [c for c in shaped.columns if c not in at and c != "__lg_oid"]
+    chosen = shaped.groupBy(*at).agg(F.max(F.struct("__lg_oid", *rest)).alias("__lg_row"))
+    return chosen.select(*at, "__lg_row.*").select(*shaped.columns[:-1])
+
+
 def account_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of each account in the document collection."""
     return latest_accounts(table(spark, data_dir, "account_docs"))
@@ -208,7 +224,7 @@ ACCOUNT_DOCUMENTS_SQL = "SELECT * FROM account_docs"
 
 # NaN is tested on the text form: DuckDB folds isnan() from Parquet min/max
 # statistics, which leave NaN out.
-LATEST_ACCOUNTS_SQL = r"""
+_TYPED_DOCUMENTS = r"""
 WITH parsed AS (
   SELECT *,
     regexp_extract(LastEditedWhen,
@@ -224,9 +240,9 @@ typed AS (
                                  CAST(e.s || CASE WHEN e.f = '' THEN '' ELSE substr(e.f, 1, 7) END AS DOUBLE)))
     END AS edit,
     CASE WHEN o.y <> '' THEN try(make_date(CAST(o.y AS INT), CAST(o.m AS INT), CAST(o.d AS INT))) END AS opened
-  FROM parsed),
-latest AS (
-  SELECT AccountID, arg_max({
+  FROM parsed)"""
+
+_ACCOUNT_VALUES = """{
       'AccountName': AccountName, 'BillToAccountID': BillToAccountID,
       'CategoryID': CAST(CategoryID AS INT),
       'BuyingGroupID': CASE WHEN CAST(BuyingGroupID AS VARCHAR) = 'nan' OR BuyingGroupID <> round(BuyingGroupID)
@@ -234,7 +250,11 @@ latest AS (
       'CreditLimit': CASE WHEN CAST(CreditLimit AS VARCHAR) = 'nan' THEN NULL ELSE CreditLimit END,
       'AccountOpenedDate': opened, 'IsOnCreditHold': IsOnCreditHold,
       'PaymentDays': CAST(PaymentDays AS INT), 'DeliveryCityID': DeliveryCityID,
-      'PostalCode': delivery.postal_code, 'LastEditedWhen': edit},
+      'PostalCode': delivery.postal_code, 'LastEditedWhen': edit}"""
+
+LATEST_ACCOUNTS_SQL = _TYPED_DOCUMENTS + """,
+latest AS (
+  SELECT AccountID, arg_max(""" + _ACCOUNT_VALUES + """,
     (edit IS NOT NULL, coalesce(edit, TIMESTAMP '0001-01-01'), _id.oid)) AS v
   FROM typed GROUP BY AccountID)
 SELECT AccountID, v.AccountName, v.BillToAccountID, v.CategoryID, v.BuyingGroupID, v.CreditLimit,
@@ -242,6 +262,21 @@ SELECT AccountID, v.AccountName, v.BillToAccountID, v.CategoryID, v.BuyingGroupI
 FROM latest
 """
 
+ACCOUNT_HISTORY_SQL = _TYPED_DOCUMENTS + """,
+chosen AS (
+  SELECT AccountID, edit, arg_max(""" + _ACCOUNT_VALUES + """, _id.oid) AS v
+  FROM typed WHERE edit IS NOT NULL GROUP BY AccountID, edit),
+versions AS (
+  SELECT *, NULL::TIMESTAMP AS valid_from FROM account_master
+  UNION ALL
+  SELECT AccountID, v.AccountName, v.BillToAccountID, v.CategoryID, v.BuyingGroupID, v.CreditLimit,
+         v.AccountOpenedDate, v.IsOnCreditHold, v.PaymentDays, v.DeliveryCityID, v.PostalCode, v.LastEditedWhen, edit
+  FROM chosen)
+SELECT * EXCLUDE (valid_from), CAST(row_number() OVER w AS INTEGER) AS version, valid_from,
+       lead(valid_from) OVER w AS valid_to
+FROM versions WINDOW w AS (PARTITION BY AccountID ORDER BY valid_from ASC NULLS FIRST)
+"""
+
 # The Accounts dictionary columns in ordinal order, read from the documents.
 ACCOUNTS_CONFORMED_SQL = """
 SELECT AccountID, AccountName, BillToAccountID, CategoryID, BuyingGroupID, PrimaryContactID, AlternateContactID,
