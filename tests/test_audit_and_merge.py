@@ -7,6 +7,7 @@ import pytest
 
 from loadgate.operators import audit as fold
 from loadgate.operators.merge import insert_missing, merge_metrics, update_matched, upsert
+from loadgate.plans.audit import scan_task_log
 
 
 def replay(events):
@@ -109,3 +110,11 @@ def test_merges(spark):
     assert again == ups
     m = merge_metrics(target, source, "k").collect()[0]
     assert (m.rows_inserted, m.rows_updated, m.rows_total) == (1, 1, 4)
+
+
+def test_task_log_preview_and_count(spark, data_root):
+    log, preview, count = scan_task_log(spark, f"{data_root}/sf0.001", preview_rows=5)
+    rows = log.collect()
+    assert count == len(rows) > 5
+    starts = sorted(r.TaskStartTime for r in rows if r.TaskStartTime is not None)
+    assert [r.TaskStartTime for r in preview.collect()] == starts[:5]
