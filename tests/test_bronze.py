@@ -85,3 +85,64 @@ def test_empty_first_append_keeps_the_schema(spark):
     assert empty.count() == 0 and empty.columns == landing(spark).columns
     bronze.append(landing(spark))
     assert bronze.read().count() == 7
+
+
+def contents(table):
+    return sorted(map(repr, table.read().collect()))
+
+
+def data_files(table):
+    return len([f for f in table.read().inputFiles() if "/_batches/" not in f])
+
+
+def test_compaction_joins_files_and_keeps_rows_and_batches(spark):
+    bronze = BatchTable(spark, f"{new_run_dir(spark, 'test')}/bronze")
+    df = landing(spark)
+    before = spark.conf.get("spark.sql.files.maxRecordsPerFile")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "1")
+    load_bronze(df.where("batch_id = 'b1'"), bronze)
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", before)
+    rows = contents(bronze)
+    assert data_files(bronze) == len(rows) == 3
+    bronze.compact()
+    assert data_files(bronze) == 1 and contents(bronze) == rows
+    assert load_bronze(df.where("batch_id = 'b1'"), bronze) == 0 and contents(bronze) == rows
+    load_bronze(df, bronze)
+    rows = contents(bronze)
+    assert len(rows) == 6
+    bronze.compact()
+    assert contents(BatchTable(spark, bronze.path)) == rows
+
+
+def test_interrupted_compaction_changes_nothing(spark, monkeypatch):
+    bronze = BatchTable(spark, f"{new_run_dir(spark, 'test')}/bronze")
+    load_bronze(landing(spark), bronze)
+    rows = contents(bronze)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the new folder counts")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(bronze, "_record", stop)
+        bronze.compact()
+    assert contents(bronze) == rows
+    bronze.compact()
+    assert contents(bronze) == rows
+
+
+def test_schema_change_reads_old_rows_in_the_new_schema(spark):
+    bronze = BatchTable(spark, f"{new_run_dir(spark, 'test')}/bronze")
+    df = landing(spark)
+    old = df.selectExpr("cast(id as int) id", "IngestTimeStamp", "batch_id", "part_date")
+    bronze.append(old.where("batch_id = 'b1'"))
+    bronze.change_schema(df.schema)
+    with pytest.raises(SchemaMismatchError):
+        bronze.append(old.where("batch_id = 'b2'"))
+    bronze.append(df)
+    assert bronze.read().dtypes == df.dtypes
+    got = sorted((r.id, r.batch_id, r.name or "") for r in bronze.read().collect())
+    assert got == [(1, "b1", ""), (1, "b1", ""), (1, "b2", "a"), (2, "b1", ""), (2, "b2", "x"), (3, "b1", ""), (3, "b2", "")]
+    with pytest.raises(SchemaMismatchError):
+        bronze.change_schema(old.schema)
+    bronze.compact()
+    assert bronze.read().dtypes == df.dtypes and bronze.read().count() == 7

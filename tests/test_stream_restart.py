@@ -1,12 +1,15 @@
 """Restarting a stream from its checkpoint neither loses nor repeats rows."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from loadgate.plans.tables import table
 from loadgate.session import new_run_dir
 from loadgate.streaming.common import read_stream, run_until_caught_up
 from loadgate.streaming.orderlines import orderlines_stream_bronze
-from loadgate.streaming.readings import dedup_documents, readings_stream_dedup, readings_stream_window_counts
+from loadgate.streaming.readings import (
+    dedup_documents, newest_readings, readings_stream_current, readings_stream_dedup, readings_stream_window_counts)
 
 
 def multiset(df):
@@ -24,6 +27,35 @@ def test_restarted_jobs_add_nothing(spark, data_root):
     assert multiset(orderlines_stream_bronze(spark, small, f"{work}/bronze")) == bronze
 
 
+def test_current_readings_are_the_newest_documents(spark, data_root):
+    for folder in (f"{data_root}/sf0.001", f"{data_root}/odd"):
+        newest = {}
+        for r in table(spark, folder, "reading_docs").select("ReadingID", "ArrivedAt", "_id.oid", "Temperature").collect():
+            known = newest.get(r.ReadingID, r)
+            newest[r.ReadingID] = max(known, r, key=lambda v: (v.ArrivedAt, v.oid or ""))
+        newest.pop(None, None)
+        work = new_run_dir(spark, "current")
+        got = readings_stream_current(spark, folder, work)
+        assert {r.ReadingID: r.ArrivedAt for r in got.collect()} == {k: r.ArrivedAt for k, r in newest.items()}
+        assert got.count() == len(newest)
+        rows = multiset(got)
+        assert multiset(readings_stream_current(spark, folder, work)) == rows
+        assert multiset(readings_stream_current(spark, folder, rewrite_every=1)) == rows
+
+
+def test_newest_readings_do_not_depend_on_micro_batches(spark):
+    t = [dt.datetime(2026, 1, 1, h) for h in range(4)]
+    rows = [(1, 5.0, t[2], "b", "x"), (1, None, t[3], "a", "x"), (1, 7.0, t[0], "z", "x"), (None, 1.0, t[1], "c", "x"),
+            (2, 1.0, t[1], "d", "x"), (2, 2.0, t[1], "e", "x"), (3, None, t[1], "f", "x"), (3, 4.0, t[1], "f", "x")]
+    versions = spark.createDataFrame(rows, "ReadingID bigint, Temperature double, ArrivedAt timestamp_ntz, "
+                                           "document_id string, batch_id string")
+    want = multiset(newest_readings(versions))
+    assert [(r.ReadingID, r.Temperature) for r in newest_readings(versions).orderBy("ReadingID").collect()] == [
+        (1, None), (2, 2.0), (3, 4.0)]
+    halves = [newest_readings(versions.where(f"hour(ArrivedAt) % 2 = {i}")) for i in (1, 0)]
+    assert multiset(newest_readings(halves[0].union(halves[1]))) == want
+
+
 def test_dedup_state_spans_micro_batches(spark, data_root):
     readings = table(spark, f"{data_root}/sf0.001", "reading_docs")
     work = new_run_dir(spark, "arrivals")
