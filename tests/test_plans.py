@@ -42,6 +42,13 @@ def test_rule_scan_reads_only_rule_columns(spark, sf001):
     assert "Quantity" in schema_line and "TaxRate" in schema_line and "Description" not in schema_line
 
 
+def test_report_reads_rule_columns_twice_and_else_only_unique_keys(spark, sf001):
+    rules = _rules(3) + [Rule(9, "InvoiceLineID", "check_values_to_be_unique", "Uniqueness")]
+    text = plan(SuiteRun(table(spark, sf001, "orderline_landing"), rules).report())
+    schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
+    assert len([s for s in schemas if s != "ReadSchema: struct<InvoiceLineID:bigint>"]) == 2
+
+
 def test_sample_limit_runs_before_the_shuffle(spark, sf001):
     rules = [Rule(1, "PackageType", "check_values_to_be_in_set", "Validity", value_set=("Each",))]
     text = plan(SuiteRun(table(spark, sf001, "orderline_landing"), rules).sample_values())
