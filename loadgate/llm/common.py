@@ -94,6 +94,21 @@ def is_row(first: str) -> Column:
     return (F.col(f"{first}.{_ID}") == F.col(_ID)) & (F.col(f"{first}.{_KEY}") == F.col(_KEY))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, share: int = 1000) -> DataFrame:
+    """Join each row with its group. ``groups`` has each ``key`` once, never null, and in ``size`` the group's rows.
+
+    A group of more than one in ``share`` rows would fill one task of a shuffled
+    join. There are fewer than ``share`` such groups, so they are broadcast and
+    their rows stay where they are. Both tables are read twice and should be
+    stored. Column ``size`` is kept.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.col(size) * share > total
+    hot = F.broadcast(groups.filter(large))
+    others = rows.join(F.broadcast(groups.filter(large).select(key)), key, "left_anti")
+    return rows.join(hot, key).unionByName(others.join(groups.filter(~large), key))
+
+
 def numbered(df: DataFrame, key: str, order: list[str], name: str, parts: int = 256) -> DataFrame:
     """Add gapless positions from 0 within each ``key``, without sorting a whole key in one task.
 

@@ -12,8 +12,8 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.llm.common import (SPACE, chosen_rows, first_row, is_row, keep_documents, row_identity, stored,
-                                 whole_text)
+from loadgate.llm.common import (SPACE, chosen_rows, first_row, is_row, join_groups, keep_documents, row_identity,
+                                 stored, whole_text)
 from loadgate.plans.tables import table
 from loadgate.session import new_run_dir
 
@@ -61,7 +61,7 @@ class DigestIndex:
         fresh = groups.join(known, F.col("text_sha256") == F.col("digest"), "left_anti")
         fresh.select(F.col("text_sha256").alias("digest"), F.col("first.id").alias("keep_id")).write.insertInto(self.name)
         stays = groups.join(self.rows().hint("merge"), F.col("text_sha256") == F.col("digest")).drop("digest")
-        return rows.join(stays, "text_sha256").withColumn(
+        return join_groups(rows, stored(stays, "digest-groups"), "text_sha256", "group_size").withColumn(
             "kept", is_row("first") & F.col("first.id").eqNullSafe(F.col("keep_id"))).drop("first")
 
 

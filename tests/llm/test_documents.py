@@ -9,7 +9,7 @@ import pytest
 
 import corpus_pipeline
 from loadgate.llm import exact_dedup, mixing, packing, quality_rules, secrets, sharding, simhash, token_counts
-from loadgate.llm.common import whole_text
+from loadgate.llm.common import join_groups, whole_text
 from loadgate.llm.components import components
 from loadgate.llm.encoders import vocabulary, word_encoder
 from loadgate.session import new_run_dir
@@ -216,3 +216,11 @@ def test_pipeline_on_odd_rows(spark, odd, none):
             docs = stage(spark, docs, "")
             assert docs.columns == odd.columns
         assert docs.count() == at_least
+
+
+def test_rows_join_large_and_small_groups_alike(spark):
+    rows = spark.createDataFrame([(i, "hot" if i % 3 == 0 else f"k{i % 50}") for i in range(300)], "id long, key string")
+    groups = rows.groupBy("key").count()
+    joined = join_groups(rows, groups, "key", "count", share=10)
+    assert Counter(map(tuple, joined.collect())) == Counter(map(tuple, rows.join(groups, "key").collect()))
+    assert joined.count() == 300
