@@ -17,6 +17,9 @@ from loadgate.plans.tables import table
 #: Values of a dimension with targets of their own; the remaining values share one target.
 MOST_VALUES = 200
 
+#: Share of all tokens that a mix keeps.
+KEPT_TOKENS = 0.6
+
 #: What a document is about, by the first pattern found in it; others are "general".
 TOPICS = {
     "licensing": r"[Ll]icen[cs]ed under|[Cc]opyright|[Aa]ll rights reserved",
@@ -41,34 +44,57 @@ def tempered_shares(tokens: dict[str, float], power: float) -> dict[str, float]:
     return {k: v / total for k, v in raised.items()}
 
 
-def rake(cells: np.ndarray, targets: list[np.ndarray], rounds: int = 500, tolerance: float = 1e-9) -> np.ndarray:
+def whole_or_level(margin: np.ndarray, share: np.ndarray, total: float) -> np.ndarray:
+    """Tokens per value: in all ``total``, in proportion to ``share``, where values that have fewer are kept whole."""
+    whole = np.zeros(len(margin), dtype=bool)
+    while True:
+        rest = share[~whole].sum()
+        level = (total - margin[whole].sum()) / rest if rest else 0.0
+        more = ~whole & (level * share > margin)
+        if not more.any():
+            return np.where(whole, margin, level * share)
+        whole |= more
+
+
+def rake(cells: np.ndarray, targets: list[np.ndarray], rounds: int = 500, tolerance: float = 1e-9,
+         kept: float | None = None) -> np.ndarray:
     """Factors per cell that bring the margins of ``cells`` to the target shares.
 
     ``cells`` has one axis per dimension. Targets of values without tokens are
-    spread over the rest. If the targets contradict each other through empty
+    spread over the rest. With ``kept``, the factors are at most 1 and keep that
+    share of all tokens: what is too rare for its target is kept whole, and the
+    others make up for it. If the targets contradict each other through empty
     cells, the last round's factors stand.
     """
-    total = cells.sum()
-    fitted = cells.astype(float)
-    margins = [fitted.sum(axis=tuple(a for a in range(fitted.ndim) if a != axis)) for axis in range(fitted.ndim)]
-    goals = []
-    for margin, target in zip(margins, targets):
-        goal = np.where(margin > 0, target, 0)
-        goals.append(total * goal / goal.sum() if goal.sum() else margin)
+    def margin(values: np.ndarray, axis: int) -> np.ndarray:
+        return values.sum(axis=tuple(a for a in range(cells.ndim) if a != axis))
+
+    margins = [margin(cells, axis) for axis in range(cells.ndim)]
+    shares = [np.where(m > 0, target, 0) for m, target in zip(margins, targets)]
+    shares = [share / share.sum() if share.sum() else m / max(m.sum(), 1) for m, share in zip(margins, shares)]
+    if kept is None:
+        most, goals = np.inf, [cells.sum() * share for share in shares]
+    else:
+        total = min(kept * cells.sum(), *[m[share > 0].sum() for m, share in zip(margins, shares)])
+        most, goals = 1.0, [whole_or_level(m, share, total) for m, share in zip(margins, shares)]
+    factors = np.where(cells > 0, 1.0, 0.0)
     for _ in range(rounds):
         worst = 0.0
         for axis, goal in enumerate(goals):
-            margin = fitted.sum(axis=tuple(a for a in range(fitted.ndim) if a != axis))
-            factor = np.divide(goal, margin, out=np.ones_like(margin), where=margin > 0)
-            worst = max(worst, float(np.abs(factor[margin > 0] - 1).max(initial=0)))
-            fitted *= factor.reshape([-1 if a == axis else 1 for a in range(fitted.ndim)])
+            fitted = cells * factors
+            now, free = margin(fitted, axis), margin(np.where(factors < most, fitted, 0), axis)
+            grows = (goal > now) & (free > 0)  # only cells below the limit can grow
+            step = np.divide(np.where(grows, goal - now + free, goal), np.where(grows, free, now),
+                             out=np.ones_like(now), where=now > 0)
+            worst = max(worst, float(np.abs(step[now > 0] - 1).max(initial=0)))
+            factors = np.minimum(most, factors * step.reshape([-1 if a == axis else 1 for a in range(cells.ndim)]))
         if worst < tolerance:
             break
-    return np.divide(fitted, cells, out=np.zeros_like(fitted), where=cells > 0)
+    return factors
 
 
 def mixing_weights(docs: DataFrame, dimensions: dict[str, Column], aim: float | dict[str, dict[str, float]] = 0.9,
-                   most_values: int = MOST_VALUES) -> DataFrame:
+                   most_values: int = MOST_VALUES, kept: float = KEPT_TOKENS) -> DataFrame:
     """Each input row with its tokens, its weight and whether it is sampled.
 
     ``aim`` tempers the present shares of each dimension into targets (a power
@@ -79,7 +105,8 @@ def mixing_weights(docs: DataFrame, dimensions: dict[str, Column], aim: float |
 
     Returns all columns of ``docs`` in ``doc``, the dimension values,
     ``tokens`` (words), ``weight`` (raked over present tokens),
-    ``probability`` (weights scaled so that the largest is 1) and ``sampled``.
+    ``probability`` (raked so that the share ``kept`` of all tokens remains, and
+    combinations too rare for their targets are kept whole) and ``sampled``.
     The draw is a hash of id and text: reruns agree, and repeated rows share it.
     Texts without words count as one token. An empty table gives no rows.
     """
@@ -114,13 +141,12 @@ def mixing_weights(docs: DataFrame, dimensions: dict[str, Column], aim: float |
             margin = cells.sum(axis=tuple(a for a in range(cells.ndim) if a != axis))
             shares = tempered_shares(dict(enumerate(margin)), aim)
             targets.append(np.array([shares.get(i, 0.0) for i in range(len(margin))]))
-    factors = rake(cells, targets)
+    factors, probabilities = rake(cells, targets), rake(cells, targets, kept=kept)
     filled = [tuple(map(int, at)) for at in np.argwhere(cells > 0)]
-    largest_factor = max((factors[at] for at in filled), default=1.0)
 
     spark = docs.sparkSession
     keys = [f"__i{i}" for i in range(len(names))]
-    weights = spark.createDataFrame([(*at, float(factors[at]), float(factors[at] / largest_factor)) for at in filled],
+    weights = spark.createDataFrame([(*at, float(factors[at]), float(probabilities[at])) for at in filled],
                                     ", ".join(f"{k} int" for k in keys) + ", weight double, probability double")
     draw = F.pmod(F.xxhash64(F.lit("mixing"), *row_identity()), F.lit(1 << 40)) / float(1 << 40)
     rows = docs.select(F.struct(*docs.columns).alias("doc"), *values, tokens.alias("tokens"), draw.alias("__draw"))

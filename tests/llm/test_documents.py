@@ -170,6 +170,17 @@ def test_raking_meets_the_margins(spark, odd, none):
     assert mixing.sample_mix(none).count() == 0
 
 
+def test_a_rare_value_does_not_lower_the_share_kept(spark):
+    common = [(i, f"made up text {i}", ("en", "de")[i % 4 == 0], f"s{i % 3}") for i in range(600)]
+    shares = []
+    for rows in (common, [*common, (600, "a single stray row", None, "s0")]):
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+        mixed = mixing.mixing_weights(docs, {"source": docs["source"], "lang": docs["lang"]}, 0.5).collect()
+        shares.append(sum(r.tokens * r.probability for r in mixed) / sum(r.tokens for r in mixed))
+        assert all(r.sampled and r.probability > 0.999 for r in mixed if r.lang == "")
+    assert np.isclose(*shares)
+
+
 def test_secrets_known_and_random(spark, none):
     # the credentials are made up for the test
     key = "q7Zp0XvB93LmT5sKdW2rYc8F"
