@@ -7,15 +7,18 @@ the probability that its combination was given.
 
 from __future__ import annotations
 
+import math
+import sys
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.llm.common import SPACE, row_identity, stored, whole_text
+from loadgate.llm.common import SPACE, join_groups, row_identity, stored, whole_text
 from loadgate.plans.tables import table
 
-#: Values of a dimension with targets of their own; the remaining values share one target.
-MOST_VALUES = 200
+#: Size of the table of all combinations up to which it is raked in memory; larger ones are raked by Spark.
+MOST_CELLS = 100_000
 
 #: Share of all tokens that a mix keeps.
 KEPT_TOKENS = 0.6
@@ -93,15 +96,64 @@ def rake(cells: np.ndarray, targets: list[np.ndarray], rounds: int = 500, tolera
     return factors
 
 
+def _spark_goals(margins: DataFrame, kept: float) -> DataFrame:
+    """Columns ``goal`` and ``kept_goal`` for each value of a dimension with its ``tokens`` and ``share``."""
+    tokens, shares, feasible = margins.agg(F.sum("tokens"), F.sum("share"), F.sum(F.expr("if(share > 0, tokens, 0)"))).first()
+    if not shares:
+        margins, shares, feasible = margins.withColumn("share", F.col("tokens").cast("double")), float(tokens), tokens
+    total, level, whole = min(kept * tokens, feasible), 0.0, -1
+    while True:
+        short = F.lit(level) * F.col("share") > F.col("tokens")
+        count, taken, rest = margins.agg(F.count_if(short), F.sum(F.when(short, F.col("tokens")).otherwise(0)),
+                                         F.sum(F.when(short, 0.0).otherwise(F.col("share")))).first()
+        if count == whole:
+            break
+        whole, level = count, (total - taken) / rest if rest else sys.float_info.max
+    return margins.select(margins.columns[0], (F.col("share") * (tokens / shares)).alias("goal"),
+                          F.least(F.col("tokens").cast("double"), F.col("share") * level).alias("kept_goal"))
+
+
+def rake_table(counts: DataFrame, shares: dict[str, Column], kept: float, broadcast: set[str],
+               rounds: int = 100, tolerance: float = 1e-4) -> DataFrame:
+    """What :func:`rake` does, for any number of combinations: ``counts`` with ``weight`` and ``probability``.
+
+    ``shares`` has each dimension's column and the target share of a value with
+    ``tokens``; those in ``broadcast`` have few values. Each round is written,
+    so that the next does not repeat it.
+    """
+    goals = {key: stored(_spark_goals(stored(counts.groupBy(key).agg(F.sum("tokens").alias("tokens")).withColumn(
+        "share", share.cast("double")), "mixing-margins"), kept), "mixing-goals") for key, share in shares.items()}
+    cells = counts.select("*", F.lit(1.0).alias("weight"), F.lit(1.0).alias("probability"))
+    for _ in range(rounds):
+        cells = cells.withColumn("worst", F.lit(0.0))
+        for key, goal in goals.items():
+            fitted = F.col("tokens") * F.col("probability")
+            steps = cells.groupBy(key).agg(
+                F.sum(F.col("tokens") * F.col("weight")).alias("all"), F.sum(fitted).alias("now"),
+                F.sum(F.when(F.col("probability") < 1, fitted).otherwise(0.0)).alias("free")).join(goal, key).select(
+                key, F.when(F.col("all") > 0, F.col("goal") / F.col("all")).otherwise(1.0).alias("step"),
+                F.when((F.col("kept_goal") > F.col("now")) & (F.col("free") > 0),
+                       (F.col("kept_goal") - F.col("now") + F.col("free")) / F.col("free"))
+                .when(F.col("now") > 0, F.col("kept_goal") / F.col("now")).otherwise(1.0).alias("kept_step"))
+            cells = cells.join(F.broadcast(steps) if key in broadcast else steps, key).select(
+                *counts.columns, (F.col("weight") * F.col("step")).alias("weight"),
+                F.least(F.lit(1.0), F.col("probability") * F.col("kept_step")).alias("probability"),
+                F.greatest("worst", F.abs(F.col("step") - 1), F.abs(F.col("kept_step") - 1)).alias("worst"))
+        cells = stored(cells, "mixing-round")
+        if (cells.agg(F.max("worst")).first()[0] or 0.0) < tolerance:
+            break
+    return cells.drop("worst")
+
+
 def mixing_weights(docs: DataFrame, dimensions: dict[str, Column], aim: float | dict[str, dict[str, float]] = 0.9,
-                   most_values: int = MOST_VALUES, kept: float = KEPT_TOKENS) -> DataFrame:
+                   kept: float = KEPT_TOKENS, most_cells: int = MOST_CELLS) -> DataFrame:
     """Each input row with its tokens, its weight and whether it is sampled.
 
     ``aim`` tempers the present shares of each dimension into targets (a power
-    below 1 lets small values gain), or gives target shares per dimension and value. A dimension's ``most_values``
-    largest values have their own targets, the others and values without a given
-    target are raked as one value; nulls are the value "". So the table of
-    counts that reaches the driver is bounded by the dimensions, not the rows.
+    below 1 lets small values gain), or gives target shares per dimension and
+    value; values without a given target are then raked as one value. Nulls are
+    the value "". If the table of all combinations has more than ``most_cells``
+    cells, Spark rakes it and none of it reaches the driver.
 
     Returns all columns of ``docs`` in ``doc``, the dimension values,
     ``tokens`` (words), ``weight`` (raked over present tokens),
@@ -112,47 +164,55 @@ def mixing_weights(docs: DataFrame, dimensions: dict[str, Column], aim: float |
     """
     tokens = F.greatest(F.size(F.array_remove(F.split(whole_text(), SPACE + "+"), "")), F.lit(1)).cast("long")
     values = [F.coalesce(c.cast("string"), F.lit("")).alias(name) for name, c in dimensions.items()]
-    names = list(dimensions)
-    counts = docs.select(*values, tokens.alias("tokens")).groupBy(*names).agg(F.sum("tokens").alias("tokens"))
-    counts = stored(counts, "token-counts")
-
-    labels = []
-    for name in names:
-        if isinstance(aim, dict):
-            labels.append(sorted(aim[name]))
-        else:
-            largest = counts.groupBy(name).agg(F.sum("tokens").alias("t")).orderBy(F.desc("t"), name).limit(most_values)
-            labels.append([r[0] for r in largest.collect()])
+    given = {f"__i{i}": aim[name] if isinstance(aim, dict) else None for i, name in enumerate(dimensions)}
+    keys = list(given)
 
-    def position(name: str, own: list[str]) -> Column:
-        return F.coalesce(F.array_position(F.lit(own), F.col(name)), F.lit(0)).cast("int") if own else F.lit(0)
+    def label(name: str, own: dict[str, float] | None) -> Column:
+        """The value after "=", or "" for all values without a given target."""
+        value = F.concat(F.lit("="), F.col(name))
+        return value if own is None else F.when(F.col(name).isin(list(own)), value).otherwise("")
 
-    placed = counts.select(*[position(n, own).alias(f"i{i}") for i, (n, own) in enumerate(zip(names, labels))], "tokens")
-    cells = np.zeros([len(own) + 1 for own in labels])
-    for row in placed.groupBy(*[f"i{i}" for i in range(len(names))]).agg(F.sum("tokens")).collect():
-        cells[tuple(row[:-1])] = row[-1]
+    labels = [label(name, own).alias(key) for name, (key, own) in zip(dimensions, given.items())]
+    counts = docs.select(*values, tokens.alias("tokens")).select(*labels, "tokens").groupBy(*keys).agg(
+        F.sum("tokens").alias("tokens"), F.count("*").alias("__rows"))
+    counts = stored(counts, "token-counts")
+    given = {key: own if own is None else {"": max(0.0, 1 - sum(own.values())), **{f"={v}": s for v, s in own.items()}}
+             for key, own in given.items()}
 
+    draw = F.pmod(F.xxhash64(F.lit("mixing"), *row_identity()), F.lit(1 << 40)) / float(1 << 40)
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), *values, tokens.alias("tokens"), draw.alias("__draw")).select("*", *labels)
+    sizes = counts.agg(*[F.count_distinct(key).alias(key) for key in keys]).first().asDict()
+    if math.prod(sizes.values()) <= most_cells:
+        weighted = rows.join(F.broadcast(_raked_in_memory(counts, given, aim, kept)), keys)
+    else:
+        shares = {key: F.pow("tokens", F.lit(aim)) if own is None else F.coalesce(F.try_element_at(
+            F.create_map(*[F.lit(x) for item in own.items() for x in item]), F.col(key)), F.lit(0.0)) for key, own in given.items()}
+        few = {key for key, size in sizes.items() if size <= MOST_CELLS}
+        weights = rake_table(counts, shares, kept, few).select(F.struct(*keys).alias("__cell"), "__rows", "weight", "probability")
+        weighted = join_groups(rows.withColumn("__cell", F.struct(*keys)), weights, "__cell", "__rows")
+    return weighted.select("doc", *dimensions, "tokens", "weight", "probability",
+                           (F.col("__draw") < F.col("probability")).alias("sampled"))
+
+
+def _raked_in_memory(counts: DataFrame, given: dict[str, dict[str, float] | None], aim, kept: float) -> DataFrame:
+    """The combinations in ``counts`` with ``weight`` and ``probability``."""
+    found = counts.select(*given, "tokens").collect()
+    own = [sorted({row[axis] for row in found}) for axis in range(len(given))]
+    places = [{value: i for i, value in enumerate(values)} for values in own]
+    at = [tuple(place[value] for place, value in zip(places, row)) for row in found]
+    cells = np.zeros([len(values) for values in own])
+    for place, row in zip(at, found):
+        cells[place] = row["tokens"]
     targets = []
-    for axis, (name, own) in enumerate(zip(names, labels)):
-        if isinstance(aim, dict):
-            given = [aim[name][v] for v in own]
-            targets.append(np.array([max(0.0, 1 - sum(given)), *given]))
-        else:
+    for axis, (values, shares) in enumerate(zip(own, given.values())):
+        if shares is None:
             margin = cells.sum(axis=tuple(a for a in range(cells.ndim) if a != axis))
-            shares = tempered_shares(dict(enumerate(margin)), aim)
-            targets.append(np.array([shares.get(i, 0.0) for i in range(len(margin))]))
-    factors, probabilities = rake(cells, targets), rake(cells, targets, kept=kept)
-    filled = [tuple(map(int, at)) for at in np.argwhere(cells > 0)]
-
-    spark = docs.sparkSession
-    keys = [f"__i{i}" for i in range(len(names))]
-    weights = spark.createDataFrame([(*at, float(factors[at]), float(probabilities[at])) for at in filled],
-                                    ", ".join(f"{k} int" for k in keys) + ", weight double, probability double")
-    draw = F.pmod(F.xxhash64(F.lit("mixing"), *row_identity()), F.lit(1 << 40)) / float(1 << 40)
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), *values, tokens.alias("tokens"), draw.alias("__draw"))
-    rows = rows.select("*", *[position(n, own).alias(k) for k, n, own in zip(keys, names, labels)])
-    return rows.join(F.broadcast(weights), keys).withColumn("sampled", F.col("__draw") < F.col("probability")).drop(
-        "__draw", *keys)
+            shares = tempered_shares(dict(zip(values, margin)), aim)
+        targets.append(np.array([shares[value] for value in values]))
+    weights, probabilities = rake(cells, targets), rake(cells, targets, kept=kept)
+    return counts.sparkSession.createDataFrame(
+        [(*row[:-1], float(weights[place]), float(probabilities[place])) for place, row in zip(at, found)],
+        ", ".join(f"{key} string" for key in given) + ", weight double, probability double")
 
 
 def _dimensions() -> dict[str, Column]:

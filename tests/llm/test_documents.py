@@ -181,6 +181,20 @@ def test_a_rare_value_does_not_lower_the_share_kept(spark):
     assert np.isclose(*shares)
 
 
+def test_every_value_has_its_own_target(spark):
+    docs = spark.range(1200).selectExpr("id as doc_id", "'three made up' as text", "concat('s', id % 300) as source")
+    assert np.ptp([r.weight for r in mixing.mixing_weights(docs, {"source": docs["source"]}).collect()]) < 1e-9
+
+
+def test_spark_rakes_as_in_memory(spark):
+    common = spark.range(400).selectExpr("id as doc_id", "repeat('word ', int(id % 9)) as text",
+                                         "if(id = 7, null, if(id % 4 = 0, 'en', 'de')) as lang", "concat('s', int(sqrt(id)) % 5) as source")
+    for aim in (0.5, {"source": {"s0": 0.4, "s1": 0.3}, "lang": {"en": 0.5, "de": 0.5}}):
+        mixes = [{r.doc.doc_id: (r.weight, r.probability) for r in mixing.mixing_weights(
+            common, {"source": common["source"], "lang": common["lang"]}, aim, most_cells=most).collect()} for most in (10_000, 0)]
+        assert len(mixes[1]) == 400 and all(np.allclose(mixes[0][i], mixes[1][i], rtol=1e-2) for i in mixes[0])
+
+
 def test_secrets_known_and_random(spark, none):
     # the credentials are made up for the test
     key = "q7Zp0XvB93LmT5sKdW2rYc8F"
