@@ -24,32 +24,40 @@ PATTERNS = (
 
 #: Strings that the models judge, in characters from + to z.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
+STRING = CANDIDATE.replace("{16,}", "{8,}")  # samples may be shorter
 FIRST, SPAN = ord("+"), ord("z") - ord("+") + 1
 
 #: Log-likelihood ratio (natural logarithm) from which a string counts as random: about 1 in 3,000 odds.
 THRESHOLD = 8.0
 
-#: Documents whose words are read as samples of ordinary identifiers.
-SAMPLE_DOCUMENTS = 2000
+#: Share of character pairs in ordinary strings that no sample foretells, such as in names from other languages.
+FOREIGN_PAIRS = 0.03
 
+#: Numbers whose digests are samples of random strings.
+RANDOM_SAMPLES = 2000
 
-def labelled_samples(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """Strings labelled as random or ordinary: columns ``sample`` and ``random``.
 
-    Random are digests in hexadecimal and base64. Ordinary are the distinct words
-    of 8 letters or more, alone and in snake and camel case compounds, from at
-    most ``sample_documents`` documents, chosen by a hash of their ids.
+def labelled_samples(docs: DataFrame) -> DataFrame:
+    """Strings labelled as random or ordinary: columns ``sample``, ``random`` and ``times``, how often it counts.
+
+    Random are digests in hexadecimal and base64. Ordinary are the strings of 8
+    characters or more of all documents, and their words of 4 letters or more
+    as they stand in paths, hyphenated, snake and camel case names, settings,
+    capitals, and names with numbers, whether or not the documents have such.
     """
     spark = docs.sparkSession
-    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
-    words = (docs.join(F.broadcast(chosen), "doc_id", "left_semi")
-             .select(F.explode(F.regexp_extract_all(whole_text(), F.lit("[A-Za-z]{8,}"), F.lit(0))).alias("word")).distinct())
-    ordinary = words.select(F.explode(F.array(
-        "word", F.concat_ws("_", F.substring("word", 1, 5), "word"), F.concat("word", F.initcap("word")))).alias("sample"))
+    strings = docs.select(F.explode(F.regexp_extract_all(whole_text(), F.lit(STRING), F.lit(0))).alias("string")).groupBy(
+        "string").agg(F.count("*").alias("times"))
+    words = strings.select("times", F.explode(F.regexp_extract_all("string", F.lit("[A-Za-z]{4,}"), F.lit(0))).alias("word"))
+    number = F.pmod(F.xxhash64("word"), F.lit(10_000)).cast("string")
+    names = [F.concat("word", F.lit(mark), "word") for mark in "/-_="] + [
+        F.concat("word", F.initcap("word")), F.upper("word"), F.concat("word", number), F.concat(number, F.lit("-"), "word")]
+    ordinary = strings.select(F.col("string").alias("sample"), "times").union(
+        words.select(F.explode(F.array(*names)).alias("sample"), "times"))
     digest = F.sha2(F.col("id").cast("string"), 256)
-    strings = spark.range(sample_documents, numPartitions=1).select(
-        F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("sample"))
-    return ordinary.withColumn("random", F.lit(False)).union(strings.withColumn("random", F.lit(True)))
+    random = spark.range(RANDOM_SAMPLES, numPartitions=1).select(
+        F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("sample"), F.lit(1).cast("long").alias("times"))
+    return ordinary.withColumn("random", F.lit(False)).union(random.withColumn("random", F.lit(True)))
 
 
 def train(samples: DataFrame) -> list[int]:
@@ -57,13 +65,15 @@ def train(samples: DataFrame) -> list[int]:
 
     The entry for characters a and b stands at ``SPAN * (a - FIRST) + b - FIRST``.
     Each model mixes the frequency of b after a with that of b anywhere, so pairs
-    that were never seen have a ratio too; without any samples all ratios are 0. At most ``SPAN ** 2`` counts per model reach the driver.
+    that were never seen have a ratio too; without any samples all ratios are 0.
+    A sample counts once, or as often as its column ``times`` says. At most ``SPAN ** 2`` counts per model reach the driver.
     """
-    pairs = samples.select("random", "sample", F.explode(F.sequence(F.lit(1), F.length("sample") - 1)).alias("i")).filter(
+    times = F.col("times") if "times" in samples.columns else F.lit(1)
+    pairs = samples.select("random", "sample", times.alias("times"), F.explode(F.sequence(F.lit(1), F.length("sample") - 1)).alias("i")).filter(
         F.length("sample") > 1)
     codes = [(F.ascii(F.substring("sample", F.col("i") + step, F.lit(1))) - FIRST).alias(name) for step, name in ((0, "a"), (1, "b"))]
-    counts = pairs.select("random", *codes).filter(f"a between 0 and {SPAN - 1} and b between 0 and {SPAN - 1}").groupBy(
-        "random", "a", "b").count().collect()
+    counts = pairs.select("random", "times", *codes).filter(f"a between 0 and {SPAN - 1} and b between 0 and {SPAN - 1}").groupBy(
+        "random", "a", "b").agg(F.sum("times").alias("count")).collect()
     models = []
     for label in (True, False):
         after = [[0] * SPAN for _ in range(SPAN)]
@@ -73,7 +83,7 @@ def train(samples: DataFrame) -> list[int]:
         anywhere = [sum(column) + 0.5 for column in zip(*after)]
         share = [n / sum(anywhere) for n in anywhere]
         models.append([(n + s) / (sum(row) + 1) for row in after for n, s in zip(row, share)])
-    return [round(100 * math.log(random / ordinary)) for random, ordinary in zip(*models)]
+    return [round(100 * math.log(random / ((1 - FOREIGN_PAIRS) * ordinary + FOREIGN_PAIRS * random))) for random, ordinary in zip(*models)]
 
 
 def randomness(string: Column, ratios: Column) -> Column:

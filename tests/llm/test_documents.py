@@ -210,6 +210,17 @@ def test_secrets_known_and_random(spark, none):
     assert secrets.find_secrets(none, ratios).count() == 0
 
 
+def random_spans(spark, texts):
+    prose = "getting ordinary identifiers together with reasonable description of articles about history in europe "
+    ratios = secrets.train(secrets.labelled_samples(documents(spark, [(i, prose + GOOD) for i in range(9)])))
+    found = secrets.find_secrets(documents(spark, list(enumerate(texts))), ratios)
+    return [r.random for r in found.orderBy("doc_id").select(secrets.span_list("random").alias("random")).collect()]
+
+
+def test_paths_and_names_are_not_random(spark):
+    assert random_spans(spark, ["see articles/history/europe/description", "ordinary-description-together", "identifiers2026/history"]) == [""] * 3
+
+
 def test_positions_in_texts_with_many_lines(spark):
     # a made-up log of digests: 60,000 lines, each with a string of hexadecimal digits
     line = "ü deadbeef" + "0123456789abcdef" * 2
