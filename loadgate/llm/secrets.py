@@ -23,8 +23,7 @@ PATTERNS = (
 )
 
 #: Strings that the models judge, in characters from + to z.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
-STRING = CANDIDATE.replace("{16,}", "{8,}")  # samples may be shorter
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}"
 FIRST, SPAN = ord("+"), ord("z") - ord("+") + 1
 
 #: Log-likelihood ratio (natural logarithm) from which a string counts as random: about 1 in 3,000 odds.
@@ -40,13 +39,13 @@ RANDOM_SAMPLES = 2000
 def labelled_samples(docs: DataFrame) -> DataFrame:
     """Strings labelled as random or ordinary: columns ``sample``, ``random`` and ``times``, how often it counts.
 
-    Random are digests in hexadecimal and base64. Ordinary are the strings of 8
-    characters or more of all documents, and their words of 4 letters or more
+    Random are digests in hexadecimal and base64. Ordinary are the strings of all
+    documents that the models would judge, and their words of 4 letters or more
     as they stand in paths, hyphenated, snake and camel case names, settings,
     capitals, and names with numbers, whether or not the documents have such.
     """
     spark = docs.sparkSession
-    strings = docs.select(F.explode(F.regexp_extract_all(whole_text(), F.lit(STRING), F.lit(0))).alias("string")).groupBy(
+    strings = docs.select(F.explode(F.regexp_extract_all(whole_text(), F.lit(CANDIDATE), F.lit(0))).alias("string")).groupBy(
         "string").agg(F.count("*").alias("times"))
     words = strings.select("times", F.explode(F.regexp_extract_all("string", F.lit("[A-Za-z]{4,}"), F.lit(0))).alias("word"))
     number = F.pmod(F.xxhash64("word"), F.lit(10_000)).cast("string")
@@ -122,7 +121,7 @@ def find_secrets(docs: DataFrame, ratios: list[int], threshold: float = THRESHOL
     """One row per input row: ``doc_id``, ``known`` and ``random``, the spans found by patterns and by the models.
 
     A span is a struct (start, order, end, kind) in characters, end exclusive.
-    Random strings need 16 characters or more, a letter among them, and do not
+    Random strings need 8 characters or more, a letter among them, and do not
     overlap a known span. A null text counts as empty and has no spans. Repeated
     rows get a row each; other columns are left out.
     """

@@ -221,6 +221,11 @@ def test_paths_and_names_are_not_random(spark):
     assert random_spans(spark, ["see articles/history/europe/description", "ordinary-description-together", "identifiers2026/history"]) == [""] * 3
 
 
+def test_short_random_strings_are_found(spark):
+    # the passwords are made up for the test
+    assert random_spans(spark, ["it is q7Zp0XvB93Lm now", "it is X9vK2qZ7 now"]) == ["random:6:18", "random:6:14"]
+
+
 def test_positions_in_texts_with_many_lines(spark):
     # a made-up log of digests: 60,000 lines, each with a string of hexadecimal digits
     line = "ü deadbeef" + "0123456789abcdef" * 2
