@@ -1,6 +1,7 @@
 """Rules in a column's own type, dates with names, exact money, and table history. All rows are made up for the tests."""
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -12,6 +13,7 @@ from loadgate.operators.merge import extend_history, start_history
 from loadgate.operators.quality import SuiteRun
 from loadgate.operators.rules import Rule
 from loadgate.operators.shape import convert_value
+from loadgate.streaming.readings import stream_rules
 
 BETWEEN, BELOW, IN_SET = "check_values_to_be_between", "check_values_to_be_less_than", "check_values_to_be_in_set"
 
@@ -80,3 +82,8 @@ def test_replay_judges_the_corrected_suite(spark):
     got = sorted(tuple(r) for r in SuiteRun(df, rules).replay(corrected).collect())
     assert got == [(1, "a", "Uniqueness", False), (1, "b", "Uniqueness", False), (1, "b", "Validity", False),
                    (2, "b", "Validity", True), (3, "c", "Validity", False)]
+
+
+def test_stream_rules_keep_every_option():
+    rule = Rule(7, "t", "check_values_to_be_dateutil_parseable", "validity", month_names=True)
+    assert stream_rules([rule]) == [replace(rule, rule_id=1)]
