@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadgate.llm.common import stored
+from loadgate.llm.common import join_groups, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -36,5 +36,17 @@ def components(links: DataFrame) -> DataFrame:
             return edges.union(edges.select("root", "root").distinct())
 
 
+def first_of_groups(nodes: DataFrame, key: str, roots: DataFrame) -> DataFrame:
+    """Each node's group as the smallest ``first`` of its component, in a stored table (``key``, ``first``, ``n_rows``).
+
+    ``nodes`` has each ``key`` once with those columns; ``roots`` is the result
+    of :func:`components`. A node without a link is its own group.
+    """
+    linked = stored(nodes.join(roots, nodes[key] == roots.node).select(key, "root", "first"), "linked-nodes")
+    firsts = stored(linked.groupBy("root").agg(F.min("first").alias("group_first"), F.count("*").alias("n_linked")), "group-firsts")
+    groups = join_groups(linked.select(key, "root"), firsts, "root", "n_linked").select(key, "group_first")
+    return stored(nodes.join(groups, key, "left").select(key, F.coalesce("group_first", "first").alias("first"), "n_rows"), "node-groups")
+
+
 def _checksum(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(20,0)"))).first())

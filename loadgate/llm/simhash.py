@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from loadgate.llm.common import chosen_rows, first_row, join_groups, keep_documents, row_identity, stored, whole_text
-from loadgate.llm.components import components
+from loadgate.llm.components import components, first_of_groups
 from loadgate.plans.tables import table
 
 SHINGLE_WORDS = 3
@@ -127,13 +127,8 @@ def near_duplicate_groups(docs: DataFrame, max_bits: int = MAX_BITS, id_column:
     rows = stored(docs.select(F.col(id_column).alias("doc_id"), *row_identity(id_column, text_column),
                               _fingerprints(whole_text(text_column)).alias("fingerprint")), "fingerprints")
     nodes = stored(rows.groupBy("fingerprint").agg(first_row().alias("first"), F.count("*").alias("n_rows")), "distinct-fingerprints")
-    roots = components(links(nodes.select("fingerprint"), max_bits))
-    linked = stored(nodes.join(roots, nodes.fingerprint == roots.node).select("fingerprint", "root", "first"), "linked-fingerprints")
-    firsts = stored(linked.groupBy("root").agg(F.min("first").alias("group_first"), F.count("*").alias("n_linked")), "group-firsts")
-    groups = join_groups(linked.select("fingerprint", "root"), firsts, "root", "n_linked").select("fingerprint", "group_first")
-    every = nodes.join(groups, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("group_first", "first").alias("first"), "n_rows")
-    return join_groups(rows, stored(every, "fingerprint-groups"), "fingerprint", "n_rows").drop("n_rows")
+    groups = first_of_groups(nodes, "fingerprint", components(links(nodes.select("fingerprint"), max_bits)))
+    return join_groups(rows, groups, "fingerprint", "n_rows").drop("n_rows")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
