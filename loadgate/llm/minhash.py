@@ -1,11 +1,12 @@
 """Near-duplicate documents by the overlap of their word shingles, found with MinHash and odd sketches.
 
-Each distinct set of shingles gets two digests. Bands of MinHash samples put
-similar sets into common buckets. A second, finer MinHash sample is folded into
-an odd sketch: a bitmap that keeps the parity of how many samples fell on each
-bit. The exclusive or of two sketches is the sketch of the samples in which the
-sets differ, so its population count tells high similarities apart. Candidates
-that pass it are compared on their full sets.
+Bands of MinHash samples put similar sets of shingles into common buckets. A
+second, finer sample is folded into an odd sketch: a bitmap that keeps the parity
+of how many samples fell on each bit. The exclusive or of two sketches is the
+sketch of the samples in which the sets differ, so its population count tells
+high similarities apart. A sketch of the whole set does so without sampling
+error, but fills up for long texts; each set has both. Candidates that pass them
+are compared on their full sets.
 
 A bucket's sets are first compared with its most central one. Only sets of
 different groups are then compared with each other, so a bucket of a million
@@ -35,7 +36,7 @@ SIMILAR = 80
 
 #: Two sets at that share have a band in common but for 3 in a million.
 BANDS, BAND_ROWS = 32, 5
-#: Bins of the finer sample, one sample each, and bits of the odd sketch.
+#: Bins of the finer sample, one sample each, and bits of an odd sketch.
 BINS, SKETCH_BITS = 2048, 1024
 #: A sketch rejects a candidate whose differing bits exceed what sets at the threshold have by so many deviations.
 DEVIATIONS = 4
@@ -73,14 +74,18 @@ def band_keys(hashes: np.ndarray) -> np.ndarray:
 
 
 def odd_sketch(hashes: np.ndarray) -> np.ndarray:
-    """The parity bitmap of the smallest hash of each bin, as longs. ``hashes`` is sorted."""
-    _, first = np.unique(hashes & np.uint64(BINS - 1), return_index=True)
-    bits = hashes[first] // np.uint64(BINS) & np.uint64(SKETCH_BITS - 1)
-    return np.packbits((np.bincount(bits.astype(np.int64), minlength=SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64)
+    """The parity bitmap of some hashes, as longs."""
+    bits = (hashes // np.uint64(BINS) & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
+    return np.packbits((np.bincount(bits, minlength=SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64)
+
+
+def finer_sample(hashes: np.ndarray) -> np.ndarray:
+    """The smallest hash of each bin. ``hashes`` is sorted."""
+    return hashes[np.unique(hashes & np.uint64(BINS - 1), return_index=True)[1]]
 
 
 def most_differing_bits(size: int, similar: float = SIMILAR / 100) -> int:
-    """How many bits the sketches of two sets of ``size`` at the least similarity may differ in.
+    """How many bits the sketches of two sets' finer samples may differ in, for sets of ``size`` at the least similarity.
 
     In a bin where the smallest hashes differ, each set folds in one sample, or
     one of them none if it has no other hash there.
@@ -94,7 +99,7 @@ def most_differing_bits(size: int, similar: float = SIMILAR / 100) -> int:
     left = np.exp(-2 * differing / SKETCH_BITS)
     expected = SKETCH_BITS / 2 * (1 - left)
     variance = left ** 2 * (4 * filled * similar * (1 - similar) * (1 - filled / union)
-                            + filled * (1 - similar) * alone * (1 - alone)) + max(0, expected - differing * left ** 2)
+                            + filled * (1 - similar) * alone * (1 - alone)) + max(0, SKETCH_BITS / 4 * (1 - left ** 2) - differing * left ** 2)
     return int(expected + DEVIATIONS * variance ** 0.5) + 1
 
 
@@ -104,7 +109,7 @@ def set_key(hashes: np.ndarray) -> bytes:
 
 
 def _signatures(docs: DataFrame, text_column: str) -> DataFrame:
-    """The row identity with ``set_key``, ``n_shingles``, ``bands``, ``sketch`` and ``most_bits``."""
+    """The row identity with ``set_key``, ``n_shingles``, ``bands``, ``sketch``, ``sample_sketch`` and ``most_bits``."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
@@ -112,23 +117,31 @@ def _signatures(docs: DataFrame, text_column: str) -> DataFrame:
                 sets = [shingle_hashes(t) for t in part.column(part.num_columns - 1).to_pylist()]
                 signed = [[set_key(s) for s in sets], [len(s) for s in sets],
                           [band_keys(s) if len(s) >= LEAST_SHINGLES else [] for s in sets],
-                          [odd_sketch(s) for s in sets], [most_differing_bits(len(s)) for s in sets]]
+                          [odd_sketch(s) for s in sets], [odd_sketch(finer_sample(s)) for s in sets],
+                          [most_differing_bits(len(s)) for s in sets]]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *map(pa.array, signed, types)], names=names)
 
-    types = [pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32()]
+    types = [pa.binary(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32()]
     rows = docs.select(F.col("doc_id").cast("long"), *row_identity(text_column=text_column), whole_text(text_column).alias("text"))
-    names = [*rows.columns[:-1], "set_key", "n_shingles", "bands", "sketch", "most_bits"]
+    names = [*rows.columns[:-1], "set_key", "n_shingles", "bands", "sketch", "sample_sketch", "most_bits"]
     kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema[:-1])
-    return rows.mapInArrow(sign, f"{kept}, set_key binary, n_shingles long, bands array<long>, sketch array<long>, most_bits int")
+    return rows.mapInArrow(sign, f"{kept}, set_key binary, n_shingles long, bands array<long>, sketch array<long>, "
+                                 "sample_sketch array<long>, most_bits int")
 
 
 def _near(a: str, b: str) -> Column:
-    """Whether two sets, given as structs, may be similar by their sizes and sketches."""
+    """Whether two sets, given as structs, may be similar by their sizes and sketches.
+
+    The sketches of whole sets never differ in more bits than the sets do in shingles.
+    """
+    def differing(sketch: str) -> Column:
+        return sum((F.bit_count(F.col(f"{a}.{sketch}")[i].bitwiseXOR(F.col(f"{b}.{sketch}")[i])) for i in range(SKETCH_BITS // 64)),
+                   start=F.lit(0))
+
     a_size, b_size = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    differing = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_BITS // 64)),
-                    start=F.lit(0))
     return ((F.least(a_size, b_size) * 100 >= F.greatest(a_size, b_size) * SIMILAR)
-            & (differing <= F.greatest(f"{a}.most_bits", f"{b}.most_bits")))
+            & (differing("sketch") * (100 + SIMILAR) <= (a_size + b_size) * (100 - SIMILAR))
+            & (differing("sample_sketch") <= F.greatest(f"{a}.most_bits", f"{b}.most_bits")))
 
 
 @F.pandas_udf(BooleanType())
@@ -177,15 +190,15 @@ def _full_sets(docs: DataFrame, firsts: DataFrame, text_column: str) -> DataFram
     return stored(texts.select(whole_text(text_column)).mapInArrow(collect, "set_key binary, hashes binary"), "shingle-sets")
 
 
-def _links(docs: DataFrame, nodes: DataFrame, text_column: str) -> DataFrame:
-    """Links (a, b) between set keys that connect all similar sets."""
+def _roots(docs: DataFrame, nodes: DataFrame, text_column: str) -> DataFrame:
+    """The components of all similar sets (``node``, ``root``), for sets that have a link."""
     postings = nodes.select("set_key", F.explode("bands").alias("bucket"))
     sizes = stored(postings.groupBy("bucket").agg(F.count("*").alias("n_sets")).filter("n_sets > 1"), "bucket-sizes")
     shared = stored(join_groups(postings, sizes, "bucket", "n_sets"), "buckets")
 
     # A set whose samples are common in all its bands is central: its copies surround it.
     central = shared.groupBy("set_key").agg(F.sum(F.log("n_sets")).alias("central"))
-    digest = F.struct("central", "set_key", "n_shingles", "most_bits", "sketch").alias("own")
+    digest = F.struct("central", "set_key", "n_shingles", "most_bits", "sketch", "sample_sketch").alias("own")
     digests = stored(nodes.join(central, "set_key").select("set_key", digest, "bands", "first"), "bucketed-sets")
     sets = _full_sets(docs, digests.select("first.*"), text_column)
     members = stored(shared.join(digests.select("set_key", "own"), "set_key"), "bucket-members")
@@ -228,7 +241,8 @@ def _links(docs: DataFrame, nodes: DataFrame, text_column: str) -> DataFrame:
     pairs = strays.join(all_others, ["bucket", "stray_block", "other_block"]).filter(
         (F.col("x_at.root") != F.col("y_at.root")) & (~F.col("y_at.stray") | (F.col("x.set_key") < F.col("y.set_key")))
         & _near("x", "y") & ~met)
-    return links.union(_verified(stored(pairs.select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")), "stray-pairs"), sets))
+    more = _verified(stored(pairs.select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")), "stray-pairs"), sets)
+    return roots if more.isEmpty() else components(links.union(more))
 
 
 def near_duplicate_groups(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -244,11 +258,11 @@ def near_duplicate_groups(docs: DataFrame, text_column: str = "text") -> DataFra
     """
     rows = stored(_signatures(docs, text_column), "shingle-signatures")
     worded = rows.filter("n_shingles > 0")
-    signature = ["n_shingles", "most_bits", "bands", "sketch"]
+    signature = ["n_shingles", "most_bits", "bands", "sketch", "sample_sketch"]
     nodes = stored(worded.groupBy("set_key").agg(first_row().alias("first"), F.count("*").alias("n_rows"),
                                                  *[F.first(c).alias(c) for c in signature]), "distinct-sets")
     columns = ["doc_id", *chosen_rows(rows).columns, "n_shingles"]
-    firsts = first_of_groups(nodes.select("set_key", "first", "n_rows"), "set_key", components(_links(docs, nodes, text_column)))
+    firsts = first_of_groups(nodes.select("set_key", "first", "n_rows"), "set_key", _roots(docs, nodes, text_column))
     grouped = join_groups(worded.select(*columns, "set_key"), firsts, "set_key", "n_rows").select(*columns, "first")
     alone = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), *chosen_rows(rows).columns)
     return grouped.unionByName(rows.filter("n_shingles = 0").select(*columns, alone.alias("first")))

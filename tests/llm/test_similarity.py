@@ -70,8 +70,8 @@ def test_near_duplicates_of_odd_rows(spark):
     assert minhash.near_duplicate_groups(documents(spark, [])).count() == 0
 
 
-def differing_bits(a, b):
-    return np.bitwise_count((minhash.odd_sketch(a) ^ minhash.odd_sketch(b)).view(np.uint64)).sum()
+def differing_bits(a, b, sample=minhash.finer_sample):
+    return np.bitwise_count((minhash.odd_sketch(sample(a)) ^ minhash.odd_sketch(sample(b))).view(np.uint64)).sum()
 
 
 def test_sketches_pass_sets_at_the_threshold():
@@ -82,6 +82,7 @@ def test_sketches_pass_sets_at_the_threshold():
             drawn = rng.permutation(union)
             a, b = np.sort(drawn[len(union) // 10:]), np.sort(np.delete(drawn, slice(len(union) // 10, len(union) // 5)))
             assert differing_bits(a, b) <= minhash.most_differing_bits(max(len(a), len(b)))
+            assert differing_bits(a, b, sample=lambda x: x) <= len(np.setxor1d(a, b))
         other = np.unique(rng.integers(0, 2**63, size, np.uint64))
         assert size < 50 or differing_bits(a, other) > minhash.most_differing_bits(size)
 
