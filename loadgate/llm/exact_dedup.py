@@ -8,6 +8,7 @@ index side is read in place, without a shuffle) and what is new is appended.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,15 +26,22 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.regexp_replace(text, SPACE + "+", " ").cast("binary"), 256)
 
 
+def exact_digest(text: Column) -> Column:
+    """SHA-256 (hex) of the text as it is."""
+    return F.sha2(text.cast("binary"), 256)
+
+
 class DigestIndex:
     """Digests of all texts seen so far, kept below ``path`` in ``buckets`` buckets.
 
-    Opening an existing path continues that index; its number of buckets must
-    stay the same. One writer at a time.
+    Opening an existing path continues that index; its number of buckets and its
+    ``digest``, which decides what counts as the same text, must stay the same.
+    One writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS, digest: Callable[[Column], Column] = text_digest):
         self.spark = spark
+        self.digest = digest
         self.name = "digest_index_" + hashlib.sha256(path.encode()).hexdigest()[:16]
         spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {self.name} (digest STRING, keep_id BIGINT)
@@ -55,7 +63,7 @@ class DigestIndex:
         so a job that failed after the append can be rerun.
         """
         rows = stored(batch.select(F.col(id_column).alias("doc_id"), *row_identity(id_column, text_column),
-                                   text_digest(whole_text(text_column)).alias("text_sha256")), "digests")
+                                   self.digest(whole_text(text_column)).alias("text_sha256")), "digests")
         groups = rows.groupBy("text_sha256").agg(first_row().alias("first"), F.count("*").alias("group_size"))
         known = self.rows().hint("merge")
         fresh = groups.join(known, F.col("text_sha256") == F.col("digest"), "left_anti")
@@ -65,6 +73,18 @@ class DigestIndex:
             "kept", is_row("first") & F.col("first.id").eqNullSafe(F.col("keep_id"))).drop("first")
 
 
+    def add_new(self, batch: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+        """Add a batch and return the documents whose text the index lacked, one for each text, columns unchanged.
+
+        Unlike :meth:`add`, adding a batch again returns nothing.
+        """
+        rows = batch.select(*row_identity(id_column, text_column), F.col(id_column), self.digest(whole_text(text_column)).alias("digest"))
+        firsts = rows.groupBy("digest").agg(first_row(id_column).alias("first"))
+        fresh = stored(firsts.join(self.rows().hint("merge"), "digest", "left_anti"), "new-digests")
+        fresh.select("digest", F.col("first.id").alias("keep_id")).write.insertInto(self.name)
+        return keep_documents(batch, fresh.select("first.*"), id_column, text_column)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the document that stays for its text, from a fresh index."""
     index = DigestIndex(spark, new_run_dir(spark, "digest-index"))

@@ -265,3 +265,12 @@ def test_rows_join_large_and_small_groups_alike(spark):
     joined = join_groups(rows, groups, "key", "count", share=10)
     assert Counter(map(tuple, joined.collect())) == Counter(map(tuple, rows.join(groups, "key").collect()))
     assert joined.count() == 300
+
+
+def test_only_new_texts_of_later_batches(spark, odd, none):
+    index = exact_dedup.DigestIndex(spark, new_run_dir(spark, "test-index"), buckets=4, digest=exact_dedup.exact_digest)
+    first = index.add_new(odd)
+    assert first.columns == odd.columns and Counter(r.doc_id for r in first.collect()) == Counter([5, 3, 9, 8, 2, 7, 6, 1])
+    assert index.add_new(odd).count() == index.add_new(none).count() == 0
+    later = documents(spark, [(20, GOOD + " "), (22, "new"), (21, "new"), (23, GOOD)])
+    assert sorted(r.doc_id for r in index.add_new(later).collect()) == [20, 21]
