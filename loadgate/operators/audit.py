@@ -14,6 +14,8 @@ latest update's seq with the start's.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -191,6 +193,23 @@ def task_durations(tasks: DataFrame) -> DataFrame:
     )
 
 
+def source_freshness(jobs: DataFrame, now: dt.datetime) -> DataFrame:
+    """Per source table the end of its last completed job, the jobs since that
+    did not complete, and the seconds from there to ``now``.
+
+    System names are compared in lower case. A table without a completed job
+    keeps its row, with all its jobs counted and no times.
+    """
+    named = jobs.withColumns({"source_system": F.lower("SourceSystemName"), "source_table": F.col("SourceTableName")})
+    by, done = ["source_system", "source_table"], F.col("JobStatus") == JOB_COMPLETED
+    loaded = named.groupBy(*by).agg(F.max(F.when(done, F.col("JobEndTime"))).alias("last_loaded"))
+    failed = named.where(~done).join(loaded, by).where(
+        F.col("last_loaded").isNull() | (F.col("JobStartTime") > F.col("last_loaded"))).groupBy(*by).count()
+    stale = F.timestamp_diff("MICROSECOND", F.col("last_loaded"), F.lit(now).cast("timestamp_ntz")) / F.lit(1_000_000.0)
+    return loaded.join(failed, by, "left").select(
+        *by, "last_loaded", F.coalesce("count", F.lit(0)).cast("bigint").alias("unsuccessful_since"), stale.alias("stale_seconds"))
+
+
 def failed_tasks(tasks: DataFrame) -> DataFrame:
     """Failed tasks with their job, end time and the error's first line."""
     return tasks.where(F.col("TaskStatus") == TASK_FAILED).select(

@@ -12,9 +12,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructField, StructType
 
-from loadgate.operators.shape import DeclaredColumn, sql_type_name
+from loadgate.functions.fingerprint import encode_field, row_sha2
+from loadgate.operators.shape import DeclaredColumn, drop_source_id, flatten_documents, quoted, sql_type_name
 
 
 class UnknownTableError(LookupError):
@@ -128,6 +129,61 @@ def declared_columns_table(spark, declared: list[DeclaredColumn]) -> DataFrame:
     )
 
 
+#: The source type name that a drafted column gets for the type it is stored as.
+DRAFT_TYPES = {"string": "nvarchar", "boolean": "bit", "tinyint": "tinyint", "smallint": "int", "int": "int", "bigint": "bigint",
+               "binary": "varbinary", "date": "date", "timestamp": "datetime2", "timestamp_ntz": "datetime2", "float": "real"}
+
+
+def draft_entries(docs: DataFrame, table: str) -> DataFrame:
+    """Dictionary rows for a collection that is not declared yet, judged by its documents.
+
+    One row per field without the document id, nested fields by dotted path,
+    arrays and maps left out. NULL and NaN are no values. A double that only
+    holds whole numbers is a ``bigint``. A key has a value in every document and
+    none twice; identical documents count once. An empty collection gives
+    nullable columns and no key.
+
+    One pass counts values and estimates distinct ones. Only columns that may be
+    keys by that estimate are then compared value by value.
+    """
+    flat = flatten_documents(drop_source_id(docs), sep=".")
+    fields = [f for f in flat.schema.fields if not isinstance(f.dataType, (ArrayType, MapType))]
+    document = row_sha2(flat, flat.columns)
+
+    def value(field: StructField) -> Column:
+        c = F.col(quoted(field.name))
+        return F.when(~F.isnan(c), c) if isinstance(field.dataType, (DoubleType, FloatType)) else c
+
+    def fraction(field: StructField) -> Column:
+        v = value(field)
+        if not isinstance(field.dataType, DoubleType):
+            return F.lit(False)
+        return v.isNotNull() & ((v != F.rint(v)) | v.try_cast("bigint").isNull())
+
+    n, documents, *found = flat.agg(F.count(F.lit(1)), F.approx_count_distinct(document), *[
+        F.struct(F.count(value(f)), F.count_if(fraction(f)), F.approx_count_distinct(value(f))) for f in fields]).first()
+    filled = {f.name for f, (values, _, _) in zip(fields, found) if n and values == n}
+    # estimates err by a few hundredths, so half as many values as documents are no key
+    maybe = [f for f, (_, _, distinct) in zip(fields, found) if f.name in filled and 2 * distinct > documents]
+    repeated = set()
+    if maybe:
+        values = F.explode(F.array(*[F.struct(F.lit(f.name).alias("name"), F.sha2(encode_field(value(f), f.dataType), 256).alias("value"))
+                                     for f in maybe])).alias("v")
+        once = flat.select(document.alias("document"), values).select("document", "v.*").distinct()
+        repeated = {r[0] for r in once.groupBy("name", "value").count().where("count > 1").select("name").distinct().collect()}
+    keys = {f.name for f in maybe} - repeated
+
+    def source_type(field: StructField, values: int, fractions: int) -> str:
+        if isinstance(field.dataType, DoubleType):
+            return "bigint" if values and not fractions else "decimal"
+        return DRAFT_TYPES.get(field.dataType.simpleString(), "decimal")
+
+    return docs.sparkSession.createDataFrame(
+        [(table, f.name, source_type(f, values, fractions), i, "NO" if f.name in filled else "YES", "X" if f.name in keys else "NULL")
+         for i, (f, (values, fractions, _)) in enumerate(zip(fields, found), 1)],
+        "TableName string, ColumnName string, ColumnDataType string, ColumnOrdinal int, ColumnNullable string, ColumnPK string")
+
+
 def table_schema(dictionary: DataFrame, type_map: DataFrame, table: str) -> StructType:
     """One table's declared schema as a ``StructType``, parsed from its DDL.
 

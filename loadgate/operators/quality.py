@@ -349,6 +349,37 @@ class SuiteRun:
             *[F.col(quoted(c)) for c in self.columns], F.explode(F.array_compact(F.array(*tags))).alias(label),
             passes.alias(verdict))
 
+    def ablation(self) -> DataFrame:
+        """What each row rule contributes: the rows that fail it (``failed``) and
+        those that fail no other rule (``failed_only``), over the whole input.
+
+        Only verdicts are shuffled, counted per repeated value; texts are told
+        apart by their SHA-256.
+        """
+        verdicts, keys = [], {}
+        for r in self.row_rules:
+            c, dtype = self.column_of(r)
+            if r.rule_name == UNIQUE:
+                keys[r.rule_id] = f"__lg_key_{r.rule_id}"
+                verdicts.append((F.sha2(c.cast("binary"), 256) if isinstance(dtype, StringType) else c).alias(keys[r.rule_id]))
+            else:
+                verdicts.append(row_offence(r, c, dtype).alias(_flag(r.rule_id)))
+        rows = self.df.select(*verdicts)
+        rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__lg_n"))
+        for rule_id, key in keys.items():
+            repeated = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("__lg_n").alias("n")).where("n > 1").select(
+                key, F.lit(True).alias(_flag(rule_id)))
+            rows = rows.join(repeated, key, "left").fillna(False, [_flag(rule_id)])
+        alone = self.failed_count() == 1
+        counted = rows.agg(*[
+            F.struct(*[F.coalesce(F.sum(F.when(which, F.col("__lg_n"))), F.lit(0)).alias(name) for name, which in (
+                ("failed", F.col(_flag(r.rule_id))), ("failed_only", F.col(_flag(r.rule_id)) & alone))]).alias(_flag(r.rule_id))
+            for r in self.row_rules])
+        return counted.select(F.inline(F.array(*[
+            F.struct(F.lit(r.rule_id).alias("rule_id"), F.lit(r.column).alias("column"), F.lit(r.rule_name).alias("rule_name"),
+                     F.col(f"{_flag(r.rule_id)}.failed"), F.col(f"{_flag(r.rule_id)}.failed_only"))
+            for r in self.row_rules])))
+
     def split_counts(self) -> DataFrame:
         """Input rows, quarantine entries (violations), bad rows and good rows."""
         anyf = self.any_failed()

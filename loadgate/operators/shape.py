@@ -148,6 +148,11 @@ def utc_instant(ntz: Column) -> Column:
     )
 
 
+def utc_wall_clock(instant: Column) -> Column:
+    """An instant as the wall-clock time in UTC, independent of the session zone."""
+    return F.convert_timezone(None, F.lit("UTC"), instant.cast("timestamp_ntz"))
+
+
 def convert_value(c: Column, source: DataType, spark_type: str) -> Column:
     """Convert one column to a type-map type without ever failing the query.
 
@@ -196,7 +201,7 @@ def convert_value(c: Column, source: DataType, spark_type: str) -> Column:
         if isinstance(source, TimestampNTZType):
             return F.to_date(c)
         if isinstance(source, TimestampType):
-            return F.to_date(F.convert_timezone(F.lit("UTC"), c.cast("timestamp_ntz")))
+            return F.to_date(utc_wall_clock(c))
         return null
     if target == "timestamp":
         if isinstance(source, StringType):

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -259,9 +259,11 @@ def bronze_backfill_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- the daily job -------------------------------------------------------------
 def run_daily_load(spark: SparkSession, docs: DataFrame, dictionary: DataFrame, type_map: DataFrame,
-                   table_name: str, work_dir: str, job: JobAudit) -> DataFrame:
-    """Register the job, land the documents, move them to bronze and return
-    the job's log row, closed from its tasks. A failed task stops the job."""
+                   table_name: str, work_dir: str, job: JobAudit,
+                   then: Callable[[BatchTable], None] | None = None) -> DataFrame:
+    """Register the job, land the documents, move them to bronze, run further
+    tasks of the job on bronze if ``then`` has any, and return the job's log
+    row, closed from its tasks. A failed task stops the job."""
     job.start_job()
     landing_path, bronze = f"{work_dir}/landing", BatchTable(spark, f"{work_dir}/bronze")
 
@@ -273,6 +275,8 @@ def run_daily_load(spark: SparkSession, docs: DataFrame, dictionary: DataFrame,
     try:
         run_source_to_landing(spark, docs, dictionary, type_map, table_name, landing_path, job)
         job.run_task(DEDUP_TASK, to_bronze)
+        if then is not None:
+            then(bronze)
     except Exception:
         if job.job_row().first()["JobStatus"] != "Job Failed":
             raise  # not in the task log, so the job's row would hide it

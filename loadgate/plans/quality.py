@@ -197,6 +197,21 @@ def cleansed_invoice_lines(spark: SparkSession, data_dir: str, job_id: str = DEF
     return spark.read.schema(lines.schema).parquet(f"{work}/invoice_lines")
 
 
+#: What a document of a text corpus should be like.
+DOCUMENT_RULES = (
+    Rule(1, "text", NOT_NULL, "Completeness"),
+    Rule(2, "text", UNIQUE, "Uniqueness"),
+    Rule(3, "text", "check_value_lengths_to_be_between", "Validity", min_value=200, max_value=10_000),
+    Rule(4, "text", "check_values_to_not_match_regex", "Validity", regex="@"),
+    Rule(5, "lang", NOT_NULL, "Completeness"),
+)
+
+
+def corpus_rule_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents each rule fails, and how many only it rejects."""
+    return SuiteRun(table(spark, data_dir, "documents"), DOCUMENT_RULES).ablation()
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every declared InvoiceLines column of the landing rows (NULLs,
     NaNs, approximate distinct values, smallest and largest value), the facts
@@ -326,6 +341,20 @@ SELECT l.*,
 FROM orderline_landing l
 """
 
+DOCUMENT_RULE_ABLATION_SQL = """
+WITH f AS (
+  SELECT text IS NULL AS f1, text IS NOT NULL AND count(*) OVER (PARTITION BY text) > 1 AS f2,
+         coalesce(length(text) NOT BETWEEN 200 AND 10000, false) AS f3, coalesce(contains(text, '@'), false) AS f4, lang IS NULL AS f5
+  FROM documents),
+n AS (SELECT *, f1::INT + f2::INT + f3::INT + f4::INT + f5::INT AS fails FROM f)
+SELECT 1 AS rule_id, 'text' AS "column", 'check_values_to_not_be_null' AS rule_name,
+       count(*) FILTER (WHERE f1) AS failed, count(*) FILTER (WHERE f1 AND fails = 1) AS failed_only FROM n
+UNION ALL SELECT 2, 'text', 'check_values_to_be_unique', count(*) FILTER (WHERE f2), count(*) FILTER (WHERE f2 AND fails = 1) FROM n
+UNION ALL SELECT 3, 'text', 'check_value_lengths_to_be_between', count(*) FILTER (WHERE f3), count(*) FILTER (WHERE f3 AND fails = 1) FROM n
+UNION ALL SELECT 4, 'text', 'check_values_to_not_match_regex', count(*) FILTER (WHERE f4), count(*) FILTER (WHERE f4 AND fails = 1) FROM n
+UNION ALL SELECT 5, 'lang', 'check_values_to_not_be_null', count(*) FILTER (WHERE f5), count(*) FILTER (WHERE f5 AND fails = 1) FROM n
+"""
+
 INVOICE_SPLIT_COUNTS_SQL = f"""
 SELECT CAST(count(*) AS BIGINT) AS input_rows,
        CAST(sum(f1::INT + f2::INT + f3::INT + f4::INT + f5::INT + f7::INT + f8::INT + f9::INT) AS BIGINT)

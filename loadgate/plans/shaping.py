@@ -12,6 +12,7 @@ from loadgate.functions.parse import date_from_text, timestamp_ntz_from_text
 from loadgate.operators.dictionary import (
     declared_columns,
     declared_columns_table,
+    draft_entries,
     schema_ddl,
     table_columns,
     type_join,
@@ -178,6 +179,11 @@ def dict_schema_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_ddl(table(spark, data_dir, "dictionary_entries"), table(spark, data_dir, "type_map"))
 
 
+def dict_draft_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft dictionary rows for the account and reading collections."""
+    return draft_entries(table(spark, data_dir, "account_docs"), ACCOUNTS).unionByName(
+        draft_entries(table(spark, data_dir, "reading_docs"), "ChillerReadings"))
+
 
 # -- reference SQL ------------------------------------------------------------
 

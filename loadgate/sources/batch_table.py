@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
+from loadgate.sources.erasure import erase_from_folder
 from loadgate.sources.metrics import observed
 from loadgate.sources.missing import is_missing
 
@@ -171,6 +172,20 @@ class BatchTable:
                 raise SchemaMismatchError(f"column {name} of {self.path} cannot change from {before} to {after.get(name)}")
         self._record([(None, 0)], Version(version.number + 1, version.folder, schema))
 
+    def erase(self, requested: DataFrame, key: str) -> None:
+        """Remove the rows of requested keys from all files, those of earlier versions and unfinished appends included.
+
+        The commit record stays, so erased batches are not loaded again.
+        """
+        schema = self.schema()
+        folders = [r[0] for r in self.commits().select("folder").distinct().collect()]
+        for folder in folders:
+            parts = [(self.path, self.partition_by)] if folder is None else [
+                (f"{self.path}/{folder}/appended", self.partition_by), (f"{self.path}/{folder}/compacted", self.partition_by[:-1])]
+            for path, partition_by in parts:
+                if self._stored(path, schema) is not None:
+                    erase_from_folder(self.spark, path, requested, key, partition_by, schema)
+
     def check_schema(self, df: DataFrame) -> Version:
         """The version that ``df`` may be appended to; raises if its columns or types differ."""
         version = self._version() or Version(0, None, df.schema)
