@@ -162,12 +162,10 @@ def clustered(vectors: DataFrame, clusters: int = CLUSTERS, rounds: int = ROUNDS
 def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's cluster and distance, with the sums of distances and a digest of the cluster's centroid."""
     assigned, centroids = clustered(integer_vectors(table(spark, data_dir, "embeddings")))
-    digests = spark.createDataFrame(
-        [(i, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids.tolist())],
-        "cluster int, centroid_sha256 string")
-    inertia = assigned.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("own"))
-    every = inertia.agg(F.sum("own").cast("long").alias("inertia"))
-    per_cluster = inertia.join(digests, "cluster").crossJoin(every).select(  # one row per cluster, one total
-        "cluster", F.col("own").cast("long").alias("cluster_inertia"), "inertia", "centroid_sha256")
+    sums = assigned.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")))
+    inertia = {number: int(total) for number, total in sums.collect()}
+    per_cluster = spark.createDataFrame(
+        [(i, inertia.get(i, 0), sum(inertia.values()), hashlib.sha256(",".join(map(str, c)).encode()).hexdigest())
+         for i, c in enumerate(centroids.tolist())], "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
     return assigned.join(F.broadcast(per_cluster), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
