@@ -33,7 +33,7 @@ class WordEncoder:
     that have not been seen since.
     """
 
-    def __init__(self, path: str, size: int = 100_000):
+    def __init__(self, path: str, size: int = 200_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.size = size
         self.words: dict[str, bytes] = {"": b""}
