@@ -16,7 +16,6 @@ copies of one text does not become pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
