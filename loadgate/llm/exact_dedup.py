@@ -64,7 +64,8 @@ class DigestIndex:
         """
         rows = stored(batch.select(F.col(id_column).alias("doc_id"), *row_identity(id_column, text_column),
                                    self.digest(whole_text(text_column)).alias("text_sha256")), "digests")
-        groups = rows.groupBy("text_sha256").agg(first_row().alias("first"), F.count("*").alias("group_size"))
+        # Stored, because Spark would otherwise move the anti-join below the aggregate and shuffle every copy of a text.
+        groups = stored(rows.groupBy("text_sha256").agg(first_row().alias("first"), F.count("*").alias("group_size")), "distinct-digests")
         known = self.rows().hint("merge")
         fresh = groups.join(known, F.col("text_sha256") == F.col("digest"), "left_anti")
         fresh.select(F.col("text_sha256").alias("digest"), F.col("first.id").alias("keep_id")).write.insertInto(self.name)
@@ -72,14 +73,13 @@ class DigestIndex:
         return join_groups(rows, stored(stays, "digest-groups"), "text_sha256", "group_size").withColumn(
             "kept", is_row("first") & F.col("first.id").eqNullSafe(F.col("keep_id"))).drop("first")
 
-
     def add_new(self, batch: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """Add a batch and return the documents whose text the index lacked, one for each text, columns unchanged.
 
         Unlike :meth:`add`, adding a batch again returns nothing.
         """
         rows = batch.select(*row_identity(id_column, text_column), F.col(id_column), self.digest(whole_text(text_column)).alias("digest"))
-        firsts = rows.groupBy("digest").agg(first_row(id_column).alias("first"))
+        firsts = stored(rows.groupBy("digest").agg(first_row(id_column).alias("first")), "distinct-digests")
         fresh = stored(firsts.join(self.rows().hint("merge"), "digest", "left_anti"), "new-digests")
         fresh.select("digest", F.col("first.id").alias("keep_id")).write.insertInto(self.name)
         return keep_documents(batch, fresh.select("first.*"), id_column, text_column)
