@@ -48,6 +48,18 @@ def dedup_rows(df: DataFrame, keys: Sequence[str] = (FINGERPRINT,),
     return df.groupBy(*keys, *determined).agg(*kept).select(*[F.col(quoted(c)) for c in df.columns])
 
 
+def rows_lacking(df: DataFrame, known: DataFrame, keys: Sequence[str] = (FINGERPRINT,)) -> DataFrame:
+    """Rows of ``df`` whose ``keys`` no row of ``known`` has; NULL keys stay.
+
+    For a ``df`` that is an aggregate by ``keys``. Spark moves an anti-join below
+    such an aggregate and then shuffles every copy of a repeated row; an outer
+    join stays above it, where copies are already combined.
+    """
+    keys = list(keys)
+    marked = known.select(*keys, F.lit(True).alias("__lg_known"))
+    return df.join(marked, keys, "left").where(F.col("__lg_known").isNull()).select(*[F.col(quoted(c)) for c in df.columns])
+
+
 def load_counts(df: DataFrame, columns: Sequence[str] | None = None, batch: str = BATCH) -> DataFrame:
     """Per batch: rows ingested, distinct business rows kept and rows rejected."""
     fp = add_fingerprint(df, columns)

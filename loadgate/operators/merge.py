@@ -103,10 +103,19 @@ def compare_tables(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
 
 def missing_references(df: DataFrame, reference: str, key: str, count: str) -> DataFrame:
     """Values of ``reference`` that no row has as its ``key``, with the number
-    of rows that refer to them. References are counted before they meet the
-    keys, so one that many rows share costs one record."""
-    used = df.where(F.col(reference).isNotNull()).groupBy(reference).agg(F.count(F.lit(1)).alias(count))
-    return used.join(df.select(F.col(key).alias(reference)), reference, "left_anti")
+    of rows that refer to them. Both columns are read in one pass and folded by
+    value before the shuffle, so a value that many rows share costs one record
+    per task; NULLs are left out."""
+    uses = F.array(F.struct(F.col(reference).alias("value"), F.lit(1).alias("refers")),
+                   F.struct(F.col(key).alias("value"), F.lit(0).alias("refers")))
+    return (
+        df.select(F.explode(uses).alias("use")).select("use.*")
+        .where(F.col("value").isNotNull())
+        .groupBy(F.col("value").alias(reference))
+        .agg(F.sum("refers").alias(count), F.min("refers").alias("__lg_least"))
+        .where(F.col("__lg_least") == 1)
+        .drop("__lg_least")
+    )
 
 
 def latest_per_key(df: DataFrame, key: str, order: Column) -> DataFrame:

@@ -23,6 +23,7 @@ from loadgate.operators.dedup import (
     dedup_rows as dedup,
     first_occurrences,
     load_counts as batch_load_counts,
+    rows_lacking,
 )
 from loadgate.operators.dictionary import declared_columns
 from loadgate.operators.shape import DeclaredColumn, apply_types, conform_columns, quoted, stamp_lineage
@@ -179,11 +180,7 @@ def new_rows(landing: DataFrame, bronze: BatchTable) -> DataFrame:
     """Business rows of ``landing`` that bronze has never stored, each from
     the first batch holding it."""
     first = first_occurrences(add_fingerprint(landing))
-    schema = bronze.schema()
-    if schema is None:
-        return first
-    seen = bronze.read().select(FINGERPRINT)
-    return first.join(seen, FINGERPRINT, "left_anti").select(*first.columns)
+    return first if bronze.schema() is None else rows_lacking(first, bronze.read())
 
 
 def bronze_new_rows_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +229,7 @@ def backfill_by_date(spark: SparkSession, landing: DataFrame, bronze: BatchTable
     done = _progress(spark, progress_path).agg(F.max("part_date")).collect()[0][0]
     seen = add_fingerprint(landing).groupBy(FINGERPRINT).agg(F.min("part_date").alias("first_date"))
     if bronze.schema() is not None:
-        seen = seen.join(bronze.read().select(FINGERPRINT), FINGERPRINT, "left_anti")
+        seen = rows_lacking(seen, bronze.read())
     seen.write.mode("overwrite").partitionBy("first_date").parquet(index_path)
     index = spark.read.schema(f"{FINGERPRINT} string, first_date date").parquet(index_path)
     dates = [r[0] for r in landing.select("part_date").distinct().orderBy("part_date").collect()]

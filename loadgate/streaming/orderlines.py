@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgate.operators.dedup import FINGERPRINT, add_fingerprint, dedup_rows
+from loadgate.operators.dedup import FINGERPRINT, add_fingerprint, dedup_rows, rows_lacking
 from loadgate.plans.shaping import DEFAULT_RUN_TIME
 from loadgate.session import new_run_dir
 from loadgate.sources.audit_log import AuditLog
@@ -30,12 +30,11 @@ def append_new_lines(batch: DataFrame, bronze_path: str) -> tuple[int, int]:
     """
     spark = batch.sparkSession
     fp = dedup_rows(add_fingerprint(batch), ["batch_id", FINGERPRINT])
-    cols = fp.columns
     batch_ids = [r[0] for r in batch.select("batch_id").distinct().collect()]
     try:
         stored = (spark.read.schema(fp.schema).parquet(bronze_path)
                   .where(F.col("batch_id").isin(batch_ids)).select("batch_id", FINGERPRINT))
-        fp = fp.join(stored, ["batch_id", FINGERPRINT], "left_anti").select(*cols)
+        fp = rows_lacking(fp, stored, ["batch_id", FINGERPRINT])
     except AnalysisException as error:
         if not is_missing(error):
             raise

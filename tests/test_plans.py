@@ -3,7 +3,8 @@
 import contextlib
 import io
 
-from loadgate.operators.dedup import add_fingerprint, dedup_rows
+from loadgate.operators.dedup import add_fingerprint, dedup_rows, first_occurrences, rows_lacking
+from loadgate.operators.merge import missing_references
 from loadgate.operators.quality import SuiteRun
 from loadgate.operators.rules import Rule
 from loadgate.plans.tables import table
@@ -64,6 +65,28 @@ def test_dedup_combines_before_shuffle(spark, sf001):
     assert "SortAggregate" not in text
 
 
+def test_copies_are_combined_before_they_meet_known_rows(spark, sf001):
+    lines = add_fingerprint(table(spark, sf001, "orderline_landing"))
+    known = lines.where("Quantity > 50").select("row_sha2", "batch_id")
+    for distinct, keys in ((dedup_rows(lines, ["batch_id", "row_sha2"]), ["batch_id", "row_sha2"]),
+                           (first_occurrences(lines), ["row_sha2"])):
+        fresh = rows_lacking(distinct, known, keys)
+        tree = [line.strip(" :+-") for line in plan(fresh).split("\n\n")[0].splitlines()]
+        join = next(i for i, line in enumerate(tree) if "Join" in line)
+        assert not any("Aggregate" in line for line in tree[:join])
+        assert fresh.columns == distinct.columns
+        assert fresh.count() == distinct.join(known, keys, "left_anti").count() > 0
+
+
+def test_missing_references_read_the_table_once(spark):
+    # 5 is referred to by most rows and missing; 1 is its own reference; NULLs refer to nothing
+    rows = [(1, 1), (2, 1), (3, None), (None, 4), (None, None)] + [(i, 5) for i in range(10, 40)]
+    missing = missing_references(spark.createDataFrame(rows, "id bigint, owner bigint"), "owner", "id", "n")
+    tree = plan(missing).split("\n\n")[0]
+    assert "Join" not in tree and tree.count("Exchange") == 1
+    assert sorted(map(tuple, missing.collect())) == [(4, 1), (5, 30)]
+
+
 def test_hot_key_holding_a_third_of_rows(spark):
     from loadgate.operators.audit import EVENT_SCHEMA, task_log
 
