@@ -193,48 +193,45 @@ class SuiteRun:
                 (F.coalesce(F.max(c), F.lit(0)).cast("bigint") if c in unique_cols else F.max(c)).alias(c)
                 for c in value_cols
             ])
-        rows = F.col("__lg_rows")
         entries = []
         for r in self.rules:
-            null_long, null_double = F.lit(None).cast("bigint"), F.lit(None).cast("double")
+            unexpected, judged, observed = F.lit(None), F.lit(None), F.lit(None)
             if r.is_row_rule:
-                u = F.col(f"__lg_u{r.rule_id}")
-                denom = rows if r.rule_name == NOT_NULL else F.col(f"__lg_nn{r.rule_id}")
-                pct = F.when(denom == 0, F.lit(0.0)).otherwise(F.lit(100.0) * u / denom)
-                status = F.when(u == 0, F.lit(PASSED)).otherwise(F.lit(FAILED))
-                unexpected, observed, percent = u, F.lit(None).cast("string"), F.lit(100.0) - pct
+                unexpected = F.col(f"__lg_u{r.rule_id}")
+                judged = F.col("__lg_rows" if r.rule_name == NOT_NULL else f"__lg_nn{r.rule_id}")
+                ok = unexpected == 0
             elif r.rule_name == DISTINCT_COUNT:
-                d = F.col(f"__lg_d{r.rule_id}")
-                ok = F.lit(True)
+                observed, ok = F.col(f"__lg_d{r.rule_id}"), F.lit(True)
                 if r.min_value is not None:
-                    ok = ok & (d >= F.lit(r.min_value))
+                    ok = ok & (observed >= F.lit(r.min_value))
                 if r.max_value is not None:
-                    ok = ok & (d <= F.lit(r.max_value))
-                status = F.when(ok, F.lit(PASSED)).otherwise(F.lit(FAILED))
-                unexpected, pct, percent, observed = null_long, null_double, null_double, d.cast("string")
+                    ok = ok & (observed <= F.lit(r.max_value))
             else:  # column type
                 found = self._resolved[r.rule_id]
                 name = type_name(found[1]) if found is not None else None
-                status = F.lit(PASSED if name == r.type else FAILED)
-                unexpected, pct, percent = null_long, null_double, null_double
-                observed = F.lit(name).cast("string")
+                observed, ok = F.lit(name), F.lit(name == r.type)
             entries.append(F.struct(
-                F.lit(r.rule_id).cast("int").alias("rule_id"),
+                F.lit(r.rule_id).alias("rule_id"),
                 F.lit(r.column).alias("column"),
                 F.lit(r.rule_name).alias("rule_name"),
                 F.lit(r.dimension).cast("string").alias("dimension"),
-                status.alias("status"),
                 F.lit(r.expectation_type).alias("expectation_type"),
-                unexpected.cast("bigint").alias("unexpected_count"),
-                rows.cast("bigint").alias("element_count"),
-                pct.cast("double").alias("unexpected_percent"),
-                percent.cast("double").alias("percent"),
-                observed.alias("observed_value"),
                 F.lit(r.is_row_rule).alias("__lg_row_rule"),
+                ok.alias("__lg_ok"),
+                unexpected.cast("bigint").alias("unexpected_count"),
+                judged.cast("bigint").alias("__lg_judged"),
+                observed.cast("string").alias("observed_value"),
             ))
         if not entries:
             return counts.select(*self.by).limit(0)
-        return counts.select(*self.by, F.inline(F.array(*entries)))
+        share = F.when(F.col("__lg_judged") == 0, F.lit(0.0)).otherwise(F.lit(100.0) * F.col("unexpected_count") / F.col("__lg_judged"))
+        return counts.select(*self.by, F.col("__lg_rows").alias("element_count"), F.inline(F.array(*entries))).select(
+            *self.by, "rule_id", "column", "rule_name", "dimension",
+            F.when(F.col("__lg_ok"), F.lit(PASSED)).otherwise(F.lit(FAILED)).alias("status"),
+            "expectation_type", "unexpected_count", "element_count",
+            share.alias("unexpected_percent"), (F.lit(100.0) - share).alias("percent"),
+            "observed_value", "__lg_row_rule",
+        )
 
     def report(self, sample: int = SAMPLE_VALUES) -> DataFrame:
         """The quality report: one row per (scope, rule), with up to ``sample``
@@ -272,9 +269,8 @@ class SuiteRun:
             entries.append(F.when(F.col(_flag(r.rule_id)), F.struct(
                 F.lit(r.rule_id).cast("int").alias("rule_id"), text.alias("t"), num.alias("d"))))
         if entries:
-            flags = self._value_flags()
-            anyf = reduce(lambda a, b: a | b, [F.col(_flag(r.rule_id)) for r in self.row_rules if r.rule_name != UNIQUE])
-            exploded = flags.where(anyf).select(*self.by, F.explode(F.array_compact(F.array(*entries))).alias("o"))
+            # A filter on the flags would judge every row twice and take the optimizer seconds; a row without offences explodes to nothing.
+            exploded = self._value_flags().select(*self.by, F.explode(F.array_compact(F.array(*entries))).alias("o"))
             parts.insert(0, exploded.groupBy(*self.by, "o.rule_id", "o.t", "o.d").agg(
                 F.count(F.lit(1)).alias("offending_rows")))
         if not parts:

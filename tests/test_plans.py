@@ -50,6 +50,14 @@ def test_report_reads_rule_columns_twice_and_else_only_unique_keys(spark, sf001)
     assert len([s for s in schemas if s != "ReadSchema: struct<InvoiceLineID:bigint>"]) == 2
 
 
+def test_offending_values_are_found_by_judging_each_row_once(spark, sf001):
+    rules = [Rule(1, "SensorPayload", "check_values_to_be_json_parseable", "Validity"),
+             Rule(2, "Temperature", "check_values_to_be_between", "Validity", min_value=-30, max_value=30)]
+    tree = plan(SuiteRun(table(spark, sf001, "reading_docs"), rules).unexpected_value_counts()).split("\n\n")[0]
+    before_shuffle = tree[tree.index("Exchange"):]
+    assert before_shuffle.count("ArrowEvalPython") == 1 and "Filter" not in before_shuffle
+
+
 def test_sample_limit_runs_before_the_shuffle(spark, sf001):
     rules = [Rule(1, "PackageType", "check_values_to_be_in_set", "Validity", value_set=("Each",))]
     text = plan(SuiteRun(table(spark, sf001, "orderline_landing"), rules).sample_values())
