@@ -6,7 +6,7 @@ from loadgate.plans.reporting import chiller_excursions
 from loadgate.plans.tables import table
 from loadgate.session import new_run_dir
 from loadgate.streaming.orderlines import orderlines_stream_bronze
-from loadgate.streaming.readings import readings_stream_dedup, readings_stream_landing
+from loadgate.streaming.readings import readings_stream_dedup, readings_stream_gate, readings_stream_landing
 
 #: When a row was processed differs between two runs.
 PROCESSED = ("IngestTimeStamp", "part_date")
@@ -24,6 +24,7 @@ def in_folders(spark, data_root):
     chiller_excursions,
     orderlines_stream_bronze,
     readings_stream_dedup,
+    readings_stream_gate,
 ])
 def test_stream_of_a_folder_equals_that_of_a_file(spark, data_root, in_folders, job):
     def rows(data_dir):
