@@ -7,7 +7,8 @@ from loadgate.plans.tables import table
 from loadgate.session import new_run_dir
 from loadgate.streaming.orderlines import orderlines_stream_bronze
 from loadgate.streaming.readings import (
-    readings_stream_current, readings_stream_dedup, readings_stream_gate, readings_stream_landing)
+    readings_stream_current, readings_stream_dedup, readings_stream_gate, readings_stream_landing,
+    readings_stream_window_counts)
 
 #: When a row was processed differs between two runs.
 PROCESSED = ("IngestTimeStamp", "part_date")
@@ -28,6 +29,7 @@ def in_folders(spark, data_root):
     readings_stream_gate,
     readings_stream_current,
     readings_stream_landing,
+    readings_stream_window_counts,
 ])
 def test_stream_of_a_folder_equals_that_of_a_file(spark, data_root, in_folders, job):
     def rows(data_dir):
