@@ -38,3 +38,10 @@ def test_appends_do_not_grow_with_the_number_of_batches(spark, history, monkeypa
     got = ingestion.append_bronze(spark, history).groupBy("batch_id").count().collect()
     assert {r["batch_id"]: r["count"] for r in got} == {f"batch/{b}": 2 for b in range(BATCHES)}
     assert len(plans) <= 2 * ingestion.MOST_APPENDS
+
+
+def test_backfill_steps_send_no_fingerprints_through_the_driver(spark, history, monkeypatch):
+    plans = appended_plans(monkeypatch)
+    got = ingestion.bronze_backfill_by_date(spark, history).collect()
+    assert sorted((r.InvoiceLineID, r.batch_id) for r in got) == [(n, f"batch/{max(0, n - 1)}") for n in range(BATCHES + 1)]
+    assert len(plans) == BATCHES // 4 and not any("Join [row_sha2" in plan for plan in plans)
