@@ -40,6 +40,19 @@ def test_appends_do_not_grow_with_the_number_of_batches(spark, history, monkeypa
     assert len(plans) <= 2 * ingestion.MOST_APPENDS
 
 
+def test_each_landing_write_reads_its_own_batch_only(spark, history, monkeypatch):
+    plans, write = [], ingestion.overwrite_landing
+
+    def recorded(df, *args, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *args, **options)
+
+    monkeypatch.setattr(ingestion, "overwrite_landing", recorded)
+    got = ingestion.write_landing(spark, history).collect()
+    assert sorted((r.InvoiceLineID, r.batch_id) for r in got) == [(b, f"batch/{BATCHES - 1}") for b in (BATCHES - 1, BATCHES)]
+    assert len(plans) == BATCHES and not any("PartitionFilters: []" in plan for plan in plans)
+
+
 def test_backfill_steps_send_no_fingerprints_through_the_driver(spark, history, monkeypatch):
     plans = appended_plans(monkeypatch)
     got = ingestion.bronze_backfill_by_date(spark, history).collect()
