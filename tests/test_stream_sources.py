@@ -1,4 +1,6 @@
-"""A stream reads a table alike, whether it is one Parquet file or a folder of files."""
+"""A stream reads a table alike, whether it is one Parquet file or a folder of files, and whatever lies beside it."""
+
+import shutil
 
 import pytest
 
@@ -22,6 +24,18 @@ def in_folders(spark, data_root):
     return folder
 
 
+@pytest.fixture(scope="module")
+def beside_partitions(spark, data_root, tmp_path_factory):
+    """Tables of one file each, next to a table in date folders and one in a plain folder."""
+    folder = tmp_path_factory.mktemp("tables")
+    for name in ("reading_docs", "orderline_landing", "dictionary_entries", "type_map", "rule_suites"):
+        shutil.copyfile(f"{data_root}/sf0.001/{name}.parquet", folder / f"{name}.parquet")
+    history = table(spark, f"{data_root}/sf0.001", "orderline_landing")
+    history.write.partitionBy("part_date").parquet(f"{folder}/history.parquet")
+    history.write.parquet(f"{folder}/copy.parquet")
+    return str(folder)
+
+
 @pytest.mark.parametrize("job", [
     chiller_excursions,
     orderlines_stream_bronze,
@@ -31,10 +45,19 @@ def in_folders(spark, data_root):
     readings_stream_landing,
     readings_stream_window_counts,
 ])
-def test_stream_of_a_folder_equals_that_of_a_file(spark, data_root, in_folders, job):
+def test_stream_of_a_folder_equals_that_of_a_file(spark, data_root, in_folders, beside_partitions, job):
     def rows(data_dir):
         found = job(spark, data_dir)
         return sorted(repr(tuple(r)) for r in (found.drop(*PROCESSED) if job is readings_stream_landing else found).collect())
 
     got = rows(in_folders)
     assert got and got == rows(f"{data_root}/sf0.001")
+    assert got == rows(beside_partitions)
+
+
+def test_file_in_a_folder_may_bear_the_name_of_its_table(spark, data_root, tmp_path):
+    (tmp_path / "orderline_landing.parquet").mkdir()
+    shutil.copyfile(f"{data_root}/sf0.001/orderline_landing.parquet",
+                    tmp_path / "orderline_landing.parquet" / "orderline_landing.parquet")
+    got = orderlines_stream_bronze(spark, str(tmp_path)).count()
+    assert got and got == orderlines_stream_bronze(spark, f"{data_root}/sf0.001").count()
