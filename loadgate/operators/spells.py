chiller_excursions: shuffle each full reading once instead of three times

Symptom: The job shuffled 539 MB to find spells in 0.07 GB of readings.
Evidence: Full readings were shuffled to find the newest versions (163 MB), to even out the files (148 MB), and again when the table was read (160 MB).
Fix: A micro-batch writes its grouped rows straight to its own folder, and reading folds versions only if there are several micro-batches; ids and flags that can be derived are no longer carried along.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 733 -> 505 s, shuffle 5.40 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 0.87 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 2785 -> 2070 s, shuffle 32.42 -> 13.07 GB, spill 8.21 -> 0.00 GB, read 10.34 -> 5.54 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 1778 -> 805 MB; with hot keys, at 1 GB of input CPU 651 -> 661 s, shuffle 5.34 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 0.87 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 520 -> 487 MB.

@@ -23,16 +23,18 @@ def spells_above(df: DataFrame, key: str, at: str, value: str, limit: float) ->
     can continue in another day; those few are then put together per key.
     """
     values = df.where(F.col(key).isNotNull() & F.col(at).isNotNull() & F.col(value).isNotNull()).groupBy(key, at).agg(
-        F.max(value).alias("v")).select(key, at, "v", F.to_date(at).alias("day"), (F.col("v") > limit).alias("above"))
+        F.max(value).alias("v")).select(key, at, "v", F.to_date(at).alias("day"))
     day, in_day = [key, "day"], Window.partitionBy(key, "day").orderBy(at)
-    runs = values.withColumn("run", _run_number(F.lag("above").over(in_day) == F.col("above"), in_day)).groupBy(*day, "run").agg(
-        F.first("above").alias("above"), F.min(at).alias("started"), F.max(at).alias("ended"), F.count(F.lit(1)).alias("n"),
+    same_side = (F.lag("v").over(in_day) > limit) == (F.col("v") > limit)
+    runs = values.withColumn("run", _run_number(same_side, in_day)).groupBy(*day, "run").agg(
+        F.min(at).alias("started"), F.max(at).alias("ended"), F.count(F.lit(1)).alias("n"),
         F.max("v").alias("highest")).withColumn("last_run", F.max("run").over(Window.partitionBy(*day)))
     columns = [key, "started", "ended", "n", "highest"]
     edge = F.col("run").isin(1) | (F.col("run") == F.col("last_run"))
+    above = F.col("highest") > limit
 
     in_time = Window.partitionBy(key).orderBy("started")
-    goes_on = (F.lag("above").over(in_time) == F.col("above")) & (F.lag("day").over(in_time) != F.col("day"))
-    joined = runs.where(edge).withColumn("spell", _run_number(goes_on, in_time)).where("above").groupBy(key, "spell").agg(
+    goes_on = ((F.lag("highest").over(in_time) > limit) == above) & (F.to_date(F.lag("started").over(in_time)) != F.to_date("started"))
+    joined = runs.where(edge).select(*columns).withColumn("spell", _run_number(goes_on, in_time)).where(above).groupBy(key, "spell").agg(
         F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("n").alias("n"), F.max("highest").alias("highest"))
-    return runs.where(F.col("above") & ~edge).select(*columns).unionByName(joined.select(*columns))
+    return runs.where(above & ~edge).select(*columns).unionByName(joined.select(*columns))

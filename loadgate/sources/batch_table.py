@@ -28,6 +28,7 @@ import uuid
 
 import datetime as dt
 import json
+import re
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -239,6 +240,23 @@ class BatchTable:
         self._record([(b, per_batch.get(b, 0)) for b in sorted(ids)], version, now)
         return per_batch
 
+    def append_grouped(self, batch_id: str, df: DataFrame) -> None:
+        """Append ``df``, which lacks the batch column, as one batch, unless that is committed already.
+
+        For rows that were just grouped, and so are spread evenly: they go straight
+        to the batch's folder, without another shuffle or sort. The table must be
+        partitioned by batch alone.
+        """
+        if self.partition_by != [self.batch_column] or not re.fullmatch(r"[\w-]+", batch_id):
+            raise ValueError(f"batch {batch_id!r} has no folder of its own in {self.path}")
+        version = self.check_schema(df.withColumn(self.batch_column, F.lit(batch_id)))
+        if not self.committed_batches().where(F.col(self.batch_column) == batch_id).isEmpty():
+            return
+        seen = Observation(f"loadgate_batch_{uuid.uuid4().hex}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+            f"{self._appended_path(version)}/{self.batch_column}={batch_id}")
+        self._record([(batch_id, int(observed(seen, "rows", 0)))], version)
+
     def _record(self, batches: list[tuple], version: Version, now: dt.datetime | None = None) -> None:
         stamp = now or dt.datetime.now(dt.timezone.utc)
         schema_json = json.dumps(version.schema.jsonValue())

@@ -2,14 +2,17 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from loadgate.plans.tables import table
 from loadgate.session import new_run_dir
+from loadgate.sources.batch_table import BatchTable
 from loadgate.streaming.common import read_stream, run_until_caught_up
 from loadgate.streaming.orderlines import orderlines_stream_bronze
 from loadgate.streaming.readings import (
     dedup_documents, newest_readings, readings_stream_current, readings_stream_dedup, readings_stream_window_counts)
+from tests.test_plans import plan
 
 
 def multiset(df):
@@ -43,6 +46,37 @@ def test_current_readings_are_the_newest_documents(spark, data_root):
         assert multiset(readings_stream_current(spark, folder, rewrite_every=1)) == rows
 
 
+def test_corrections_in_a_later_micro_batch_replace_readings(spark, data_root):
+    small, work = f"{data_root}/sf0.001", new_run_dir(spark, "corrections")
+    for name in ("dictionary_entries", "type_map"):
+        table(spark, small, name).write.parquet(f"{work}/in/{name}.parquet")
+    readings = table(spark, small, "reading_docs")
+    halves = [readings.where(f"pmod(hash(_id.oid), 2) = {i}") for i in range(2)]
+    halves[0].write.parquet(f"{work}/in/reading_docs.parquet")
+    first = readings_stream_current(spark, f"{work}/in", f"{work}/out")
+    # the table holds each reading once, so reading it needs neither a shuffle by id nor other columns
+    assert "hashpartitioning(ReadingID" not in plan(first)
+    assert first.count() == halves[0].select("ReadingID").where("ReadingID is not null").distinct().count()
+    halves[1].write.mode("append").parquet(f"{work}/in/reading_docs.parquet")
+    both = readings_stream_current(spark, f"{work}/in", f"{work}/out")
+    assert multiset(both) == multiset(readings_stream_current(spark, small))
+
+
+def test_grouped_batches_are_appended_once(spark):
+    path = f"{new_run_dir(spark, 'grouped')}/table"
+    stored = BatchTable(spark, path, partition_by=("batch_id",))
+    stored.append_grouped("a-1", spark.range(3))
+    spark.range(5).write.parquet(f"{path}/batch_id=a-2")  # left by a run that stopped before its commit
+    assert stored.read().count() == 3
+    stored.append_grouped("a-2", spark.range(10, 12))
+    stored.append_grouped("a-2", spark.range(20, 29))
+    stored.append_grouped("a-3", spark.range(0))
+    assert multiset(stored.read()) == ["(0, 'a-1')", "(1, 'a-1')", "(10, 'a-2')", "(11, 'a-2')", "(2, 'a-1')"]
+    assert {r.batch_id: r.rows for r in stored.commits().collect()} == {"a-1": 3, "a-2": 2, "a-3": 0}
+    with pytest.raises(ValueError):
+        stored.append_grouped("a/4", spark.range(1))
+
+
 def test_newest_readings_do_not_depend_on_micro_batches(spark):
     t = [dt.datetime(2026, 1, 1, h) for h in range(4)]
     rows = [(1, 5.0, t[2], "b", "x"), (1, None, t[3], "a", "x"), (1, 7.0, t[0], "z", "x"), (None, 1.0, t[1], "c", "x"),
