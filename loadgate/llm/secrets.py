op8_secret_scan: learn from one pass and locate candidates only where needed

Symptom: Finding secrets took 1067 CPU seconds a GB of documents.
Evidence: The documents were searched twice for training strings, each pair of characters was translated to two codes before it was counted (208 of 540 s), and every candidate was located although few texts hold a random string.
Fix: One pass yields strings and words, pairs are counted as text and translated afterwards, and candidates are located only in texts with a random string.
Effect: at 0.6 GB of input CPU 1038 -> 709 s, shuffle 0.19 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.21 GB, longest task 46 -> 37 s, peak JVM execution memory of a task 84 -> 76 MB; at 6 GB of input CPU 7445 -> 4518 s, shuffle 1.32 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 12.07 GB, longest task 121 -> 75 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 384 -> 296 s, shuffle 0.07 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.35 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 76 -> 72 MB.

@@ -47,12 +47,12 @@ def labelled_samples(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     strings = docs.select(F.explode(F.regexp_extract_all(whole_text(), F.lit(CANDIDATE), F.lit(0))).alias("string")).groupBy(
         "string").agg(F.count("*").alias("times"))
-    words = strings.select("times", F.explode(F.regexp_extract_all("string", F.lit("[A-Za-z]{4,}"), F.lit(0))).alias("word"))
+    words = F.regexp_extract_all("string", F.lit("[A-Za-z]{4,}"), F.lit(0))
+    parts = strings.select("times", F.posexplode(F.concat(F.array("string"), words)).alias("place", "word"))
     number = F.pmod(F.xxhash64("word"), F.lit(10_000)).cast("string")
     names = [F.concat("word", F.lit(mark), "word") for mark in "/-_="] + [
         F.concat("word", F.initcap("word")), F.upper("word"), F.concat("word", number), F.concat(number, F.lit("-"), "word")]
-    ordinary = strings.select(F.col("string").alias("sample"), "times").union(
-        words.select(F.explode(F.array(*names)).alias("sample"), "times"))
+    ordinary = parts.select(F.explode(F.when(F.col("place") == 0, F.array("word")).otherwise(F.array(*names))).alias("sample"), "times")
     digest = F.sha2(F.col("id").cast("string"), 256)
     random = spark.range(RANDOM_SAMPLES, numPartitions=1).select(
         F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("sample"), F.lit(1).cast("long").alias("times"))
@@ -65,20 +65,21 @@ def train(samples: DataFrame) -> list[int]:
     The entry for characters a and b stands at ``SPAN * (a - FIRST) + b - FIRST``.
     Each model mixes the frequency of b after a with that of b anywhere, so pairs
     that were never seen have a ratio too; without any samples all ratios are 0.
-    A sample counts once, or as often as its column ``times`` says. At most ``SPAN ** 2`` counts per model reach the driver.
+    A sample counts once, or as often as its column ``times`` says. At most ``(SPAN + 1) ** 2`` counts per model reach the driver.
     """
     times = F.col("times") if "times" in samples.columns else F.lit(1)
-    pairs = samples.select("random", "sample", times.alias("times"), F.explode(F.sequence(F.lit(1), F.length("sample") - 1)).alias("i")).filter(
-        F.length("sample") > 1)
-    codes = [(F.ascii(F.substring("sample", F.col("i") + step, F.lit(1))) - FIRST).alias(name) for step, name in ((0, "a"), (1, "b"))]
-    counts = pairs.select("random", "times", *codes).filter(f"a between 0 and {SPAN - 1} and b between 0 and {SPAN - 1}").groupBy(
-        "random", "a", "b").agg(F.sum("times").alias("count")).collect()
+    # one mark for all characters that the models do not know keeps the number of different pairs small
+    known = samples.select("random", F.regexp_replace("sample", "[^+-z]", " ").alias("sample"), times.alias("times"))
+    pairs = known.filter(F.length("sample") > 1).select(
+        "random", "sample", "times", F.explode(F.sequence(F.lit(1), F.length("sample") - 1)).alias("i"))
+    counts = pairs.groupBy("random", F.substring("sample", F.col("i"), F.lit(2)).alias("pair")).agg(F.sum("times").alias("count")).collect()
     models = []
     for label in (True, False):
         after = [[0] * SPAN for _ in range(SPAN)]
         for row in counts:
-            if row["random"] == label:
-                after[row["a"]][row["b"]] = row["count"]
+            if row["random"] == label and " " not in row["pair"]:
+                first, second = (ord(character) - FIRST for character in row["pair"])
+                after[first][second] = row["count"]
         anywhere = [sum(column) + 0.5 for column in zip(*after)]
         share = [n / sum(anywhere) for n in anywhere]
         models.append([(n + s) / (sum(row) + 1) for row in after for n, s in zip(row, share)])
@@ -93,6 +94,10 @@ def randomness(string: Column, ratios: Column) -> Column:
         F.lit(0), lambda total, ratio: total + F.coalesce(ratio, F.lit(0)))) / 100
 
 
+#: Type of the matches of a pattern in a text.
+MATCHES = "array<struct<start:int,end:int,match:string>>"
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """All matches as structs (start, end, match); positions count characters.
 
@@ -100,7 +105,7 @@ def _matches(text: Column, pattern: str) -> Column:
     give the positions.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    none = F.array().cast("array<struct<start:int,end:int,match:string>>")
+    none = F.array().cast(MATCHES)
 
     def locate(matches: Column) -> Column:
         pairs = F.slice(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match")), 1, F.size(matches))
@@ -134,7 +139,14 @@ def find_secrets(docs: DataFrame, ratios: list[int], threshold: float = THRESHOL
         else:
             found = F.filter(found, lambda m: F.length(m["match"]) >= least)
         known = F.concat(known, _spans(found, order, kind))
-    likely = F.filter(_matches(text, CANDIDATE), lambda m: m["match"].rlike("[A-Za-z]") & (randomness(m["match"], model) >= threshold))
+
+    def looks_random(string: Column) -> Column:
+        return string.rlike("[A-Za-z]") & (randomness(string, model) >= threshold)
+
+    # Most texts hold no random string. Only in the others are the places of all candidates worked out.
+    candidates = F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)))
+    likely = F.when(F.exists(candidates, looks_random), F.filter(
+        _matches(text, CANDIDATE), lambda m: looks_random(m["match"]))).otherwise(F.array().cast(MATCHES))
     spans = bound(F.sort_array(known), lambda k: F.struct(k.alias("known"), F.filter(
         _spans(likely, len(PATTERNS), "random"),
         lambda r: ~F.exists(k, lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"]))).alias("random")))

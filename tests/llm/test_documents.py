@@ -12,7 +12,9 @@ from loadgate.llm import exact_dedup, mixing, packing, quality_rules, secrets, s
 from loadgate.llm.common import join_groups, whole_text
 from loadgate.llm.components import components
 from loadgate.llm.encoders import vocabulary, word_encoder
+from loadgate.plans.tables import table
 from loadgate.session import new_run_dir
+from tests.test_plans import plan
 
 DDL = "doc_id long, text string, lang string, source string, n_chars long, size string, digest string, length string"
 GOOD = " ".join(f"word{i} said{i % 7}," for i in range(60)) + "\nand the last line."
@@ -226,6 +228,22 @@ def test_short_random_strings_are_found(spark):
     assert random_spans(spark, ["it is q7Zp0XvB93Lm now", "it is X9vK2qZ7 now"]) == ["random:6:18", "random:6:14"]
 
 
+def test_samples_come_from_one_pass_over_the_documents(spark, data_root):
+    samples = secrets.labelled_samples(table(spark, f"{data_root}/sf0.001", "documents"))
+    assert plan(samples).split("\n\n")[0].count("Scan parquet") == 1
+    rows = secrets.labelled_samples(documents(spark, [(1, "see made-up/names made-up/names"), (2, None), (3, "")])).where("not random")
+    found = {r["sample"]: r.times for r in rows.collect()}
+    assert found["made-up/names"] == found["made/made"] == found["namesNames"] == found["NAMES"] == 2 and len(found) == 17
+
+
+def test_only_neighbours_that_the_models_know_count(spark):
+    def ratios(*rows):
+        return secrets.train(spark.createDataFrame(rows, "sample string, random boolean, times long"))
+
+    assert set(ratios(("a\u00fcb", False, 5), ("a b{c", False, 5), ("a", True, 1), ("", True, 1), (None, True, 1))) == {0}
+    assert ratios(("ab\u00fcbc", False, 3)) == ratios(("ab", False, 2), ("ab", False, 1), ("bc", False, 3)) != ratios(("abc", False, 1))
+
+
 def test_positions_in_texts_with_many_lines(spark):
     # a made-up log of digests: 60,000 lines, each with a string of hexadecimal digits
     line = "ü deadbeef" + "0123456789abcdef" * 2
