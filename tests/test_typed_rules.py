@@ -55,6 +55,24 @@ def test_dates_with_names_are_an_option(spark):
     assert [r[0] for r in df.where(date_parseable(F.col("t"))).collect()] == ["2026-03-05"]
 
 
+def test_odd_texts_are_no_dates_with_names(spark):
+    texts = [None, "", " 5 MAR 2026 ", "2026-Mar-5", "5 Mar 2026\n", "5 Mar 2026 0:07 am", "5 Mar 2026T11:07:09.25pm", "05/03/2026 02:07 PM",
+             "Mar 5, 2026 14:07:09 +0530", "Mar 5, 2026 14:07+0530", "20260305 14:07:60Z", "31 Jun 2026"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(date_parseable(F.col("t"), month_names=True)).collect()]
+    assert got == [None, False, True, False, False, False, True, True, True, True, False, False]
+
+
+def test_date_rule_with_names_compiles(spark):
+    # without a fallback, generated code that is too long for the JVM is an error
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        texts = spark.createDataFrame([(f"{day} Mar 2026",) for day in range(50)], "t string")
+        assert texts.agg(F.count_if(date_parseable(F.col("t"), month_names=True))).first()[0] == 31
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
+
+
 def test_doubles_become_the_decimals_they_print_as(spark):
     df = spark.createDataFrame([(1.005,), (-2.675,), (1e300,), (float("inf"),), (float("nan"),), (None,)], "x double")
     got = [r[0] for r in df.select(convert_value(F.col("x"), DoubleType(), "decimal(18,2)")).collect()]
